@@ -62,17 +62,14 @@ def word_frequency(lines: DataFrame, mode: str = "whitespace", min_length: int =
     return word_counts(words(drop_short_lines(lines, min_length), mode, clean))
 
 
-# Orderings of a word count, each a total order (ties broken by word).
-WORD_ORDERS = {
-    ("word", True): [F.col("word").asc()],
-    ("word", False): [F.col("word").desc()],
-    ("frequency", True): [F.col("frequency").asc(), F.col("word").asc()],
-    ("frequency", False): [F.col("frequency").desc(), F.col("word").asc()],
-}
-
-
 def word_order(by: str = "frequency", ascending: bool = False) -> list[Column]:
-    return WORD_ORDERS[(by, ascending)]
+    """A total order of a word count, by word or by frequency (ties broken by word)."""
+    if by == "word":
+        return [F.col("word").asc() if ascending else F.col("word").desc()]
+    if by == "frequency":
+        freq = F.col("frequency").asc() if ascending else F.col("frequency").desc()
+        return [freq, F.col("word").asc()]
+    raise ValueError(f"unknown word order {by!r}")
 
 
 def order_words(counts: DataFrame, by: str = "frequency", ascending: bool = False) -> DataFrame:

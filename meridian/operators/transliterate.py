@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's helpers to Python workers by value, so executors need
 # not have the package installed.
@@ -75,7 +76,7 @@ def _script_table() -> dict[int, str]:
 SCRIPT_TABLE = _script_table()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _transliterate(lines: pd.Series) -> pd.Series:
     return lines.map(lambda s: s.translate(SCRIPT_TABLE) if isinstance(s, str) else s)
 

@@ -48,7 +48,7 @@ def nearest_landmark(cells: DataFrame, landmarks: DataFrame, radius: int = 10,
     """Add ``zone`` to rows with ``grid_row, grid_col``; cells out of reach get ``default``."""
     zones = nearest_zones(landmarks, radius)
     return (cells.join(zones, ["grid_row", "grid_col"], "left")
-            .withColumn("zone", F.coalesce(F.col("zone"), F.lit(default))))
+            .select(*cells.columns, F.coalesce(F.col("zone"), F.lit(default)).alias("zone")))
 
 
 def with_map_link(cells: DataFrame, grid: Grid = DEFAULT_GRID, digits: int = 4) -> DataFrame:

@@ -137,7 +137,7 @@ def transliterated_word_frequency(spark: SparkSession, base_dir: str) -> DataFra
 
 # DuckDB statements of the same results, over views named like the tables.
 _CLEAN = clean_text_duckdb("line")
-_WS_SPLIT = f"list_filter(regexp_split_to_array(clean, '{WHITESPACE_CLASS}+'), x -> x <> '')"
+_WS_SPLIT = f"list_filter(regexp_split_to_array(clean, '{WHITESPACE_CLASS}+'), lambda x: x <> '')"
 
 WORD_FREQUENCY_DUCKDB = f"""
 SELECT word, count(*)::BIGINT AS frequency

@@ -1,0 +1,65 @@
+"""Comparison of Spark results with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+TABLES = ["book_lines", "access_lines", "access_log", "trips", "landmarks", "documents",
+          "events", "lineitem"]
+
+
+def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(base_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def _norm(v, digits: int):
+    if v is None:
+        return None
+    if isinstance(v, float | np.floating):
+        if math.isnan(v):
+            return None
+        return round(float(v), digits) + 0.0
+    if isinstance(v, np.integer):
+        return int(v)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, list | tuple | np.ndarray):
+        return tuple(_norm(x, digits) for x in v)
+    return v
+
+
+def normalise(rows, digits: int = 6) -> list[tuple]:
+    out = [tuple(_norm(v, digits) for v in row) for row in rows]
+    return sorted(out, key=repr)
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(r) for r in df.collect()]
+
+
+def assert_same(df, sql: str, base_dir: str, digits: int = 6) -> None:
+    """The Spark result equals the DuckDB result as a multiset of rows, with column names."""
+    cols, expected = duckdb_rows(sql, base_dir)
+    assert list(df.columns) == list(cols), (df.columns, cols)
+    got = normalise(spark_rows(df), digits)
+    want = normalise(expected, digits)
+    assert len(got) == len(want), (len(got), len(want))
+    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatches, mismatches[:5]
