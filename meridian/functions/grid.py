@@ -56,6 +56,19 @@ class Grid:
         """True for an index inside the usable range; null for a null index."""
         return _col(index).between(self.first, self.last)
 
+    def covering_box(self, lat: Column | str, lon: Column | str) -> Column:
+        """A range test on raw coordinates implied by both indices being usable.
+
+        It is one cell wider than the usable cells on every side, so it never
+        drops an in-bounds point, and it is a plain comparison that Spark can
+        push into a Parquet scan to skip row groups.
+        """
+        lat_lo = self.max_lat - (self.last + 2) * self.lat_delta
+        lat_hi = self.max_lat - (self.first - 1) * self.lat_delta
+        lon_lo = self.min_lon + (self.first - 1) * self.lon_delta
+        lon_hi = self.min_lon + (self.last + 2) * self.lon_delta
+        return _col(lat).between(lat_lo, lat_hi) & _col(lon).between(lon_lo, lon_hi)
+
     def corner_lat(self, row: Column | str) -> Column:
         """Latitude of the north-west corner of a cell row."""
         return F.lit(self.max_lat) - _col(row) * F.lit(self.lat_delta)

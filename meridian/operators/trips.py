@@ -41,8 +41,19 @@ def in_bounds_condition(grid: Grid = DEFAULT_GRID) -> Column:
             & grid.usable("d_row") & grid.usable("d_col"))
 
 
+_POSITIONS = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
+
+
 def in_bounds(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Trips whose pickup and drop-off cells are both non-null and usable."""
+    """Trips whose pickup and drop-off cells are both non-null and usable.
+
+    When the raw positions are present, a covering range test on them comes
+    first: it reaches the Parquet scan as pushed filters, while the exact
+    test on the cells decides.
+    """
+    if all(c in trips.columns for c in _POSITIONS):
+        trips = trips.where(grid.covering_box("pickup_latitude", "pickup_longitude")
+                            & grid.covering_box("dropoff_latitude", "dropoff_longitude"))
     return trips.where(in_bounds_condition(grid))
 
 
