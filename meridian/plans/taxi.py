@@ -198,7 +198,7 @@ SELECT *,
        THEN trunc((41.47718278e0 - dropoff_latitude) / 0.004491556e0)::INTEGER END AS d_row,
   CASE WHEN isfinite(dropoff_latitude) AND isfinite(dropoff_longitude)
        THEN trunc((dropoff_longitude - -74.916578e0) / 0.005986e0)::INTEGER END AS d_col,
-  hour(pickup_datetime AT TIME ZONE 'UTC')::INTEGER AS hour,
+  ((epoch_us(pickup_datetime) // 3600000000) % 24)::INTEGER AS hour,
   fare_amount + tip_amount AS total_profit
 FROM trips
 """

@@ -13,7 +13,7 @@ from meridian.functions.text import WHITESPACE_CLASS
 from meridian.functions.weblog import DECIMAL_PATTERN
 from meridian.operators import approx, weblog
 from meridian.sources.sql import register_views
-from meridian.sources.tables import read_table, write_table
+from meridian.sources.tables import read_table, spread, write_table
 from meridian.sources.weblog import read_raw_log
 
 RAW_LOG = "access_lines"
@@ -21,7 +21,8 @@ HEADED_LOG = "access_log"
 
 
 def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, RAW_LOG, ["line_id", "line"])
+    """Raw log lines, spread over the cluster if the table arrives in few pieces."""
+    return spread(read_table(spark, base_dir, RAW_LOG, ["line_id", "line"]))
 
 
 def headed_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:

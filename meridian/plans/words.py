@@ -14,14 +14,15 @@ from meridian.functions.text import WHITESPACE_CLASS, clean_text_duckdb
 from meridian.operators import approx, text
 from meridian.operators.transliterate import transliterate
 from meridian.sources.sql import register_clean_function, register_views
-from meridian.sources.tables import read_table, write_table
+from meridian.sources.tables import read_table, spread, write_table
 from meridian.sources.text import read_lines
 
 CORPUS = "book_lines"
 
 
 def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, CORPUS, ["line_id", "line"])
+    """The corpus lines, spread over the cluster if the table arrives in few pieces."""
+    return spread(read_table(spark, base_dir, CORPUS, ["line_id", "line"]))
 
 
 def word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:

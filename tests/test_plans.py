@@ -29,6 +29,7 @@ def test_no_python_evaluation(spark, sf_small, job):
 
 
 def test_area_table_is_one_scan_and_one_shuffle(spark, sf_small):
+    spark.catalog.clearCache()
     plan = plan_text(taxi.area_profitability(spark, sf_small))
     assert plan.count("FileScan parquet") == 1
     assert exchanges(plan) == 1
