@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.grid import DEFAULT_GRID, Grid, log_density
-from meridian.operators.zones import usable_cells
 
 
 def box_cells(spark: SparkSession, rows: tuple[int, int], cols: tuple[int, int]) -> DataFrame:
@@ -83,4 +82,4 @@ def density_map(spark: SparkSession, density: DataFrame, grid: Grid = DEFAULT_GR
 
 
 __all__ = ["box_cells", "crop", "rasterize", "rasterize_hours", "hourly_percentile",
-           "approx_hourly_percentile", "density_map", "usable_cells"]
+           "approx_hourly_percentile", "density_map"]

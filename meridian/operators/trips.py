@@ -11,7 +11,7 @@ cell before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.grid import DEFAULT_GRID, Grid, hour_of_day, profitability_index
@@ -148,6 +148,12 @@ def min_support(areas: DataFrame, taxis: int = 3, trips: int = 3) -> DataFrame:
     return areas.where((F.col("empty_taxis") >= taxis) & (F.col("num_trips") >= trips))
 
 
+def round_metrics(areas: DataFrame, digits: int = 2) -> DataFrame:
+    """Round ``avg_revenue`` and ``profitability_index`` half up to ``digits`` decimals."""
+    return areas.withColumns({"avg_revenue": F.round("avg_revenue", digits),
+                              "profitability_index": F.round("profitability_index", digits)})
+
+
 def score_areas(totals: DataFrame, min_taxis: int = 3, min_trips: int = 3,
                 digits: int | None = 2) -> DataFrame:
     """Supported area-hours with revenue and index, rounded half up unless ``digits`` is None.
@@ -158,10 +164,9 @@ def score_areas(totals: DataFrame, min_taxis: int = 3, min_trips: int = 3,
     supported = min_support(totals, min_taxis, min_trips)
     revenue = _mean_money("_revenue_units", "num_trips")
     index = profitability_index(revenue, F.col("empty_taxis"))
-    if digits is not None:
-        revenue, index = F.round(revenue, digits), F.round(index, digits)
-    return supported.select(*AREA_KEYS, revenue.alias("avg_revenue"), "empty_taxis",
-                            "num_trips", index.alias("profitability_index"))
+    scored = supported.select(*AREA_KEYS, revenue.alias("avg_revenue"), "empty_taxis",
+                              "num_trips", index.alias("profitability_index"))
+    return scored if digits is None else round_metrics(scored, digits)
 
 
 def area_profitability(trips: DataFrame, grid: Grid = DEFAULT_GRID, min_secs: int = 60,
@@ -177,3 +182,34 @@ def area_profitability(trips: DataFrame, grid: Grid = DEFAULT_GRID, min_secs: in
     totals = area_totals(prepared_trips(trips, grid), min_secs)
     both_sides = (F.col("num_trips") > 0) & (F.col("empty_taxis") > 0)
     return score_areas(totals.where(both_sides), min_taxis, min_trips, digits)
+
+
+AREA_COLUMNS = ["grid_row", "grid_col", "avg_revenue", "empty_taxis", "num_trips",
+                "profitability_index"]
+
+
+def at_hours(areas: DataFrame, hours: list[int] | tuple[int, ...]) -> DataFrame:
+    """Area-hours at the given hours of day."""
+    return areas.where(F.col("hour").isin(list(hours)))
+
+
+def top_areas_per_hour(areas: DataFrame, k: int = 5) -> DataFrame:
+    """``hour, rank`` and the area columns of each hour's ``k`` best cells.
+
+    Ranked by index descending, ties by row then column. The window is
+    partitioned by hour and its rank limit is applied on each map task before
+    the shuffle, so at most ``k`` rows per hour and task move.
+    """
+    order = Window.partitionBy("hour").orderBy(
+        F.col("profitability_index").desc(), F.col("grid_row").asc(), F.col("grid_col").asc())
+    ranked = areas.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("hour", F.col("rank").cast("int").alias("rank"), *AREA_COLUMNS)
+
+
+def top_areas(areas: DataFrame, k: int = 5) -> DataFrame:
+    """``rank`` and the area-hour columns of the ``k`` best area-hours of the whole day."""
+    from meridian.operators.ordering import top_k
+
+    order = [F.col("profitability_index").desc(), F.col("hour").asc(),
+             F.col("grid_row").asc(), F.col("grid_col").asc()]
+    return top_k(areas.select("hour", *AREA_COLUMNS), order, k, name="rank")

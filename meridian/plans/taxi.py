@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from meridian.functions.grid import DEFAULT_GRID, Grid
 from meridian.operators import surface, trips, zones
-from meridian.operators.ordering import top_k
 from meridian.sources.tables import read_table, write_table
 from meridian.sources.trips import read_trips_csv, typed_trips
 
@@ -109,28 +107,16 @@ def area_profitability_zones(spark: SparkSession, base_dir: str,
 def top_areas_per_hour(spark: SparkSession, base_dir: str, k: int = 5,
                        hours: tuple[int, ...] | None = None,
                        areas: DataFrame | None = None) -> DataFrame:
-    """The ``k`` best cells of every hour (or of ``hours``) by the rounded index.
-
-    Ranking per hour uses a window partitioned by hour; Spark applies the rank
-    limit on each map task before the shuffle, so only ``k`` rows per hour and
-    task move.
-    """
+    """The ``k`` best cells of every hour (or of ``hours``) by the rounded index."""
     areas = areas if areas is not None else area_profitability(spark, base_dir)
     if hours is not None:
-        areas = areas.where(F.col("hour").isin(list(hours)))
-    order = Window.partitionBy("hour").orderBy(
-        F.col("profitability_index").desc(), F.col("grid_row").asc(), F.col("grid_col").asc())
-    ranked = areas.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("hour", F.col("rank").cast("int").alias("rank"), "grid_row", "grid_col",
-                         "avg_revenue", "empty_taxis", "num_trips", "profitability_index")
+        areas = trips.at_hours(areas, hours)
+    return trips.top_areas_per_hour(areas, k)
 
 
 def top_areas_overall(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best area-hours of the day by the unrounded index."""
-    areas = area_profitability(spark, base_dir, digits=None)
-    order = [F.col("profitability_index").desc(), F.col("hour").asc(),
-             F.col("grid_row").asc(), F.col("grid_col").asc()]
-    return top_k(areas, order, k, name="rank")
+    return trips.top_areas(area_profitability(spark, base_dir, digits=None), k)
 
 
 def cell_zones(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -159,7 +145,7 @@ def profitability_surface(spark: SparkSession, base_dir: str,
     filling and cropping.
     """
     areas = areas if areas is not None else area_profitability(spark, base_dir)
-    at_hours = areas.where(F.col("hour").isin(list(hours)))
+    at_hours = trips.at_hours(areas, hours)
     caps = surface.hourly_percentile(at_hours, "profitability_index", {"index_cap": 99.5})
     raster = surface.rasterize_hours(at_hours, "profitability_index", VIEW_ROWS, VIEW_COLS, 0.0)
     return raster.join(caps, "hour")

@@ -7,7 +7,6 @@ named like the tables, for testing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meridian.functions.text import WHITESPACE_CLASS
 from meridian.functions.weblog import DECIMAL_PATTERN

@@ -65,6 +65,12 @@ def test_nearest_landmark(spark, cell, zone):
     assert zones.nearest_landmark(cells, landmarks(spark)).first()["zone"] == zone
 
 
+def test_corner_of_a_landmark_cell(spark):
+    cells = spark.createDataFrame([(176, 185)], "grid_row int, grid_col int")
+    link = zones.with_map_link(cells).first()["map_link"]
+    assert link.endswith("query=40.6867,-73.8092")
+
+
 def test_tie_goes_to_lowest_ordinal(spark):
     reversed_list = [(11 - o, n, r, c) for o, n, r, c in LANDMARKS]
     cells = spark.createDataFrame([(179, 155)], "grid_row int, grid_col int")
@@ -85,6 +91,7 @@ def centre(cell):
     return (G.max_lat - (r + 0.5) * G.lat_delta, G.min_lon + (c + 0.5) * G.lon_delta)
 
 
+# Made-up trips: A and B are the centres of two landmark cells.
 A, B = centre((160, 155)), centre((186, 190))
 T8 = dt.datetime(2013, 1, 7, 8, 15)
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
-from meridian.operators import trips, weblog
 from meridian.plans import taxi, words
 from meridian.plans import weblog as log_jobs
 from meridian.streaming import jobs

@@ -12,6 +12,7 @@ from meridian.operators import weblog
 from meridian.plans import weblog as jobs
 from meridian.sources.weblog import read_log_csv, read_raw_log
 
+# Made-up log lines and client addresses for the tests.
 HEADER = "date ipSource status method url time"
 ROWS = [
     "2016-12-06T08:58:30.000+0000 10.0.0.1 200 GET /a 0.25",
