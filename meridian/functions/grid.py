@@ -46,15 +46,23 @@ class Grid:
         return self.index(_col(lon) - F.lit(self.min_lon), self.lon_delta)
 
     def cell(self, lat: Column | str, lon: Column | str) -> tuple[Column, Column]:
-        """Row and column of a position; both null if either coordinate is null or not finite."""
-        la, lo = _col(lat), _col(lon)
-        finite = (la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo)
-                  & (F.abs(la) < F.lit(float("inf"))) & (F.abs(lo) < F.lit(float("inf"))))
-        return F.when(finite, self.row(la)), F.when(finite, self.col(lo))
+        """Row and column of a position; both null if either coordinate is null or not finite.
+
+        ``try_cast`` already turns null, NaN and infinite quotients into null,
+        so each coordinate is referenced once per index: the expressions stay
+        small even when the coordinates are themselves computed.
+        """
+        row, col = self.row(lat), self.col(lon)
+        return F.when(col.isNotNull(), row), F.when(row.isNotNull(), col)
 
     def usable(self, index: Column | str) -> Column:
-        """True for an index inside the usable range; null for a null index."""
-        return _col(index).between(self.first, self.last)
+        """True for an index inside ``first..last``; null for a null index.
+
+        Written as one distance test, ``|2 i - (first + last)| <= last - first``,
+        so the index expression appears once.
+        """
+        return (F.abs(_col(index) * 2 - F.lit(self.first + self.last))
+                <= F.lit(self.last - self.first))
 
     def covering_box(self, lat: Column | str, lon: Column | str) -> Column:
         """A range test on raw coordinates implied by both indices being usable.
