@@ -1,12 +1,13 @@
 """Sinks for streaming results, and readers of their current state.
 
 :func:`start_upsert` runs an aggregation in ``update`` mode: each micro-batch
-writes only the keys it changed, into a folder named by its batch id. A
-batch that is retried after a failure overwrites its own folder, so the sink
-is idempotent; together with the checkpointed source offsets and state,
-every row counts exactly once. :func:`read_current` keeps the latest row of
-each key. :func:`start_append` uses Spark's file sink, whose commit log makes
-appends exactly-once.
+appends only the keys it changed, tagged with its batch id. Nothing is ever
+overwritten or deleted. A batch that is retried after a failure is recomputed
+from the same checkpointed offsets and state, so it appends the same values
+again, and :func:`read_current`, which keeps the row of the highest batch id
+per key, gives the same result with or without the repeat. Every row thus
+counts exactly once. :func:`start_append` uses Spark's file sink, whose commit
+log makes appends exactly-once.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_upsert(updates: DataFrame, out_path: str, checkpoint: str, name: str | None = None,
                  available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Start a streaming aggregation whose changed rows land in ``out_path/batch_id=N``."""
+    """Start a streaming aggregation whose changed rows are appended to ``out_path``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/{BATCH}={batch_id}")
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

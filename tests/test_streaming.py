@@ -89,3 +89,12 @@ def test_watermarked_stream_closes_intervals(spark, odd_dir, scratch_dir):
 def test_registered_stream_jobs_run_to_completion(spark, odd_dir):
     got = jobs.stream_count_clients(spark, odd_dir)
     assert got.first()[0] == log_jobs.count_clients(spark, odd_dir).first()[0]
+
+
+def test_repeated_batch_does_not_change_current_state(spark, scratch_dir):
+    from meridian.streaming.sinks import read_current
+    out = f"{scratch_dir}/updates"
+    rows = [("a", 1, 0), ("b", 2, 0), ("a", 1, 0), ("b", 2, 0), ("a", 5, 1)]
+    spark.createDataFrame(rows, "word string, frequency long, batch_id long").write.parquet(out)
+    got = sorted(tuple(r) for r in read_current(spark, out, ["word"], ["frequency"]).collect())
+    assert got == [("a", 5), ("b", 2)]
