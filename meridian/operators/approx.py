@@ -27,14 +27,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = 0.01,
-                    exact_below: int = 1000) -> DataFrame:
+                    exact_below: int | None = 1000) -> DataFrame:
     """One row ``name``: estimated distinct non-null values of ``col``.
 
-    The relative standard deviation is ``rsd``. When the estimate is below
-    ``exact_below`` the values are few, so the exact count is returned
-    instead: it costs a shuffle of at most that many values per task.
+    The relative standard deviation is ``rsd``. With ``exact_below`` set, the
+    estimate is taken first, and when it is below that bound the values are
+    few, so the exact count is returned instead: it costs a shuffle of at most
+    that many values per task. Without it the result is one lazy aggregation.
     """
-    estimate = df.agg(F.approx_count_distinct(col, rsd).alias(name)).first()[name]
+    estimate_col = F.approx_count_distinct(col, rsd).alias(name)
+    if exact_below is None:
+        return df.agg(estimate_col)
+    estimate = df.agg(estimate_col).first()[name]
     if estimate < exact_below:
         return df.agg(F.count_distinct(col).alias(name))
     return df.sparkSession.createDataFrame([(int(estimate),)], f"{name} bigint")

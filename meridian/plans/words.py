@@ -122,7 +122,7 @@ def long_enough_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct cleaned words (HyperLogLog++, 1% standard error)."""
     return approx.approx_distinct(text.words(corpus(spark, base_dir)), "word",
-                                  "distinct_words_estimate")
+                                  "distinct_words_estimate", exact_below=None)
 
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
