@@ -97,6 +97,12 @@ def area_profitability(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_
     return areas.cache() if cache else areas
 
 
+def write_area_profitability(spark: SparkSession, base_dir: str, out_path: str,
+                             grid: Grid = DEFAULT_GRID) -> None:
+    """Compute the area-hour table from the trips table and write it as Parquet, by hour."""
+    area_profitability(spark, base_dir, grid).write.mode("overwrite").partitionBy("hour").parquet(out_path)
+
+
 def area_profitability_zones(spark: SparkSession, base_dir: str,
                              grid: Grid = DEFAULT_GRID) -> DataFrame:
     """The area-hour table with ``zone_data``: nearest landmark and map link, bar-joined."""

@@ -163,3 +163,12 @@ def test_read_trip_csv_selects_by_name(spark, scratch_dir):
     assert rows[0]["tip_amount"] == 1.5 and rows[0]["trip_time_in_secs"] == 600
     assert rows[1]["tip_amount"] is None and rows[1]["trip_time_in_secs"] is None
     assert rows[1]["dropoff_longitude"] is None and rows[1]["fare_amount"] == 7.0
+
+
+def test_written_area_table_reads_back(spark, odd_dir, scratch_dir):
+    out = f"{scratch_dir}/areas"
+    taxi.write_area_profitability(spark, odd_dir, out)
+    back = spark.read.parquet(out).select(*trips.AREA_KEYS, "avg_revenue", "empty_taxis",
+                                          "num_trips", "profitability_index")
+    assert sorted(map(tuple, back.collect())) == sorted(
+        map(tuple, taxi.area_profitability(spark, odd_dir).collect()))

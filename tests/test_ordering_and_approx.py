@@ -50,7 +50,7 @@ def test_heavy_hitter_estimates_within_bound(spark):
         assert 0 <= n - est.get(word, 0) <= bound
 
 
-def test_approx_top_words_meet_contract_bounds(spark, sf_small):
+def test_approx_top_words_meet_error_bounds(spark, sf_small):
     exact = sorted(((r["frequency"], r["word"]) for r in words.word_frequency(spark, sf_small).collect()),
                    key=lambda fw: (-fw[0], fw[1]))
     freq = {w: f for f, w in exact}

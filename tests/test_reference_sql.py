@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from meridian.plans import documents, taxi, weblog, words
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 
 CASES = [
     (words.word_frequency, words.WORD_FREQUENCY_DUCKDB),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from meridian.plans import taxi, words
 from meridian.plans import weblog as log_jobs
 from meridian.streaming import jobs
-from tests.oracle import normalise, spark_rows
+from tests.duckdb_compare import normalise, spark_rows
 
 
 def split_table(spark, base_dir, name, folder, key=None):
