@@ -41,7 +41,7 @@ def rasterize(spark: SparkSession, values: DataFrame, value: str, fill=0,
 
 def rasterize_hours(values: DataFrame, value: str, rows: tuple[int, int],
                     cols: tuple[int, int], fill=0.0) -> DataFrame:
-    """Per hour present in ``values``: every cell of the box, ``fill`` where absent.
+    """Per hour present in ``values``: every cell of the box, ``fill`` (or null) where absent.
 
     The cells of each hour are generated from the hour's own row, so an hour
     without values gets no raster.

@@ -83,6 +83,13 @@ def pickup_density(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pickups")))
 
 
+def pickup_density_by_hour(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``hour, grid_row, grid_col, pickups``: in-bounds pickups per cell and pickup hour."""
+    return (in_bounds(trip_features(assign_cells(trips, grid)), grid)
+            .groupBy("hour", F.col("p_row").alias("grid_row"), F.col("p_col").alias("grid_col"))
+            .agg(F.count(F.lit(1)).alias("pickups")))
+
+
 def demand(valid: DataFrame) -> DataFrame:
     """``hour, grid_row, grid_col, avg_revenue, num_trips`` per pickup cell and hour."""
     return (valid.groupBy("hour", F.col("p_row").alias("grid_row"), F.col("p_col").alias("grid_col"))

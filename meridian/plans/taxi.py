@@ -144,19 +144,31 @@ def approx_hourly_index_percentile(spark: SparkSession, base_dir: str) -> DataFr
 
 def profitability_surface(spark: SparkSession, base_dir: str,
                           hours: tuple[int, ...] = REPORT_HOURS,
-                          areas: DataFrame | None = None) -> DataFrame:
+                          areas: DataFrame | None = None, fill: float | None = 0.0) -> DataFrame:
     """Viewport raster of the index for each report hour with rows, and the hour's colour cap.
 
-    The cap is the hour's 99.5th percentile over the whole grid, taken before
-    filling and cropping.
+    Cells without an area-hour get ``fill``. The cap is the hour's 99.5th
+    percentile over the whole grid, taken before filling and cropping.
     """
     areas = areas if areas is not None else area_profitability(spark, base_dir)
     at_hours = trips.at_hours(areas, hours)
     caps = surface.hourly_percentile(at_hours, "profitability_index", {"index_cap": 99.5})
-    raster = surface.rasterize_hours(at_hours, "profitability_index", VIEW_ROWS, VIEW_COLS, 0.0)
+    raster = surface.rasterize_hours(at_hours, "profitability_index", VIEW_ROWS, VIEW_COLS, fill)
     return raster.join(caps, "hour")
 
 
+def profitability_surface_masked(spark: SparkSession, base_dir: str,
+                                 hours: tuple[int, ...] = REPORT_HOURS) -> DataFrame:
+    """The viewport surface with cells that have no area-hour as null, for heat maps that leave them blank."""
+    return profitability_surface(spark, base_dir, hours, fill=None)
+
+
+def pickup_density_by_hour(spark: SparkSession, base_dir: str,
+                           grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``hour, grid_row, grid_col, pickups``: in-bounds pickups per cell and UTC pickup hour."""
+    return trips.pickup_density_by_hour(trip_table(spark, base_dir), grid)
+
+
 class HourlyReport(NamedTuple):
     hotspots: DataFrame
     surface: DataFrame
@@ -302,14 +314,15 @@ SELECT a.*, z.zone || '|' || z.map_link AS zone_data
 FROM ({AREA_PROFITABILITY_DUCKDB}) a JOIN ({CELL_ZONES_DUCKDB}) z USING (grid_row, grid_col)
 """
 
-PROFITABILITY_SURFACE_DUCKDB = f"""
+_SURFACE_DUCKDB = f"""
 WITH a AS (SELECT * FROM ({AREA_PROFITABILITY_DUCKDB}) WHERE hour IN (4, 8, 16, 22)),
      caps AS (SELECT hour, quantile_cont(profitability_index, 0.995) AS index_cap FROM a GROUP BY hour)
 SELECT caps.hour::INTEGER AS hour, r::INTEGER AS grid_row, c::INTEGER AS grid_col,
-       coalesce(a.profitability_index, 0.0) AS profitability_index, caps.index_cap
+       {{value}} AS profitability_index, caps.index_cap
 FROM caps, range(130, 201) t1(r), range(130, 211) t2(c)
 LEFT JOIN a ON a.hour = caps.hour AND a.grid_row = r AND a.grid_col = c
 """
+PROFITABILITY_SURFACE_DUCKDB = _SURFACE_DUCKDB.replace("{value}", "coalesce(a.profitability_index, 0.0)")
 
 PICKUP_DENSITY_MAP_DUCKDB = f"""
 SELECT r::INTEGER AS grid_row, c::INTEGER AS grid_col, coalesce(d.pickups, 0)::BIGINT AS pickups,
@@ -322,3 +335,10 @@ LOAD_TRIPS_DUCKDB = """
 SELECT make_timestamp(epoch_us(pickup_datetime)) AS pickup_datetime, trip_time_in_secs, pickup_latitude, pickup_longitude, dropoff_latitude,
        dropoff_longitude, fare_amount, tip_amount FROM trips
 """
+
+PROFITABILITY_SURFACE_MASKED_DUCKDB = _SURFACE_DUCKDB.replace("{value}", "a.profitability_index")
+
+PICKUP_DENSITY_BY_HOUR_DUCKDB = f"""
+SELECT hour, p_row AS grid_row, p_col AS grid_col, count(*)::BIGINT AS pickups
+FROM ({_IN_BOUNDS_DUCKDB}) GROUP BY 1, 2, 3
+"""

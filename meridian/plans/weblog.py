@@ -87,6 +87,21 @@ def client_index_latest_first(spark: SparkSession, base_dir: str) -> DataFrame:
     return weblog.order_index(client_index(spark, base_dir), interval_asc=False, url_asc=True)
 
 
+def client_index_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The inverted index from the earliest interval on, URLs A to Z, with positions."""
+    return weblog.order_index(client_index(spark, base_dir), interval_asc=True, url_asc=True)
+
+
+def client_index_reversed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The inverted index from the latest interval back, URLs Z to A, with positions."""
+    return weblog.order_index(client_index(spark, base_dir), interval_asc=False, url_asc=False)
+
+
+def intervals_chronological(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every interval's latency statistics in time order, with positions."""
+    return weblog.order_intervals(interval_latency(spark, base_dir))
+
+
 INTERVAL_LATENCY_SQL = """
 SELECT window.start AS interval_start,
        count(*) AS num_requests,
@@ -185,3 +200,18 @@ CLIENT_INDEX_RAW_DUCKDB = """
 SELECT substr(f[1], 1, 18) || '-' || f[5] AS index_key, list_sort(list_distinct(list(f[2]))) AS ips
 FROM (SELECT string_split(line, chr(9)) AS f FROM access_lines) WHERE len(f) = 6 GROUP BY 1
 """
+
+CLIENT_INDEX_ORDERED_DUCKDB = f"""
+SELECT row_number() OVER (ORDER BY interval_start ASC, url ASC NULLS FIRST)::BIGINT AS position, *
+FROM ({CLIENT_INDEX_DUCKDB})
+"""
+
+CLIENT_INDEX_REVERSED_DUCKDB = f"""
+SELECT row_number() OVER (ORDER BY interval_start DESC, url DESC NULLS LAST)::BIGINT AS position, *
+FROM ({CLIENT_INDEX_DUCKDB})
+"""
+
+INTERVALS_CHRONOLOGICAL_DUCKDB = f"""
+SELECT row_number() OVER (ORDER BY interval_start)::BIGINT AS position, *
+FROM ({INTERVAL_LATENCY_DUCKDB})
+"""

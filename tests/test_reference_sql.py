@@ -37,6 +37,9 @@ CASES = [
     (weblog.client_index, weblog.CLIENT_INDEX_DUCKDB),
     (weblog.client_index_raw, weblog.CLIENT_INDEX_RAW_DUCKDB),
     (weblog.client_index_latest_first, weblog.CLIENT_INDEX_LATEST_FIRST_DUCKDB),
+    (weblog.client_index_ordered, weblog.CLIENT_INDEX_ORDERED_DUCKDB),
+    (weblog.client_index_reversed, weblog.CLIENT_INDEX_REVERSED_DUCKDB),
+    (weblog.intervals_chronological, weblog.INTERVALS_CHRONOLOGICAL_DUCKDB),
     (weblog.interval_latency_sql, weblog.INTERVAL_LATENCY_SQL_DUCKDB),
     (weblog.interval_clients_sql, weblog.INTERVAL_CLIENTS_SQL_DUCKDB),
     (taxi.load_trips, taxi.LOAD_TRIPS_DUCKDB),
@@ -57,6 +60,8 @@ CASES = [
     (taxi.cell_zones, taxi.CELL_ZONES_DUCKDB),
     (taxi.hourly_index_percentile, taxi.HOURLY_INDEX_PERCENTILE_DUCKDB),
     (taxi.profitability_surface, taxi.PROFITABILITY_SURFACE_DUCKDB),
+    (taxi.profitability_surface_masked, taxi.PROFITABILITY_SURFACE_MASKED_DUCKDB),
+    (taxi.pickup_density_by_hour, taxi.PICKUP_DENSITY_BY_HOUR_DUCKDB),
 ]
 
 
