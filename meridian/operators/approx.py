@@ -54,27 +54,20 @@ def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
 
 
 def heavy_hitters(items: DataFrame, col: str, k: int = 10_000) -> DataFrame:
-    """``col, estimate, items`` rows: merged Misra-Gries counters and each partition's item count.
+    """``col, estimate``: Misra-Gries counters of each partition, summed per item.
 
     ``estimate`` undercounts the true frequency by at most ``N / (k + 1)``.
+    Null items are ignored.
     """
-    out_schema = f"{col} string, estimate long, items long"
-
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        seen = 0
         for batch in batches:
-            values = batch[col].dropna()
-            seen += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            summary = _misra_gries(summary, k)
-        frame = pd.DataFrame({col: summary.index.astype(str), "estimate": summary.values,
-                              "items": 0})
-        yield pd.concat([frame, pd.DataFrame({col: [None], "estimate": [0], "items": [seen]})])
+            counts = batch[col].dropna().value_counts()
+            summary = _misra_gries(summary.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({col: summary.index.astype(str), "estimate": summary.values})
 
-    summaries = items.select(col).mapInPandas(summarise, out_schema)
-    return summaries.groupBy(col).agg(F.sum("estimate").alias("estimate"),
-                                      F.sum("items").alias("items"))
+    summaries = items.select(col).mapInPandas(summarise, f"{col} string, estimate long")
+    return summaries.groupBy(col).agg(F.sum("estimate").alias("estimate"))
 
 
 def approx_top(items: DataFrame, col: str, n: int = 10, k: int = 10_000,
@@ -84,6 +77,5 @@ def approx_top(items: DataFrame, col: str, n: int = 10, k: int = 10_000,
     Estimates are within ``N / (k + 1)`` of the true counts; ties go to the
     smaller item by code point.
     """
-    merged = heavy_hitters(items, col, k).where(F.col(col).isNotNull())
-    ranked = merged.select(col, F.col("estimate").alias(name))
+    ranked = heavy_hitters(items, col, k).select(col, F.col("estimate").alias(name))
     return top_k(ranked, [F.col(name).desc(), F.col(col).asc()], n)

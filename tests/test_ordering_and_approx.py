@@ -42,8 +42,7 @@ def test_heavy_hitter_estimates_within_bound(spark):
              for _ in range(20_000)]
     df = spark.createDataFrame([(x,) for x in items], "word string").repartition(6)
     k = 50
-    est = {r["word"]: r["estimate"] for r in approx.heavy_hitters(df, "word", k).collect()
-           if r["word"] is not None}
+    est = {r["word"]: r["estimate"] for r in approx.heavy_hitters(df, "word", k).collect()}
     exact = Counter(items)
     bound = len(items) / (k + 1)
     for word, n in exact.items():
