@@ -8,7 +8,7 @@ data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.grid import DEFAULT_GRID, Grid, log_density
@@ -39,20 +39,37 @@ def rasterize(spark: SparkSession, values: DataFrame, value: str, fill=0,
             .select("grid_row", "grid_col", filled.alias(value)))
 
 
-def rasterize_hours(values: DataFrame, value: str, rows: tuple[int, int],
-                    cols: tuple[int, int], fill=0.0) -> DataFrame:
-    """Per hour present in ``values``: every cell of the box, ``fill`` (or null) where absent.
+def hourly_rasters(areas: DataFrame, value: str, rows: tuple[int, int], cols: tuple[int, int],
+                   fill: float | None = 0.0, cap: tuple[str, float] | None = None) -> DataFrame:
+    """Per hour present in ``areas``: every cell of the box with ``value``, ``fill`` where absent.
 
-    The cells of each hour are generated from the hour's own row, so an hour
-    without values gets no raster.
+    One aggregation by hour gathers the box's values into a map keyed by
+    cell offset (at most one entry per box cell) and, with ``cap = (name,
+    percent)``, the hour's exact percentile of ``value`` over all its cells,
+    inside the box or not. The box is then generated from that single row per
+    hour, so the area table is read once and no join is needed. An hour
+    without rows gets no raster.
     """
-    hours = values.select("hour").distinct()
-    cells = (hours.select("hour", F.explode(F.sequence(F.lit(rows[0]), F.lit(rows[1]))).alias("grid_row"))
-             .select("hour", "grid_row",
-                     F.explode(F.sequence(F.lit(cols[0]), F.lit(cols[1]))).alias("grid_col")))
-    sparse = crop(values, rows, cols).select("hour", "grid_row", "grid_col", value)
-    return (cells.join(sparse, ["hour", "grid_row", "grid_col"], "left")
-            .select("hour", "grid_row", "grid_col", F.coalesce(F.col(value), F.lit(fill)).alias(value)))
+    width = cols[1] - cols[0] + 1
+    size = (rows[1] - rows[0] + 1) * width
+    inside = F.col("grid_row").between(*rows) & F.col("grid_col").between(*cols)
+    offset = (F.col("grid_row") - rows[0]) * width + (F.col("grid_col") - cols[0])
+    entry = F.when(inside, F.struct(offset.alias("k"), F.col(value).alias("v")))
+    aggs = [F.map_from_entries(F.collect_list(entry)).alias("_cells")]
+    extra = []
+    if cap is not None:
+        aggs.append(F.percentile(F.col(value), cap[1] / 100.0).alias(cap[0]))
+        extra = [cap[0]]
+
+    def cell(i: Column) -> Column:
+        return F.struct(
+            (F.floor(i / width) + rows[0]).cast("int").alias("grid_row"),
+            (i % width + cols[0]).cast("int").alias("grid_col"),
+            F.coalesce(F.try_element_at(F.col("_cells"), i), F.lit(fill)).cast("double").alias(value),
+        )
+
+    cells = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), cell)
+    return areas.groupBy("hour").agg(*aggs).select("hour", F.inline(cells), *extra)
 
 
 def hourly_percentile(areas: DataFrame, value: str, percentages: dict[str, float]) -> DataFrame:
@@ -81,5 +98,5 @@ def density_map(spark: SparkSession, density: DataFrame, grid: Grid = DEFAULT_GR
                          log_density("pickups").alias("log_pickups"))
 
 
-__all__ = ["box_cells", "crop", "rasterize", "rasterize_hours", "hourly_percentile",
+__all__ = ["box_cells", "crop", "rasterize", "hourly_rasters", "hourly_percentile",
            "approx_hourly_percentile", "density_map"]

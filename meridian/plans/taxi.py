@@ -151,10 +151,8 @@ def profitability_surface(spark: SparkSession, base_dir: str,
     percentile over the whole grid, taken before filling and cropping.
     """
     areas = areas if areas is not None else area_profitability(spark, base_dir)
-    at_hours = trips.at_hours(areas, hours)
-    caps = surface.hourly_percentile(at_hours, "profitability_index", {"index_cap": 99.5})
-    raster = surface.rasterize_hours(at_hours, "profitability_index", VIEW_ROWS, VIEW_COLS, fill)
-    return raster.join(caps, "hour")
+    return surface.hourly_rasters(trips.at_hours(areas, hours), "profitability_index",
+                                  VIEW_ROWS, VIEW_COLS, fill, cap=("index_cap", 99.5))
 
 
 def profitability_surface_masked(spark: SparkSession, base_dir: str,

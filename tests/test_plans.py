@@ -57,3 +57,10 @@ def test_top_k_plans(spark, sf_small):
 def test_landmark_search_is_an_equi_join(spark, sf_small):
     plan = plan_text(taxi.cell_zones(spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_surface_reads_trips_once_without_joins(spark, sf_small):
+    spark.catalog.clearCache()
+    plan = plan_text(taxi.profitability_surface(spark, sf_small))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
