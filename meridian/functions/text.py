@@ -14,7 +14,10 @@ Cleaning, in order:
 4. trim white space of any kind from both ends.
 
 Steps 1 and 2 share one ``translate`` pass, since folding never produces
-punctuation.
+punctuation. Letters that fold to two letters (``ß``, ``æ``, ``ﬁ``) are
+spelled out after lower-casing, which maps each capital form (``Æ``, ``ẞ``)
+onto its small form, so only the small forms need a ``replace`` pass; the
+result is the same as spelling them out first.
 """
 
 from __future__ import annotations
@@ -93,6 +96,8 @@ def _build_fold_table() -> tuple[dict[str, str], dict[str, str]]:
 
 
 FOLD_SINGLE, FOLD_MULTI = _build_fold_table()
+# The small forms of the multi-letter folds, spelled in small letters.
+FOLD_MULTI_SMALL = {ch: spelled.lower() for ch, spelled in FOLD_MULTI.items() if ch.lower() == ch}
 
 # ``translate`` arguments: each source letter maps to the letter at the same
 # position; characters past the end of the target (punctuation and combining
@@ -103,18 +108,19 @@ TRANSLATE_FROM = (
 TRANSLATE_TO = "".join(FOLD_SINGLE.values())
 
 
+def _spell_out(col: Column, table: dict[str, str]) -> Column:
+    return reduce(lambda c, kv: F.replace(c, F.lit(kv[0]), F.lit(kv[1])), sorted(table.items()), col)
+
+
 def fold_and_strip(col: Column) -> Column:
-    """Fold Latin letters to ASCII and delete punctuation, in one pass."""
-    spelled = reduce(lambda c, kv: F.replace(c, F.lit(kv[0]), F.lit(kv[1])),
-                     sorted(FOLD_MULTI.items()), col)
-    return F.translate(spelled, TRANSLATE_FROM, TRANSLATE_TO)
+    """Fold Latin letters to ASCII and delete punctuation, keeping case."""
+    return F.translate(_spell_out(col, FOLD_MULTI), TRANSLATE_FROM, TRANSLATE_TO)
 
 
 def ascii_fold(col: Column) -> Column:
     """Fold accented Latin letters and ligatures to base ASCII letters only."""
-    spelled = reduce(lambda c, kv: F.replace(c, F.lit(kv[0]), F.lit(kv[1])),
-                     sorted(FOLD_MULTI.items()), col)
-    return F.translate(spelled, "".join(FOLD_SINGLE) + _COMBINING_ACCENTS, TRANSLATE_TO)
+    return F.translate(_spell_out(col, FOLD_MULTI), "".join(FOLD_SINGLE) + _COMBINING_ACCENTS,
+                       TRANSLATE_TO)
 
 
 def strip_punctuation(col: Column) -> Column:
@@ -130,7 +136,8 @@ def strip_space(col: Column) -> Column:
 def clean_text(col: Column | str) -> Column:
     """Fold, delete punctuation, lower-case and trim a line of text."""
     c = F.col(col) if isinstance(col, str) else col
-    return strip_space(F.lower(fold_and_strip(c)))
+    small = F.lower(F.translate(c, TRANSLATE_FROM, TRANSLATE_TO))
+    return strip_space(_spell_out(small, FOLD_MULTI_SMALL))
 
 
 def tokenize(col: Column | str, mode: str = "whitespace") -> Column:
@@ -154,11 +161,10 @@ def _sql_literal(text: str) -> str:
 
 def clean_text_sql(arg: str) -> str:
     """The cleaning of :func:`clean_text` as Spark SQL expression text over ``arg``."""
-    expr = arg
-    for src, dst in sorted(FOLD_MULTI.items()):
+    expr = f"lower(translate({arg}, {_sql_literal(TRANSLATE_FROM)}, {_sql_literal(TRANSLATE_TO)}))"
+    for src, dst in sorted(FOLD_MULTI_SMALL.items()):
         expr = f"replace({expr}, {_sql_literal(src)}, {_sql_literal(dst)})"
-    expr = f"translate({expr}, {_sql_literal(TRANSLATE_FROM)}, {_sql_literal(TRANSLATE_TO)})"
-    return f"trim(BOTH {_sql_literal(WHITESPACE_CHARS)} FROM lower({expr}))"
+    return f"trim(BOTH {_sql_literal(WHITESPACE_CHARS)} FROM {expr})"
 
 
 def clean_text_duckdb(arg: str) -> str:

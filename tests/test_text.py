@@ -137,3 +137,11 @@ def test_read_lines_round_trip(spark, scratch_dir):
     words.count_words_in_files(spark, path, out)
     assert counts(spark.read.parquet(out)) == {"o": 4, "joao": 2, "ola": 2, "disselhe": 1,
                                                "strasse": 1}
+
+
+def test_every_folded_letter_cleans_to_its_small_spelling(spark):
+    from meridian.functions.text import FOLD_MULTI, FOLD_SINGLE
+    table = {**FOLD_SINGLE, **FOLD_MULTI}
+    df = spark.createDataFrame([(ch,) for ch in table], "line string")
+    got = dict(zip(table, (r[0] for r in df.select(clean_text("line")).collect())))
+    assert got == {ch: spelled.lower() for ch, spelled in table.items()}
