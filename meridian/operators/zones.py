@@ -68,10 +68,11 @@ def with_zone_data(cells: DataFrame, landmarks: DataFrame, grid: Grid = DEFAULT_
 def usable_cells(spark: SparkSession, grid: Grid = DEFAULT_GRID, first: int | None = None,
                  last: int | None = None) -> DataFrame:
     """``grid_row, grid_col`` for every cell with both indices in ``first..last``."""
+    from meridian.operators.surface import box_cells
+
     lo = grid.first if first is None else first
     hi = grid.last if last is None else last
-    return (spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("grid_row"))
-            .select("grid_row", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("grid_col")))
+    return box_cells(spark, (lo, hi), (lo, hi))
 
 
 def cell_zones(spark: SparkSession, landmarks: DataFrame, grid: Grid = DEFAULT_GRID,
