@@ -37,6 +37,7 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 
 def in_bounds_condition(grid: Grid = DEFAULT_GRID) -> Column:
+    """True when both cells of a trip are non-null and usable."""
     return (grid.usable("p_row") & grid.usable("p_col")
             & grid.usable("d_row") & grid.usable("d_col"))
 
@@ -58,6 +59,7 @@ def in_bounds(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 
 def valid_condition(min_secs: int = 60) -> Column:
+    """True for trips longer than ``min_secs`` with a positive fare plus tip."""
     return (F.col("trip_time_in_secs") > min_secs) & (F.col("total_profit") > 0)
 
 

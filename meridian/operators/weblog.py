@@ -108,6 +108,7 @@ def interval_partials() -> list[Column]:
 
 
 def finish_interval_stats(partials: DataFrame) -> DataFrame:
+    """Turn the mergeable sums of :func:`interval_partials` into the statistics columns."""
     return partials.select(
         "interval_start", "num_requests",
         mean_from_fixed_point(F.col("_time_units"), F.col("_timed")).alias("avg_time"),

@@ -17,7 +17,7 @@ DOCUMENTS = "documents"
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines of every document; documents are spread over the cluster if they arrive in few pieces."""
+    """Lines of every document, spread over the cluster if the table arrives in few pieces."""
     return document_lines(spread(read_table(spark, base_dir, DOCUMENTS, ["doc_id", "text"])))
 
 

@@ -32,6 +32,7 @@ def trip_table(spark: SparkSession, base_dir: str, keep: list[str] | None = None
 
 
 def landmark_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landmark list: ordinal (tie-break order), name and grid cell."""
     return read_table(spark, base_dir, LANDMARKS, ["ordinal", "name", "grid_row", "grid_col"])
 
 
@@ -46,11 +47,13 @@ def convert_trip_files(spark: SparkSession, csv_path: str, out_path: str) -> Non
 
 
 def trip_cells(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``trip_id, p_row, p_col, d_row, d_col``: pickup and drop-off cells of every trip row."""
     cells = trips.assign_cells(trip_table(spark, base_dir, ["trip_id"]), grid)
     return cells.select("trip_id", "p_row", "p_col", "d_row", "d_col")
 
 
 def trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``trip_id, hour, total_profit``: UTC pickup hour and fare plus tip of every trip row."""
     features = trips.trip_features(trip_table(spark, base_dir, ["trip_id"]))
     return features.select("trip_id", "hour", "total_profit")
 
@@ -60,19 +63,23 @@ _TRIP_OUT = ["trip_id", "p_row", "p_col", "d_row", "d_col", "hour", "trip_time_i
 
 
 def in_bounds_trips(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Trips with both cells inside the usable grid, with cells, hour, duration and profit."""
     return trips.prepared_trips(trip_table(spark, base_dir, ["trip_id"]), grid).select(*_TRIP_OUT)
 
 
 def valid_trips(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """In-bounds trips longer than a minute with a positive fare plus tip."""
     prepared = trips.prepared_trips(trip_table(spark, base_dir, ["trip_id"]), grid)
     return trips.valid_trips(prepared).select(*_TRIP_OUT)
 
 
 def count_in_bounds(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``in_bounds``: the number of trip rows with both cells inside the usable grid."""
     return trips.count_in_bounds(trip_table(spark, base_dir), grid)
 
 
 def pickup_density(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``grid_row, grid_col, pickups``: in-bounds pickups per occupied cell, all hours."""
     return trips.pickup_density(trip_table(spark, base_dir), grid)
 
 
@@ -82,11 +89,13 @@ def pickup_density_map(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_
 
 
 def area_demand(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``hour, grid_row, grid_col, avg_revenue, num_trips`` of valid trips per pickup cell."""
     prepared = trips.prepared_trips(trip_table(spark, base_dir), grid)
     return trips.demand(trips.valid_trips(prepared))
 
 
 def area_supply(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``hour, grid_row, grid_col, empty_taxis``: in-bounds drop-offs per cell and pickup hour."""
     return trips.supply(trips.prepared_trips(trip_table(spark, base_dir), grid))
 
 
@@ -100,7 +109,8 @@ def area_profitability(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_
 def write_area_profitability(spark: SparkSession, base_dir: str, out_path: str,
                              grid: Grid = DEFAULT_GRID) -> None:
     """Compute the area-hour table from the trips table and write it as Parquet, by hour."""
-    area_profitability(spark, base_dir, grid).write.mode("overwrite").partitionBy("hour").parquet(out_path)
+    areas = area_profitability(spark, base_dir, grid)
+    areas.write.mode("overwrite").partitionBy("hour").parquet(out_path)
 
 
 def area_profitability_zones(spark: SparkSession, base_dir: str,
@@ -126,6 +136,7 @@ def top_areas_overall(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
 
 
 def cell_zones(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Zone, north-west corner and map link of every usable cell."""
     return zones.cell_zones(spark, landmark_table(spark, base_dir), grid)
 
 
@@ -133,11 +144,13 @@ INDEX_PERCENTILES = {"p99": 99.0, "p995": 99.5}
 
 
 def hourly_index_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``hour, p99, p995``: exact percentiles of each hour's rounded index."""
     return surface.hourly_percentile(area_profitability(spark, base_dir), "profitability_index",
                                      INDEX_PERCENTILES)
 
 
 def approx_hourly_index_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``hour, p995_estimate``: approximate 99.5th percentile of each hour's index."""
     return surface.approx_hourly_percentile(area_profitability(spark, base_dir),
                                             "profitability_index", 99.5, "p995_estimate")
 
@@ -157,7 +170,7 @@ def profitability_surface(spark: SparkSession, base_dir: str,
 
 def profitability_surface_masked(spark: SparkSession, base_dir: str,
                                  hours: tuple[int, ...] = REPORT_HOURS) -> DataFrame:
-    """The viewport surface with cells that have no area-hour as null, for heat maps that leave them blank."""
+    """The viewport surface with null where a cell has no area-hour, for blank heat-map cells."""
     return profitability_surface(spark, base_dir, hours, fill=None)
 
 
@@ -168,6 +181,7 @@ def pickup_density_by_hour(spark: SparkSession, base_dir: str,
 
 
 class HourlyReport(NamedTuple):
+    """The hot-spot table and the profitability surface of the report hours."""
     hotspots: DataFrame
     surface: DataFrame
 
@@ -320,7 +334,8 @@ SELECT caps.hour::INTEGER AS hour, r::INTEGER AS grid_row, c::INTEGER AS grid_co
 FROM caps, range(130, 201) t1(r), range(130, 211) t2(c)
 LEFT JOIN a ON a.hour = caps.hour AND a.grid_row = r AND a.grid_col = c
 """
-PROFITABILITY_SURFACE_DUCKDB = _SURFACE_DUCKDB.replace("{value}", "coalesce(a.profitability_index, 0.0)")
+PROFITABILITY_SURFACE_DUCKDB = _SURFACE_DUCKDB.replace("{value}",
+                                                      "coalesce(a.profitability_index, 0.0)")
 
 PICKUP_DENSITY_MAP_DUCKDB = f"""
 SELECT r::INTEGER AS grid_row, c::INTEGER AS grid_col, coalesce(d.pickups, 0)::BIGINT AS pickups,

@@ -25,6 +25,7 @@ def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def headed_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The headed, typed access log, optionally narrowed to ``columns``."""
     return read_table(spark, base_dir, HEADED_LOG, columns)
 
 
@@ -43,14 +44,17 @@ def parse_log_files(spark: SparkSession, text_path: str, out_path: str) -> None:
 
 
 def distinct_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct client IP, a null IP included once."""
     return weblog.distinct_clients(headed_log(spark, base_dir, ["ip"]))
 
 
 def count_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``total_ips``: the exact number of distinct non-null client IPs."""
     return weblog.count_clients(headed_log(spark, base_dir, ["ip"]))
 
 
 def count_clients_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``total_ips``: distinct IP texts among complete raw lines."""
     return weblog.raw_client_count(raw_lines(spark, base_dir))
 
 
@@ -60,30 +64,37 @@ def approx_count_clients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def interval_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request count and mean, minimum and maximum execution time per 10-second interval."""
     return weblog.interval_stats(headed_log(spark, base_dir, ["ts", "exec_time"]))
 
 
 def interval_latency_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10-second statistics computed straight from complete raw lines."""
     return weblog.raw_interval_stats(raw_lines(spark, base_dir))
 
 
 def interval_stats_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``bucket, label``: text statistics per 18-character time prefix."""
     return weblog.interval_stats_labels(raw_lines(spark, base_dir))
 
 
 def first_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten earliest intervals with their statistics and positions 1-10."""
     return weblog.order_intervals(interval_latency(spark, base_dir), 10)
 
 
 def client_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``interval_start, url, ips``: sorted distinct IPs per 10-second interval and URL."""
     return weblog.client_index(headed_log(spark, base_dir, ["ts", "ip", "url"]))
 
 
 def client_index_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``index_key, ips``: IP sets keyed by time-text prefix and URL, from raw lines."""
     return weblog.raw_client_index(raw_lines(spark, base_dir))
 
 
 def client_index_latest_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The inverted index from the latest interval back, URLs A to Z, with positions."""
     return weblog.order_index(client_index(spark, base_dir), interval_asc=False, url_asc=True)
 
 

@@ -67,30 +67,37 @@ def count_words_in_files(spark: SparkSession, text_path: str, out_path: str,
 
 
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``position, word, frequency`` of the ten commonest words."""
     return text.top_words(word_frequency(spark, base_dir), 10)
 
 
 def last_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``position, word, frequency`` of the ten alphabetically last words."""
     return text.last_words(word_frequency(spark, base_dir), 10)
 
 
 def ranked_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``rank, word, frequency``: zero-based ranks of the ten commonest words."""
     return text.ranked_words(word_frequency(spark, base_dir), 10)
 
 
 def words_alphabetical(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word with its count and its position from A to Z (by code point)."""
     return text.order_words(word_frequency(spark, base_dir), "word", True)
 
 
 def words_reverse_alphabetical(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word with its count and its position from Z to A (by code point)."""
     return text.order_words(word_frequency(spark, base_dir), "word", False)
 
 
 def words_rarest_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word with its count and its position from rarest to commonest."""
     return text.order_words(word_frequency(spark, base_dir), "frequency", True)
 
 
 def words_commonest_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word with its count and its position from commonest to rarest."""
     return text.order_words(word_frequency(spark, base_dir), "frequency", False)
 
 
@@ -100,22 +107,27 @@ def word_counts_preview(spark: SparkSession, base_dir: str, n: int = 20) -> Data
 
 
 def corpus_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``num_lines, num_words, num_distinct`` of the corpus under the default cleaning."""
     return text.corpus_summary(corpus(spark, base_dir))
 
 
 def clean_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``line_id, clean``: every line folded, stripped of punctuation, lower-cased and trimmed."""
     return text.clean_lines(corpus(spark, base_dir))
 
 
 def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``line_id, line, words``: every raw line with the ordered list of its cleaned words."""
     return text.line_tokens(corpus(spark, base_dir))
 
 
 def word_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``line_id, position, word``: one row per word occurrence."""
     return text.word_occurrences(corpus(spark, base_dir))
 
 
 def long_enough_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``line_id, line``: raw lines of at least two characters."""
     return text.drop_short_lines(corpus(spark, base_dir), 2)
 
 

@@ -61,11 +61,13 @@ WORD_SCHEMA = "word string, frequency bigint"
 
 def start_word_frequency(spark: SparkSession, source: str, out: str, checkpoint: str,
                          **trigger) -> StreamingQuery:
+    """Start counting words of the corpus table at ``source`` as its files arrive."""
     lines = stream_table(spark, source).select("line_id", "line")
     return start_upsert(text.word_frequency(lines), out, checkpoint, **trigger)
 
 
 def current_word_frequency(spark: SparkSession, out: str) -> DataFrame:
+    """The word counts as they stand in the output of :func:`start_word_frequency`."""
     return _read(spark, out, WORD_SCHEMA,
                  lambda: read_current(spark, out, ["word"], ["frequency"]))
 
@@ -89,6 +91,7 @@ INDEX_SCHEMA = "interval_start timestamp, url string, ips array<string>"
 
 def start_parse_access_lines(spark: SparkSession, source: str, out: str, checkpoint: str,
                              **trigger) -> StreamingQuery:
+    """Start appending typed records of complete raw lines as their files arrive."""
     lines = stream_table(spark, source).select("line_id", "line")
     return start_append(weblog.parse_access_lines(lines), out, checkpoint, **trigger)
 
@@ -112,11 +115,13 @@ _INTERVAL_PARTS = ["num_requests", "_time_units", "_timed", "min_time", "max_tim
 
 def start_interval_latency(spark: SparkSession, source: str, out: str, checkpoint: str,
                            seconds: int = 10, **trigger) -> StreamingQuery:
+    """Start keeping the 10-second statistics of the log at ``source`` current."""
     log = stream_table(spark, source).select("ts", "exec_time")
     return start_upsert(_interval_groups(log, seconds), out, checkpoint, **trigger)
 
 
 def current_interval_latency(spark: SparkSession, out: str) -> DataFrame:
+    """The interval statistics as they stand in the output of :func:`start_interval_latency`."""
     return _read(spark, out, INTERVAL_SCHEMA, lambda: weblog.finish_interval_stats(
         read_current(spark, out, ["interval_start"], _INTERVAL_PARTS)))
 
@@ -156,6 +161,7 @@ def stream_interval_latency_watermarked(spark: SparkSession, sf_dir: str) -> Dat
 
 def start_client_index(spark: SparkSession, source: str, out: str, checkpoint: str,
                        seconds: int = 10, **trigger) -> StreamingQuery:
+    """Start keeping the interval-URL inverted index of the log at ``source`` current."""
     log = stream_table(spark, source).select("ts", "ip", "url").where(F.col("ts").isNotNull())
     sets = (log.groupBy(tumble("ts", seconds).alias("interval_start"), "url")
             .agg(F.collect_set("ip").alias("ips")))
@@ -163,6 +169,7 @@ def start_client_index(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def current_client_index(spark: SparkSession, out: str) -> DataFrame:
+    """The inverted index as it stands, IP lists sorted."""
     return _read(spark, out, INDEX_SCHEMA, lambda: read_current(
         spark, out, ["interval_start", "url"], ["ips"]).withColumn("ips", F.sort_array("ips")))
 
@@ -183,6 +190,7 @@ def start_distinct_clients(spark: SparkSession, source: str, out: str, checkpoin
 
 
 def current_client_count(spark: SparkSession, out: str) -> DataFrame:
+    """``total_ips``: the number of distinct IPs seen so far."""
     seen = _read(spark, out, "ip string", lambda: spark.read.parquet(out))
     return seen.agg(F.count(F.lit(1)).alias("total_ips"))
 
@@ -204,11 +212,13 @@ AREA_SCHEMA = ("hour int, grid_row int, grid_col int, avg_revenue double, empty_
 
 def start_pickup_density(spark: SparkSession, source: str, out: str, checkpoint: str,
                          **trigger) -> StreamingQuery:
+    """Start keeping in-bounds pickups per cell of the trips at ``source`` current."""
     return start_upsert(trips.pickup_density(typed_trips(stream_table(spark, source))), out,
                         checkpoint, **trigger)
 
 
 def current_pickup_density(spark: SparkSession, out: str) -> DataFrame:
+    """The pickup counts per cell as they stand."""
     return _read(spark, out, DENSITY_SCHEMA,
                  lambda: read_current(spark, out, ["grid_row", "grid_col"], ["pickups"]))
 
@@ -232,6 +242,7 @@ def start_area_totals(spark: SparkSession, source: str, out: str, checkpoint: st
 
 
 def current_area_profitability(spark: SparkSession, out: str) -> DataFrame:
+    """The area-hour table computed from the demand and supply sums as they stand."""
     def finish() -> DataFrame:
         totals = read_current(spark, out, trips.AREA_KEYS, _AREA_PARTS)
         both_sides = (F.col("num_trips") > 0) & (F.col("empty_taxis") > 0)
