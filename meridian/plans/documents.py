@@ -34,7 +34,8 @@ def documents_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
 _CLEAN = clean_text_duckdb("line")
 DOCUMENTS_WORD_FREQUENCY_DUCKDB = f"""
 SELECT word, count(*)::BIGINT AS frequency
-FROM (SELECT unnest(list_filter(regexp_split_to_array(clean, '{WHITESPACE_CLASS}+'), lambda x: x <> '')) AS word
+FROM (SELECT unnest(list_filter(regexp_split_to_array(clean, '{WHITESPACE_CLASS}+'),
+                                lambda x: x <> '')) AS word
       FROM (SELECT {_CLEAN} AS clean
             FROM (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL)))
 GROUP BY word

@@ -345,7 +345,8 @@ LEFT JOIN ({PICKUP_DENSITY_DUCKDB}) d ON d.grid_row = r AND d.grid_col = c
 """
 
 LOAD_TRIPS_DUCKDB = """
-SELECT make_timestamp(epoch_us(pickup_datetime)) AS pickup_datetime, trip_time_in_secs, pickup_latitude, pickup_longitude, dropoff_latitude,
+SELECT make_timestamp(epoch_us(pickup_datetime)) AS pickup_datetime, trip_time_in_secs,
+       pickup_latitude, pickup_longitude, dropoff_latitude,
        dropoff_longitude, fare_amount, tip_amount FROM trips
 """
 

@@ -86,7 +86,8 @@ def test_frequencies_sum_to_words_and_match_occurrences(spark, odd_dir):
 def test_space_pieces_are_spaces_plus_one(spark, odd_dir):
     corpus = words.corpus(spark, odd_dir)
     cleaned = corpus.select(clean_text("line").alias("c"))
-    expected = cleaned.agg(F.sum(F.length("c") - F.length(F.replace("c", F.lit(" "), F.lit(""))) + 1)).first()[0]
+    spaces = F.length("c") - F.length(F.replace("c", F.lit(" "), F.lit("")))
+    expected = cleaned.agg(F.sum(spaces + 1)).first()[0]
     total = words.word_frequency_space_split(spark, odd_dir).agg(F.sum("frequency")).first()[0]
     assert total == expected
 
