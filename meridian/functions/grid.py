@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Prefix of the map links: a map search for "LAT,LON".
 MAP_SEARCH_URL = "https://www.google.com/maps/search/?api=1&query="
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.grid import DEFAULT_GRID, Grid, map_link, zone_data
 
+# Zone name of cells that no landmark reaches ("others").
 DEFAULT_ZONE = "Outros"
 
 

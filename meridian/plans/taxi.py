@@ -20,6 +20,7 @@ from meridian.sources.trips import read_trips_csv, typed_trips
 
 TRIPS = "trips"
 LANDMARKS = "landmarks"
+# Hours of day of the hot-spot report and the profitability surface.
 REPORT_HOURS = (4, 8, 16, 22)
 # The map viewport of the profitability surface, inclusive.
 VIEW_ROWS = (130, 200)
