@@ -34,10 +34,34 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def parse_exact_decimal(text: Column | str, scale: int = 9) -> Column:
-    """A decimal number after trimming white space, as ``decimal(38, scale)``; null if not a number."""
+def parse_units(text: Column | str, scale: int = 9) -> Column:
+    """A decimal number after trimming white space, as whole ``10**-scale`` units (a long).
+
+    Parsed with string and integer operations only, so no decimal arithmetic
+    runs per row. Digits beyond ``scale`` decimals are dropped; a number too
+    large for a long, or not a decimal number, gives null.
+    """
     t = strip_space(_col(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal(38,{scale})"))
+    body = F.regexp_replace(t, r"^[+-]", "")
+    whole = F.split_part(body, F.lit("."), F.lit(1))
+    frac = F.split_part(body, F.lit("."), F.lit(2))
+    whole_units = F.try_multiply(F.when(whole == "", F.lit(0).cast("long"))
+                                 .otherwise(whole.try_cast("long")), F.lit(10**scale))
+    frac_units = F.rpad(F.substring(frac, 1, scale), scale, "0").try_cast("long")
+    units = F.try_add(whole_units, frac_units)
+    return F.when(t.rlike(DECIMAL_PATTERN), F.when(t.startswith("-"), -units).otherwise(units))
+
+
+def units_text(units: Column, scale: int = 9, digits: int = 3) -> Column:
+    """Whole ``10**-scale`` units rounded half up to ``digits`` decimals and printed exactly."""
+    step = 10 ** (scale - digits)
+    magnitude = F.abs(units) + F.lit(step // 2)
+    rounded = ((magnitude - F.pmod(magnitude, F.lit(step))) / F.lit(step)).cast("long")
+    unit = 10**digits
+    whole = ((rounded - F.pmod(rounded, F.lit(unit))) / F.lit(unit)).cast("long")
+    sign = F.when((units < 0) & (rounded > 0), F.lit("-")).otherwise(F.lit(""))
+    text = F.format_string(f"%s%d.%0{digits}d", sign, whole, F.pmod(rounded, F.lit(unit)))
+    return F.when(units.isNotNull(), text)
 
 
 def tumble(ts: Column | str, seconds: int = 10) -> Column:
@@ -76,11 +100,6 @@ def mean_from_fixed_point(total: Column, count: Column, scale: int = EXEC_TIME_S
     return F.when(count > 0, total.cast("double") / F.lit(float(scale)) / count)
 
 
-def round_half_up_text(value: Column, digits: int = 3) -> Column:
-    """A decimal rounded half up and printed with exactly ``digits`` decimals."""
-    return F.round(value, digits).cast(f"decimal(38,{digits})").cast("string")
-
-
 def exact_mean_text(total_units: Column, count: Column, scale: int = 9, digits: int = 3) -> Column:
     """Exact mean of decimals, rounded half up to ``digits`` decimals and printed.
 
@@ -96,11 +115,6 @@ def exact_mean_text(total_units: Column, count: Column, scale: int = 9, digits:
     return F.when(count > 0, (signed / F.lit(10**digits)).cast(f"decimal(38,{digits})").cast("string"))
 
 
-def to_units(value: Column, scale: int = 9) -> Column:
-    """An exact decimal as a whole number of ``10**-scale`` units."""
-    return (value * F.lit(10**scale)).cast("long")
-
-
 def stats_label(count: Column, low: Column, high: Column, mean: Column) -> Column:
     """Text ``count: N, min: X, max: Y, avg: Z``; null when there are no values."""
     return F.concat(

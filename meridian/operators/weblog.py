@@ -18,13 +18,12 @@ from meridian.functions.weblog import (
     index_key,
     mean_from_fixed_point,
     parse_decimal,
-    parse_exact_decimal,
     parse_iso_time,
+    parse_units,
     prefix_bucket,
-    round_half_up_text,
     stats_label,
-    to_units,
     tumble,
+    units_text,
 )
 from meridian.operators.ordering import top_k, with_positions
 
@@ -170,18 +169,18 @@ def interval_stats_labels(lines: DataFrame, length: int = 18, scale: int = 9,
 
     The label is ``count: N, min: X, max: Y, avg: Z``: N counts the bucket's
     complete lines; X, Y, Z come from the field-5 values that are decimal
-    numbers, rounded half up and printed with ``digits`` decimals. The mean is
-    exact: values are summed as whole units of ``10**-scale``.
+    numbers, rounded half up and printed with ``digits`` decimals. Values are
+    parsed into whole units of ``10**-scale`` (longs), so the mean is exact and
+    no decimal arithmetic runs per row.
     """
     f = F.col("fields")
-    value = parse_exact_decimal(F.get(f, 5), scale)
+    value = parse_units(F.get(f, 5), scale)
     parts = (complete_records(lines, "whitespace")
              .select(prefix_bucket(F.get(f, 0), length).alias("bucket"), value.alias("v"))
              .groupBy("bucket")
              .agg(F.count(F.lit(1)).alias("n"), F.count("v").alias("nv"),
-                  F.min("v").alias("lo"), F.max("v").alias("hi"),
-                  F.sum(to_units(F.col("v"), scale)).alias("units")))
-    label = stats_label(F.col("n"), round_half_up_text(F.col("lo"), digits),
-                        round_half_up_text(F.col("hi"), digits),
+                  F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("v").alias("units")))
+    label = stats_label(F.col("n"), units_text(F.col("lo"), scale, digits),
+                        units_text(F.col("hi"), scale, digits),
                         exact_mean_text(F.col("units"), F.col("nv"), scale, digits))
     return parts.select("bucket", label.alias("label"))

@@ -146,3 +146,17 @@ def test_index_union_is_all_timed_ips(spark, odd_dir):
     log = jobs.headed_log(spark, odd_dir)
     timed = log.where(F.col("ts").isNotNull() & F.col("ip").isNotNull()).select("ip").distinct().count()
     assert union == timed
+
+
+def test_decimal_units_parse_and_print(spark):
+    from meridian.functions.weblog import parse_units, units_text
+    texts = ["12", "12.", ".5", "+3.25", "-2.0004", "1.2345678901", " 0.0005\r", "0.00049",
+             "-0.0005", "abc", "1e3", "99999999999", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(parse_units("t").alias("u"))
+           .select("u", units_text(F.col("u"))).collect()]
+    assert got == [
+        (12_000_000_000, "12.000"), (12_000_000_000, "12.000"), (500_000_000, "0.500"),
+        (3_250_000_000, "3.250"), (-2_000_400_000, "-2.000"), (1_234_567_890, "1.235"),
+        (500_000, "0.001"), (490_000, "0.000"), (-500_000, "-0.001"),
+        (None, None), (None, None), (None, None), (None, None)]
