@@ -182,9 +182,14 @@ def pickup_density_by_hour(spark: SparkSession, base_dir: str,
 
 
 class HourlyReport(NamedTuple):
-    """The hot-spot table and the profitability surface of the report hours."""
+    """The hot-spot table and the profitability surface of the report hours.
+
+    ``areas`` is the cached area-hour table both are built from; call
+    ``areas.unpersist()`` once both have been written.
+    """
     hotspots: DataFrame
     surface: DataFrame
+    areas: DataFrame
 
 
 def hourly_report(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = REPORT_HOURS,
@@ -196,7 +201,7 @@ def hourly_report(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = R
     hotspots = labelled.select("hour", "rank", "grid_row", "grid_col", "avg_revenue",
                                "empty_taxis", "num_trips", "profitability_index", "zone",
                                "map_link")
-    return HourlyReport(hotspots, profitability_surface(spark, base_dir, hours, areas))
+    return HourlyReport(hotspots, profitability_surface(spark, base_dir, hours, areas), areas)
 
 
 def hourly_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -148,6 +148,7 @@ def test_hourly_report_uses_one_area_table(spark, sf_small):
     assert {r["hour"] for r in hot} <= {4, 8, 16, 22}
     assert all(1 <= r["rank"] <= 5 for r in hot)
     assert report.surface.count() > 0
+    report.areas.unpersist()
 
 
 def test_read_trip_csv_selects_by_name(spark, scratch_dir):
