@@ -87,3 +87,18 @@ def test_approx_percentile_rank_error(spark, sf_small):
         assert ranks, r
         tol = max(1, 0.01 * n)
         assert min(abs(i - 0.995 * n) for i in ranks) <= tol + 1
+
+
+def test_positions_with_a_tied_third_and_coalesced_partitions(spark):
+    rng = random.Random(17)
+    # Made-up counts: a third of all words share one frequency.
+    rows = [(f"t{i:05d}", 1 if i % 3 == 0 else rng.randrange(2, 40)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "word string, frequency long").repartition(5)
+    order = [F.col("frequency").asc(), F.col("word").asc()]
+    expected = [(i + 1, w) for i, (w, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))]
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    try:
+        got = sorted((r["position"], r["word"]) for r in with_positions(df, order).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert got == expected
