@@ -42,7 +42,7 @@ def parse_units(text: Column | str, scale: int = 9) -> Column:
     large for a long, or not a decimal number, gives null.
     """
     t = strip_space(_col(text))
-    body = F.regexp_replace(t, r"^[+-]", "")
+    body = F.ltrim(t, F.lit("+-"))
     whole = F.split_part(body, F.lit("."), F.lit(1))
     frac = F.split_part(body, F.lit("."), F.lit(2))
     whole_units = F.try_multiply(F.when(whole == "", F.lit(0).cast("long"))
