@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.batches import map_texts
+from meridian.llm.batches import filter_texts, map_texts
 from meridian.sources.tables import read_table
 
 WINDOW = 10                   # consecutive words that make a match
@@ -93,8 +93,21 @@ def original_spans(text: str, hit: np.ndarray) -> list[dict]:
             for a, b in zip(np.flatnonzero(runs == 1), np.flatnonzero(runs == -1))]
 
 
+def _finder(docs: DataFrame, items: DataFrame, window: int, block_chars: int):
+    """What makes, in a task, the search of a list of texts for the items."""
+    context = docs.sparkSession.sparkContext
+    rows = ((r[0], r[1]) for r in items.select("item_id", "text").toLocalIterator())
+    blocks = [context.broadcast(pickle.dumps(block)) for block in blocks_of(rows, block_chars)]
+
+    def make():
+        kept = [item_automaton(pickle.loads(blocks[0].value), window)] if len(blocks) == 1 else None
+        return lambda texts: find_items(
+            texts, kept or (item_automaton(pickle.loads(b.value), window) for b in blocks))
+    return make
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
-                       block_chars: int = BLOCK_CHARS, extra: tuple[str, ...] = ()) -> DataFrame:
+                       block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Per document: its words, the words inside any test item's window, the items and the spans.
 
     ``items`` has ``item_id`` and ``text``. They reach the executors in blocks
@@ -103,15 +116,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     and empty texts have no words, and neither documents nor items without
     words match anything. Repeated rows give repeated results.
     """
-    context = docs.sparkSession.sparkContext
-    rows = ((r[0], r[1]) for r in items.select("item_id", "text").toLocalIterator())
-    blocks = [context.broadcast(pickle.dumps(block)) for block in blocks_of(rows, block_chars)]
+    search = _finder(docs, items, window, block_chars)
 
     def make():
-        kept = [item_automaton(pickle.loads(blocks[0].value), window)] if len(blocks) == 1 else None
+        look = search()
 
         def find(texts: list) -> dict:
-            found = find_items(texts, kept or (item_automaton(pickle.loads(b.value), window) for b in blocks))
+            found = look(texts)
             return {
                 "n_words": [n for n, _, _ in found],
                 "n_hit": [0 if hit is None else int(hit.sum()) for _, hit, _ in found],
@@ -121,7 +132,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
         return find
 
     return map_texts(docs, "n_words long, n_hit long, items array<string>, "
-                           "spans array<struct<start:long,end:long>>", make, extra=extra)
+                           "spans array<struct<start:long,end:long>>", make)
+
+
+def keep_uncontaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW,
+                        block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents, with all their columns, that hold no window of any test item."""
+    search = _finder(docs, items, window, block_chars)
+
+    def make():
+        look = search()
+        return lambda texts: [hit is None for _, hit, _ in look(texts)]
+
+    return filter_texts(docs, make)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.batches import map_texts, settle, slices
+from meridian.llm.batches import map_texts, settle
 from meridian.llm.graph import connected_components
 from meridian.sources.tables import read_table
 
@@ -235,6 +233,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """``docs`` with only the document of the smallest id of each class; repeated rows stay once.
+
+    Documents without words or without an id are in no class and stay.
+    """
+    classes = similar_documents(docs, percent, words)
+    others = classes.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents whose three-word shingles agree by nine tenths or more."""
     return similar_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), percent=90, words=3)
