@@ -59,8 +59,10 @@ class Threshold:
 
     def sampled(self, n: Column | int) -> Column | int:
         """How many of a set's lowest shingles take part in the candidate search."""
-        most = 2 * self.missing(n) + 1
-        return F.least(most, n) if isinstance(n, Column) else min(most, n)
+        missing = self.missing(n)
+        if isinstance(n, Column):
+            return F.least(missing + F.floor(missing / 2) + 1, n)
+        return min(missing + missing // 2 + 1, n)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -140,8 +142,11 @@ class SignatureTree:
         return links
 
 
-def candidate_groups(sets: DataFrame, rule: Threshold) -> DataFrame:
-    """Groups outside which no two of the ``sets`` (id, n, low) can be linked: ``node`` and ``component``.
+def candidate_groups(sets: DataFrame, leaders: DataFrame, rule: Threshold) -> DataFrame:
+    """Groups outside which no two leaders can be linked: ``node`` and ``component``.
+
+    ``sets`` has ``id``, ``n`` and ``low`` of all documents, ``leaders`` the
+    ``id`` of one document for each distinct set.
 
     ``low`` holds the lowest shingles of a set, so many that of two linked sets
     at least ``needed`` are common to both. A set with fewer shared ones links
@@ -152,11 +157,12 @@ def candidate_groups(sets: DataFrame, rule: Threshold) -> DataFrame:
     n = F.col("n")
     smaller = F.ceil(n * rule.percent / 100)
     needed = F.greatest(rule.sampled(smaller) - rule.missing(smaller), F.lit(1))
-    tokens = sets.select("id", "n", F.size("low").alias("sampled"), F.explode("low").alias("token"))
+    tokens = sets.select("id", "n", F.explode("low").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
     found = (tokens.join(shared, "token").groupBy("id")
              .agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("held", "token"))).alias("common"))
-             .withColumn("needed", needed).where(F.size("common") >= F.col("needed")))
+             .withColumn("needed", needed).where(F.size("common") >= F.col("needed"))
+             .join(leaders, "id"))
     band = F.floor(F.log("n") / -np.log(rule.percent / 100 - 1e-9)) if rule.percent < 100 else F.col("n")
     keys = settle(found.select("id", F.explode(F.array(band, band + 1)).alias("band"),
                                F.expr("slice(common, 1, size(common) - int(needed) + 1).token").alias("tokens"))
@@ -220,10 +226,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
 
     found = settle(map_texts(docs, "n long, even long, total long, low array<long>", sketch))
     same = ["n", "even", "total"]
-    distinct = (found.where("n > 0 and doc_id is not null")
-                .groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("low").alias("low")))
-    distinct = settle(distinct)
-    groups = candidate_groups(distinct.select("id", "n", "low"), rule)
+    usable = found.where("n > 0 and doc_id is not null")
+    distinct = settle(usable.groupBy(*same).agg(F.min("doc_id").alias("id")))
+    groups = candidate_groups(usable.select(F.col("doc_id").alias("id"), "n", "low"), distinct.select("id"), rule)
     links = set_links(docs, groups, rule, words)
     classes = connected_components(links)
     joined = (distinct.select(*same, "id").join(classes, F.col("id") == F.col("node"), "left")
