@@ -17,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node do not appear.
     """
     def ordered(pairs: DataFrame) -> DataFrame:
+        # Dealt by the larger end, which few edges share, so that later steps by that end need no shuffle.
         return (pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                .distinct())
+                .repartition("a").distinct())
 
     stars = settle(ordered(edges))
     seen = None

@@ -14,7 +14,7 @@ from meridian.sources.tables import read_table
 
 BITS = 1024             # length of a signature
 LEAF = 8                # documents in a leaf of the tree
-BLOCK_ROWS = 1500       # documents of one candidate group that a task joins with as many others
+BLOCK_ROWS = 4000       # documents of one candidate group that a task joins with as many others
 
 _LOWER = bytes(range(256)).lower()
 
@@ -191,7 +191,9 @@ def set_links(docs: DataFrame, groups: DataFrame, rule: Threshold, words: int,
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def join(table: pa.Table) -> pa.Table:
-        found = [np.array(s, dtype=np.int64).view(np.uint64) for s in table.column("shingles").to_pylist()]
+        lists = table.column("shingles").combine_chunks()
+        flat, cuts = lists.flatten().to_numpy().view(np.uint64), np.cumsum([0, *lists.value_lengths().to_pylist()])
+        found = [flat[a:b] for a, b in zip(cuts, cuts[1:])]
         ids = table.column("id").to_pylist()
         order = sorted((i for i in range(len(found)) if len(found[i])), key=lambda i: (found[i][0], len(found[i])))
         links = SignatureTree([found[i] for i in order]).spanning_links(rule) if len(order) > 1 else []
