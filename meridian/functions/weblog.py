@@ -91,8 +91,12 @@ def index_key(bucket: Column | str, url: Column | str) -> Column:
 
 
 def fixed_point(value: Column | str, scale: int = EXEC_TIME_SCALE) -> Column:
-    """A double as a whole number of ``1 / scale`` units, for exact, order-free sums."""
-    return F.round(_col(value) * F.lit(float(scale))).cast("long")
+    """A double rounded to whole ``1 / scale`` units and kept as a double.
+
+    Sums of such values do not depend on their order up to 2**53 units; larger
+    numbers, infinities and NaN are summed as doubles are.
+    """
+    return F.round(_col(value) * F.lit(float(scale)))
 
 
 def mean_from_fixed_point(total: Column, count: Column, scale: int = EXEC_TIME_SCALE) -> Column:

@@ -59,8 +59,9 @@ def in_bounds(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 
 def valid_condition(min_secs: int = 60) -> Column:
-    """True for trips longer than ``min_secs`` with a positive fare plus tip."""
-    return (F.col("trip_time_in_secs") > min_secs) & (F.col("total_profit") > 0)
+    """True for trips longer than ``min_secs`` with a positive fare plus tip that is a number."""
+    return ((F.col("trip_time_in_secs") > min_secs) & (F.col("total_profit") > 0)
+            & ~F.isnan("total_profit"))
 
 
 def valid_trips(trips: DataFrame, min_secs: int = 60) -> DataFrame:
@@ -114,7 +115,8 @@ def match_supply(demand_df: DataFrame, supply_df: DataFrame) -> DataFrame:
 
 
 def _money_units(col: str) -> Column:
-    return F.round(F.col(col) * F.lit(float(MONEY_SCALE))).cast("long")
+    # Whole units kept as doubles: exact sums in any order, and no amount is too large.
+    return F.round(F.col(col) * F.lit(float(MONEY_SCALE)))
 
 
 def _mean_money(units: str, count: str) -> Column:
@@ -128,10 +130,10 @@ def area_contributions(prepared: DataFrame, min_secs: int = 60) -> DataFrame:
     roles = F.array(
         F.struct(F.col("p_row").alias("grid_row"), F.col("p_col").alias("grid_col"),
                  F.when(valid, 1).otherwise(0).alias("trips"),
-                 F.when(valid, _money_units("total_profit")).otherwise(0).alias("revenue"),
+                 F.when(valid, _money_units("total_profit")).otherwise(0.0).alias("revenue"),
                  F.lit(0).alias("taxis")),
         F.struct(F.col("d_row").alias("grid_row"), F.col("d_col").alias("grid_col"),
-                 F.lit(0).alias("trips"), F.lit(0).cast("long").alias("revenue"),
+                 F.lit(0).alias("trips"), F.lit(0.0).alias("revenue"),
                  F.lit(1).alias("taxis")),
     )
     return prepared.select("hour", F.inline(roles))

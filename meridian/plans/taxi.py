@@ -196,17 +196,18 @@ def hourly_report(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = R
                   k: int = 5, grid: Grid = DEFAULT_GRID) -> HourlyReport:
     """Hot-spot table and profitability surface of the report hours, from one cached area table."""
     areas = area_profitability(spark, base_dir, grid, cache=True)
-    top = top_areas_per_hour(spark, base_dir, k, hours, areas)
-    labelled = zones.with_map_link(zones.nearest_landmark(top, landmark_table(spark, base_dir)), grid)
-    hotspots = labelled.select("hour", "rank", "grid_row", "grid_col", "avg_revenue",
-                               "empty_taxis", "num_trips", "profitability_index", "zone",
-                               "map_link")
-    return HourlyReport(hotspots, profitability_surface(spark, base_dir, hours, areas), areas)
+    return HourlyReport(hourly_hotspots(spark, base_dir, hours, k, grid, areas),
+                        profitability_surface(spark, base_dir, hours, areas), areas)
 
 
-def hourly_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The five most profitable cells at each report hour, with zone and map link."""
-    return hourly_report(spark, base_dir).hotspots
+def hourly_hotspots(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = REPORT_HOURS,
+                    k: int = 5, grid: Grid = DEFAULT_GRID, areas: DataFrame | None = None) -> DataFrame:
+    """The ``k`` most profitable cells at each report hour, with zone and map link."""
+    areas = areas if areas is not None else area_profitability(spark, base_dir, grid)
+    top = top_areas_per_hour(spark, base_dir, k, hours, areas)
+    labelled = zones.with_map_link(zones.nearest_landmark(top, landmark_table(spark, base_dir)), grid)
+    return labelled.select("hour", "rank", "grid_row", "grid_col", "avg_revenue", "empty_taxis",
+                           "num_trips", "profitability_index", "zone", "map_link")
 
 
 # DuckDB statements of the same results, over views named like the tables.

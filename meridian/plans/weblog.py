@@ -117,7 +117,7 @@ INTERVAL_LATENCY_SQL = """
 SELECT window.start AS interval_start,
        count(*) AS num_requests,
        CASE WHEN count(exec_time) > 0
-            THEN CAST(sum(CAST(round(exec_time * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 / count(exec_time)
+            THEN CAST(sum(round(exec_time * 1e9)) AS DOUBLE) / 1e9 / count(exec_time)
        END AS avg_time,
        min(exec_time) AS min_time,
        max(exec_time) AS max_time

@@ -33,8 +33,14 @@ def read_trips_csv(spark: SparkSession, path: str, keep: list[str] | None = None
     """Read gzip or plain CSV trip files with a header, whatever their column order.
 
     Columns are read as text and typed by :func:`typed_trips`, so no schema
-    inference pass over the data is needed. Gzip files are not splittable:
+    inference pass over the data is needed. Times without a zone are UTC,
+    whatever the session's time zone. Gzip files are not splittable:
     convert them to Parquet once with :func:`meridian.sources.tables.write_table`.
     """
     raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    time = F.trim("pickup_datetime")
+    zoned = (F.when(time.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.concat(time, F.lit(" 00:00:00Z")))
+             .when(time.rlike(r"[0-9]:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$") & ~time.rlike(r"[+-][0-9]{1,2}:[0-9]{2}$"),
+                   F.concat(time, F.lit("Z"))).otherwise(time))
+    raw = raw.withColumn("pickup_datetime", zoned)
     return typed_trips(raw, keep)

@@ -15,11 +15,8 @@ GOLDEN = [(40.7580, -73.9855, 160, 155), (40.7829, -73.9654, 154, 158),
           (40.7070, -74.0100, 171, 151), (40.6413, -73.7781, 186, 190),
           (40.7769, -73.8740, 155, 174), (40.6820, -73.9750, 177, 157)]
 
-# Landmark list of the test: cells as in the default list, names made up.
-LANDMARKS = [(1, "Airport", 186, 190), (2, "Field", 155, 174), (3, "Centre", 160, 155),
-             (4, "Harbour", 171, 151), (5, "Market", 166, 158), (6, "Pier", 181, 153),
-             (7, "Lawn", 154, 158), (8, "Yards", 176, 185), (9, "Heights", 158, 166),
-             (10, "Bank", 177, 157)]
+# Made-up landmarks: two far apart, and two with cells midway between them.
+LANDMARKS = [(1, "Mill", 50, 60), (2, "Quay", 80, 74), (3, "Gate", 120, 200), (4, "Tower", 126, 204)]
 
 
 def landmarks(spark, rows=LANDMARKS):
@@ -58,23 +55,23 @@ def test_map_link_digits_match_python(spark):
         assert r["map_link"].endswith(f"query={lat:.4f},{lon:.4f}")
 
 
-@pytest.mark.parametrize("cell,zone", [((176, 185), "Yards"), ((195, 190), "Airport"),
-                                       ((196, 190), "Outros"), ((179, 155), "Pier")])
+@pytest.mark.parametrize("cell,zone", [((80, 74), "Quay"), ((59, 60), "Mill"),
+                                       ((60, 60), "Outros"), ((123, 202), "Gate")])
 def test_nearest_landmark(spark, cell, zone):
     cells = spark.createDataFrame([cell], "grid_row int, grid_col int")
     assert zones.nearest_landmark(cells, landmarks(spark)).first()["zone"] == zone
 
 
 def test_corner_of_a_landmark_cell(spark):
-    cells = spark.createDataFrame([(176, 185)], "grid_row int, grid_col int")
+    cells = spark.createDataFrame([(50, 60)], "grid_row int, grid_col int")
     link = zones.with_map_link(cells).first()["map_link"]
-    assert link.endswith("query=40.6867,-73.8092")
+    assert link.endswith("query=41.2526,-74.5574")
 
 
 def test_tie_goes_to_lowest_ordinal(spark):
-    reversed_list = [(11 - o, n, r, c) for o, n, r, c in LANDMARKS]
-    cells = spark.createDataFrame([(179, 155)], "grid_row int, grid_col int")
-    assert zones.nearest_landmark(cells, landmarks(spark, reversed_list)).first()["zone"] == "Bank"
+    reversed_list = [(5 - o, n, r, c) for o, n, r, c in LANDMARKS]
+    cells = spark.createDataFrame([(123, 202)], "grid_row int, grid_col int")
+    assert zones.nearest_landmark(cells, landmarks(spark, reversed_list)).first()["zone"] == "Tower"
 
 
 def test_cell_zones_against_brute_force(spark):
@@ -91,7 +88,7 @@ def centre(cell):
     return (G.max_lat - (r + 0.5) * G.lat_delta, G.min_lon + (c + 0.5) * G.lon_delta)
 
 
-# Made-up trips: A and B are the centres of two landmark cells.
+# Made-up trips between the centres of two cells.
 A, B = centre((160, 155)), centre((186, 190))
 T8 = dt.datetime(2013, 1, 7, 8, 15)
 
@@ -173,3 +170,30 @@ def test_written_area_table_reads_back(spark, odd_dir, scratch_dir):
                                           "num_trips", "profitability_index")
     assert sorted(map(tuple, back.collect())) == sorted(
         map(tuple, taxi.area_profitability(spark, odd_dir).collect()))
+
+
+def test_amounts_that_are_no_numbers_or_very_large(spark):
+    df = sample_trips(spark)
+    odd = df.limit(1).select(*[F.lit(float("nan")).alias(c) if c == "fare_amount" else F.col(c) for c in df.columns])
+    large = df.limit(1).withColumn("fare_amount", F.lit(1e30))
+    got = trips.area_profitability(df.union(odd)).first()
+    assert (got["avg_revenue"], got["num_trips"]) == (12.33, 3)
+    assert trips.area_profitability(df.union(large)).first()["num_trips"] == 4
+
+
+def test_csv_times_are_utc_in_any_session_zone(spark, scratch_dir):
+    from meridian.sources.trips import TRIP_COLUMNS, read_trips_csv
+    path = f"{scratch_dir}/trips.csv"
+    with open(path, "w") as file:      # made-up trips
+        file.write(",".join(TRIP_COLUMNS) + "\n" + "".join(
+            f"{t},600,40.7,-73.9,40.7,-73.9,10,0\n" for t in ("2013-01-07 08:15:00", "2013-01-07 08:15:00+00:00")))
+    for zone in ("America/New_York", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        hours = [r[0] for r in trips.trip_features(trips.assign_cells(read_trips_csv(spark, path)))
+                 .select("hour").collect()]
+        assert hours == [8, 8]
+
+
+def test_hotspots_leave_nothing_cached(spark, sf_tiny):
+    taxi.hourly_hotspots(spark, sf_tiny).collect()
+    assert "InMemory" not in taxi.area_profitability(spark, sf_tiny)._jdf.queryExecution().withCachedData().toString()

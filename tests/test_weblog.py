@@ -160,3 +160,12 @@ def test_decimal_units_parse_and_print(spark):
         (3_250_000_000, "3.250"), (-2_000_400_000, "-2.000"), (1_234_567_890, "1.235"),
         (500_000, "0.001"), (490_000, "0.000"), (-500_000, "-0.001"),
         (None, None), (None, None), (None, None), (None, None)]
+
+
+def test_interval_times_of_any_size(spark):
+    from meridian.operators.weblog import interval_stats
+    rows = [(dt, x) for dt, x in (("2016-12-06 08:00:00", 1e10), ("2016-12-06 08:00:01", 3e10),
+                                  ("2016-12-06 09:00:00", float("nan")))]
+    log = spark.createDataFrame(rows, "ts string, exec_time double").withColumn("ts", F.col("ts").cast("timestamp"))
+    got = {r["num_requests"]: r["avg_time"] for r in interval_stats(log).collect()}
+    assert got[2] == 2e10 and got[1] != got[1]
