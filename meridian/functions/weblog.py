@@ -34,34 +34,19 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def parse_units(text: Column | str, scale: int = 9) -> Column:
-    """A decimal number after trimming white space, as whole ``10**-scale`` units (a long).
+def parse_exact(text: Column | str) -> Column:
+    """A decimal number after trimming white space, exactly; null if not a number.
 
-    Parsed with string and integer operations only, so no decimal arithmetic
-    runs per row. Digits beyond ``scale`` decimals are dropped; a number too
-    large for a long, or not a decimal number, gives null.
+    Holds up to 20 digits before the point and 18 after it; a longer fraction
+    is rounded, and a larger number gives null.
     """
     t = strip_space(_col(text))
-    body = F.ltrim(t, F.lit("+-"))
-    whole = F.split_part(body, F.lit("."), F.lit(1))
-    frac = F.split_part(body, F.lit("."), F.lit(2))
-    whole_units = F.try_multiply(F.when(whole == "", F.lit(0).cast("long"))
-                                 .otherwise(whole.try_cast("long")), F.lit(10**scale))
-    frac_units = F.rpad(F.substring(frac, 1, scale), scale, "0").try_cast("long")
-    units = F.try_add(whole_units, frac_units)
-    return F.when(t.rlike(DECIMAL_PATTERN), F.when(t.startswith("-"), -units).otherwise(units))
-
-
-def units_text(units: Column, scale: int = 9, digits: int = 3) -> Column:
-    """Whole ``10**-scale`` units rounded half up to ``digits`` decimals and printed exactly."""
-    step = 10 ** (scale - digits)
-    magnitude = F.abs(units) + F.lit(step // 2)
-    rounded = ((magnitude - F.pmod(magnitude, F.lit(step))) / F.lit(step)).cast("long")
-    unit = 10**digits
-    whole = ((rounded - F.pmod(rounded, F.lit(unit))) / F.lit(unit)).cast("long")
-    sign = F.when((units < 0) & (rounded > 0), F.lit("-")).otherwise(F.lit(""))
-    text = F.format_string(f"%s%d.%0{digits}d", sign, whole, F.pmod(rounded, F.lit(unit)))
-    return F.when(units.isNotNull(), text)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
+
+
+def exact_text(value: Column, digits: int = 3) -> Column:
+    """A decimal rounded half up to ``digits`` decimals and printed exactly."""
+    return F.round(value, digits).cast(f"decimal(38,{digits})").cast("string")
 
 
 def tumble(ts: Column | str, seconds: int = 10) -> Column:
@@ -104,18 +89,24 @@ def mean_from_fixed_point(total: Column, count: Column, scale: int = EXEC_TIME_S
     return F.when(count > 0, total.cast("double") / F.lit(float(scale)) / count)
 
 
-def exact_mean_text(total_units: Column, count: Column, scale: int = 9, digits: int = 3) -> Column:
+def exact_mean_text(total: Column, count: Column, digits: int = 3) -> Column:
     """Exact mean of decimals, rounded half up to ``digits`` decimals and printed.
 
-    ``total_units`` is the sum of the values in whole ``10**-scale`` units.
-    The quotient is formed in whole numbers (the remainder is taken off before
-    dividing), so no intermediate rounding can move a value across a boundary.
+    ``total`` is their sum as ``decimal(38,18)``. The quotient is formed in
+    whole numbers (the remainder is taken off before dividing), so no
+    intermediate rounding can move a value across a boundary.
     """
-    units = total_units.cast("decimal(38,0)")
-    num = F.abs(units) * F.lit(2 * 10**digits) + count.cast("decimal(38,0)") * F.lit(10**scale)
-    den = count.cast("decimal(38,0)") * F.lit(2 * 10**scale)
+    size = F.abs(total)
+    whole = F.floor(size).cast("decimal(21,0)")
+    part = ((size - whole).cast("decimal(18,18)") * F.lit(10**18).cast("decimal(19,0)")).cast("decimal(19,0)")
+    scaled = part * F.lit(2 * 10**digits)
+    unit = F.lit(10**18).cast("decimal(19,0)")
+    n = count.cast("decimal(20,0)")
+    num = (whole * F.lit(2 * 10**digits) + ((scaled - F.pmod(scaled, unit)) / unit).cast("decimal(10,0)")
+           + n).cast("decimal(38,0)")
+    den = (n * 2).cast("decimal(38,0)")
     rounded = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
-    signed = F.when(units < 0, -rounded).otherwise(rounded)
+    signed = F.when(total < 0, -rounded).otherwise(rounded)
     return F.when(count > 0, (signed / F.lit(10**digits)).cast(f"decimal(38,{digits})").cast("string"))
 
 

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from meridian.functions.text import WHITESPACE_CLASS, strip_space
 from meridian.functions.weblog import (
     exact_mean_text,
+    exact_text,
     fixed_point,
     index_key,
     mean_from_fixed_point,
     parse_decimal,
     parse_iso_time,
-    parse_units,
+    parse_exact,
     prefix_bucket,
     stats_label,
     tumble,
-    units_text,
 )
 from meridian.operators.ordering import top_k, with_positions
 
@@ -163,24 +163,22 @@ def raw_client_index(lines: DataFrame, length: int = 18) -> DataFrame:
             .agg(F.sort_array(F.collect_set(F.get(f, 1))).alias("ips")))
 
 
-def interval_stats_labels(lines: DataFrame, length: int = 18, scale: int = 9,
-                          digits: int = 3) -> DataFrame:
+def interval_stats_labels(lines: DataFrame, length: int = 18, digits: int = 3) -> DataFrame:
     """``bucket, label`` per time-text prefix, from lines split at white-space runs.
 
     The label is ``count: N, min: X, max: Y, avg: Z``: N counts the bucket's
     complete lines; X, Y, Z come from the field-5 values that are decimal
     numbers, rounded half up and printed with ``digits`` decimals. Values are
-    parsed into whole units of ``10**-scale`` (longs), so the mean is exact and
-    no decimal arithmetic runs per row.
+    exact decimals of up to 20 digits before the point and 18 after it.
     """
     f = F.col("fields")
-    value = parse_units(F.get(f, 5), scale)
+    value = parse_exact(F.get(f, 5))
     parts = (complete_records(lines, "whitespace")
              .select(prefix_bucket(F.get(f, 0), length).alias("bucket"), value.alias("v"))
              .groupBy("bucket")
              .agg(F.count(F.lit(1)).alias("n"), F.count("v").alias("nv"),
                   F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("v").alias("units")))
-    label = stats_label(F.col("n"), units_text(F.col("lo"), scale, digits),
-                        units_text(F.col("hi"), scale, digits),
-                        exact_mean_text(F.col("units"), F.col("nv"), scale, digits))
+    label = stats_label(F.col("n"), exact_text(F.col("lo"), digits),
+                        exact_text(F.col("hi"), digits),
+                        exact_mean_text(F.col("units"), F.col("nv"), digits))
     return parts.select("bucket", label.alias("label"))

@@ -148,18 +148,21 @@ def test_index_union_is_all_timed_ips(spark, odd_dir):
     assert union == timed
 
 
-def test_decimal_units_parse_and_print(spark):
-    from meridian.functions.weblog import parse_units, units_text
-    texts = ["12", "12.", ".5", "+3.25", "-2.0004", "1.2345678901", " 0.0005\r", "0.00049",
-             "-0.0005", "abc", "1e3", "99999999999", ""]
+def test_exact_decimals_parse_and_print(spark):
+    from meridian.functions.weblog import exact_text, parse_exact
+    texts = {"12": "12.000", "12.": "12.000", ".5": "0.500", "+3.25": "3.250", "-2.0004": "-2.000",
+             "1.2345678901": "1.235", " 0.0005\r": "0.001", "0.00049": "0.000", "-0.0005": "-0.001",
+             "abc": None, "1e3": None, "99999999999": "99999999999.000", "": None}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [tuple(r) for r in df.select(parse_units("t").alias("u"))
-           .select("u", units_text(F.col("u"))).collect()]
-    assert got == [
-        (12_000_000_000, "12.000"), (12_000_000_000, "12.000"), (500_000_000, "0.500"),
-        (3_250_000_000, "3.250"), (-2_000_400_000, "-2.000"), (1_234_567_890, "1.235"),
-        (500_000, "0.001"), (490_000, "0.000"), (-500_000, "-0.001"),
-        (None, None), (None, None), (None, None), (None, None)]
+    assert {r[0]: r[1] for r in df.select("t", exact_text(parse_exact("t"))).collect()} == texts
+
+
+def test_exact_means_near_a_boundary(spark):
+    from meridian.functions.weblog import exact_mean_text
+    totals = {"0.0010000000000": "0.001", "0.0009999999999": "0.000", "-0.001": "-0.001", "99999999999.5": "49999999999.750"}
+    df = spark.createDataFrame([(t,) for t in totals], "t string")
+    mean = exact_mean_text(F.col("t").cast("decimal(38,18)"), F.lit(2))
+    assert {r[0]: r[1] for r in df.select("t", mean).collect()} == totals
 
 
 def test_interval_times_of_any_size(spark):
