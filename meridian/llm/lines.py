@@ -10,23 +10,35 @@ from meridian.sources.tables import read_table
 
 MIN_WORDS = 50
 
+# Where a text is cut: after a line feed, after the space behind the end of a sentence, before a capital.
+# All characters stay in the pieces.
+_CUT = r"(?<=\n)|(?<=[.!?][ \t\r])|(?<=[ \t\r])(?=\p{Lu})"
+
+
+def _pieces(text: Column | str) -> Column:
+    """The lines of a text, cut further into sentences, so that passages inside longer lines are found."""
+    return F.split(text, _CUT)
+
 
 def _outlines(docs: DataFrame) -> DataFrame:
-    """One row per distinct document: hash, word count and place of every line that has words."""
-    words = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
-        F.xxhash64(F.trim(F.translate(line, "\r\t", "  "))).alias("hash"),
-        F.size(F.array_remove(F.split(line, " "), "")).alias("words"), i.alias("place")))
-    return (docs.select("key", "doc_id", F.filter(words, lambda x: x["words"] > 0).alias("lines"))
+    """One row per distinct document: hash, word count and place of every piece that has words."""
+    bare = F.transform(_pieces("text"), lambda piece: F.trim(F.translate(piece, "\r\t\n", "   ")))
+    words = F.transform("bare", lambda piece, i: F.struct(
+        F.xxhash64(piece).alias("hash"), F.size(F.array_remove(F.split(piece, " "), "")).alias("words"),
+        i.alias("place")))
+    return (docs.withColumn("bare", bare)
+            .select("key", "doc_id", F.filter(words, lambda x: x["words"] > 0).alias("lines"))
             .groupBy("key", "doc_id").agg(F.first("lines").alias("lines")))
 
 
 def _fingerprints(outlines: DataFrame, min_words: int) -> DataFrame:
-    """Selected passages: the hash ``gram`` and the line ``pos`` where each begins.
+    """Selected passages: the hash ``gram``, the piece ``pos`` where each begins, and ``before``.
 
-    A gram is the run of lines that start within half of ``min_words`` words;
+    A gram is the run of pieces that start within half of ``min_words`` words;
     the least gram of every stretch of as many words is selected. A repeated
     run of ``min_words`` words holds a whole stretch with its grams, so both
-    copies select the same gram in it.
+    copies select the same gram in it. ``before`` is the place of the same
+    gram's previous selection in the document, null at its first.
     """
     half = min_words // 2
     line = Window.partitionBy("key", "doc_id").orderBy("pos")
@@ -35,48 +47,55 @@ def _fingerprints(outlines: DataFrame, min_words: int) -> DataFrame:
              .select("key", "doc_id", "pos", "line.hash", F.col("line.words").cast("long").alias("words"))
              .withColumn("begin", F.sum("words").over(line) - F.col("words")))
     gram = at.rangeBetween(0, min_words - half - 1)
+    # Sums of shifted hashes cannot overflow: a gram has fewer pieces than words.
     grams = lines.withColumn("gram", F.when(F.sum("words").over(gram) >= min_words - half,
-                                            F.xxhash64(F.collect_list("hash").over(gram))))
-    least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "pos"))).over(at.rangeBetween(0, half))
+                                            F.sum(F.shiftright("hash", 16)).over(gram)))
+    least = F.min(F.when(F.col("gram").isNotNull(), F.struct(F.xxhash64("gram").alias("gram"), "pos"))).over(
+        at.rangeBetween(0, half))
+    same = Window.partitionBy("key", "doc_id", "gram").orderBy("pos")
     return (grams.withColumn("least", least).where("least is not null")
-            .select("key", "doc_id", "least.gram", "least.pos").distinct())
-
-
-def _matching_run(pos: Column) -> Column:
-    """First and last line of the run of equal lines around ``pos``, given the sorted mismatches."""
-    return F.struct(
-        (F.array_max(F.filter("breaks", lambda b: b < pos)) + 1).alias("first"),
-        (F.array_min(F.filter("breaks", lambda b: b > pos)) - 1).alias("last"))
+            .select("key", "doc_id", "least.gram", "least.pos").distinct()
+            .withColumn("before", F.lag("pos").over(same)))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per distinct document, the ranges of line places that repeat an earlier passage.
+    """Per distinct document, the ranges of piece places that repeat an earlier passage.
 
-    Each selected gram is compared with its first occurrence alone, so the
-    number of comparisons grows with the text and not with the square of a
-    passage's copies. Each match is extended line by line both ways.
+    Each selected gram is compared with its previous occurrence in the same
+    document or else with its first one of all, so the number of comparisons
+    grows with the text and not with the square of a passage's copies. Each
+    match is extended piece by piece both ways.
     """
     outlines = settle(_outlines(docs))
     prints = settle(_fingerprints(outlines, min_words))
-    origin = (prints.groupBy("gram").agg(F.min(F.struct("doc_id", "key", "pos")).alias("origin"),
+    firsts = prints.where("before is null")
+    origin = (firsts.groupBy("gram").agg(F.min(F.struct("doc_id", "key", "pos")).alias("origin"),
                                          F.count("*").alias("held")).where("held > 1").drop("held"))
-    matches = (prints.join(origin, "gram")
-               .where(~(F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("key") == F.col("origin.key"))
-                        & (F.col("pos") == F.col("origin.pos"))))
-               .groupBy("key", "doc_id", F.col("origin.key").alias("from_key"),
-                        F.col("origin.doc_id").alias("from_doc"), (F.col("pos") - F.col("origin.pos")).alias("shift"))
-               .agg(F.collect_set("pos").alias("at")))
+    across = (firsts.join(origin, "gram")
+              .where(~(F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("key") == F.col("origin.key"))))
+              .select("key", "doc_id", F.col("origin.key").alias("from_key"), F.col("origin.doc_id").alias("from_doc"),
+                      (F.col("pos") - F.col("origin.pos")).alias("shift")).distinct())
+    within = (prints.where("before is not null")
+              .select("key", "doc_id", (F.col("pos") - F.col("before")).alias("shift")).distinct())
     own = outlines.select("key", "doc_id", "lines")
     source = outlines.select(F.col("key").alias("from_key"), F.col("doc_id").alias("from_doc"),
                              F.col("lines.hash").alias("source"))
-    met = (matches.join(own, (matches["key"] == own["key"]) & matches["doc_id"].eqNullSafe(own["doc_id"]))
-           .select(matches["key"], matches["doc_id"], "from_key", "from_doc", "shift", "at", "lines"))
+
+    def with_lines(matches: DataFrame) -> DataFrame:
+        return (matches.join(own, (matches["key"] == own["key"]) & matches["doc_id"].eqNullSafe(own["doc_id"]))
+                .select(*[matches[c] for c in matches.columns], "lines"))
+
+    met = with_lines(across)
     met = (met.join(source, (met["from_key"] == source["from_key"]) & met["from_doc"].eqNullSafe(source["from_doc"]))
-           .select("key", "doc_id", "shift", "at", "lines", "source"))
+           .select("key", "doc_id", "shift", "lines", "source")
+           .unionByName(with_lines(within).withColumn("source", F.col("lines.hash"))))
     equal = F.transform("lines", lambda x, i: F.when(
         F.get("source", i - F.col("shift")).eqNullSafe(x["hash"]), None).otherwise(i))
     breaks = F.concat(F.array(F.lit(-1)), F.filter(equal, lambda i: i.isNotNull()), F.array(F.size("lines")))
-    runs = F.array_distinct(F.transform("at", _matching_run))
+    # Between two neighbouring mismatches lies a run of equal pieces.
+    runs = F.filter(F.zip_with("breaks", F.slice("breaks", 2, F.size("breaks")), lambda a, b: F.struct(
+        (a + 1).alias("first"), (b - 1).alias("last"))), lambda run: run["last"] >= run["first"])
+
     def size(run: Column) -> Column:
         return F.aggregate(
             F.slice("lines.words", run["first"] + 1, run["last"] - run["first"] + 1), F.lit(0), lambda a, w: a + w)
@@ -92,12 +111,14 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every passage deleted that repeats an earlier one, and ``removed_lines``, their number.
 
-    A passage is a run of whole lines with at least ``min_words`` words;
-    lines equal but for white space at their ends match. Documents are ordered
-    by ``doc_id``, and the first copy of a passage always stays, also within a
-    document. Null, empty and unrepeated texts are unchanged, as are all other
-    columns. Rows with equal id and text count as one document and get the
-    same result.
+    A passage is a run of whole lines or sentences with at least ``min_words``
+    words; it may begin and end inside a line. A sentence ends behind ``.``,
+    ``!`` or ``?`` or before a capital, and sentences equal but for white
+    space at their ends match. ``removed_lines`` counts the deleted lines,
+    or sentences where lines hold several. Documents are ordered by ``doc_id``,
+    and the first copy of a passage always stays, also within a document.
+    Null, empty and unrepeated texts are unchanged, as are all other columns.
+    Rows with equal id and text count as one document and get the same result.
     """
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
     runs = repeated_runs(keyed.where("text is not null").select(F.col("__key").alias("key"), "doc_id", "text"),
@@ -106,10 +127,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                        F.col("runs").alias("__runs"))
     joined = keyed.join(runs, (F.col("__key") == F.col("__run_key"))
                         & F.col("doc_id").eqNullSafe(F.col("__run_doc")), "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("__runs", lambda r: (i >= r["first"]) & (i <= r["last"])))
-    text = F.when(F.col("__runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("__runs").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    pieces = _pieces("text")
+    kept = F.filter(pieces, lambda _, i: ~F.exists("__runs", lambda r: (i >= r["first"]) & (i <= r["last"])))
+    joint = F.array_join(kept, "")
+    # A text whose last lines went ends without a line feed, as before.
+    joint = F.when(F.endswith("text", F.lit("\n")), joint).otherwise(F.regexp_replace(joint, r"\n\z", ""))
+    text = F.when(F.col("__runs").isNull(), F.col("text")).otherwise(joint)
+    removed = F.when(F.col("__runs").isNull(), 0).otherwise(F.size(pieces) - F.size(kept))
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
                          removed.alias("removed_lines"))
 

@@ -87,6 +87,17 @@ def test_repeated_passages_are_deleted_after_their_first_copy(spark):
     assert lines.drop_repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_passages_inside_lines_and_in_periodic_texts(spark):
+    passage = " ".join(f"Begin a{i} b{i}, c{i} d{i} e{i} f{i} end." for i in range(7))
+    short = passage[:len(passage) // 2]
+    texts = [f"one two {passage} three four", f"Other words before {passage} and after\nlast {short}",
+             "To " * 3000, f"clean {short}"]
+    found = by_id(lines.drop_repeated_lines(table(spark, texts)), "text")
+    assert found[0] == texts[0] and found[3] == texts[3]
+    assert found[1] == f"Other words before and after\nlast {short}"
+    assert found[2] == "To "
+
+
 def test_personal_data_offsets_count_characters(spark):
     # Invented addresses and numbers.
     texts = ["é🙂 ann@mail.example.com", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111-1111 1111 and 4111",
