@@ -10,9 +10,9 @@ from meridian.sources.tables import read_table
 
 MIN_WORDS = 50
 
-# Where a text is cut: after a line feed, after the space behind the end of a sentence, before a capital.
-# All characters stay in the pieces.
-_CUT = r"(?<=\n)|(?<=[.!?][ \t\r])|(?<=[ \t\r])(?=\p{Lu})"
+# Where a text is cut: after a line feed, after the space behind the end of a sentence, before a capitalised
+# word. All characters stay in the pieces.
+_CUT = r"(?<=[\n \t\r])(?:(?<=\n)|(?<=[.!?].)|(?=\p{Lu}(?!\p{Lu})))"
 
 
 def _pieces(text: Column | str) -> Column:
@@ -21,14 +21,16 @@ def _pieces(text: Column | str) -> Column:
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
-    """One row per distinct document: hash, word count and place of every piece that has words."""
-    bare = F.transform(_pieces("text"), lambda piece: F.trim(F.translate(piece, "\r\t\n", "   ")))
+    """One row per distinct document: ``hashes``, ``words`` and ``places`` of the pieces that have words."""
+    bare = F.transform(_pieces(F.translate("text", "\r\t", "  ")), lambda piece: F.trim(piece, F.lit(" \n")))
     words = F.transform("bare", lambda piece, i: F.struct(
         F.xxhash64(piece).alias("hash"), F.size(F.array_remove(F.split(piece, " "), "")).alias("words"),
         i.alias("place")))
     return (docs.withColumn("bare", bare)
-            .select("key", "doc_id", F.filter(words, lambda x: x["words"] > 0).alias("lines"))
-            .groupBy("key", "doc_id").agg(F.first("lines").alias("lines")))
+            .withColumn("lines", F.filter(words, lambda x: x["words"] > 0))
+            .select("key", "doc_id", F.col("lines.hash").alias("hashes"), F.col("lines.words").alias("words"),
+                    F.col("lines.place").alias("places"))
+            .groupBy("key", "doc_id").agg(*[F.first(c).alias(c) for c in ("hashes", "words", "places")]))
 
 
 def _fingerprints(outlines: DataFrame, min_words: int) -> DataFrame:
@@ -43,8 +45,8 @@ def _fingerprints(outlines: DataFrame, min_words: int) -> DataFrame:
     half = min_words // 2
     line = Window.partitionBy("key", "doc_id").orderBy("pos")
     at = Window.partitionBy("key", "doc_id").orderBy("begin")
-    lines = (outlines.select("key", "doc_id", F.posexplode("lines").alias("pos", "line"))
-             .select("key", "doc_id", "pos", "line.hash", F.col("line.words").cast("long").alias("words"))
+    lines = (outlines.select("key", "doc_id", F.posexplode(F.arrays_zip("hashes", "words")).alias("pos", "line"))
+             .select("key", "doc_id", "pos", F.col("line.hashes").alias("hash"), F.col("line.words").cast("long").alias("words"))
              .withColumn("begin", F.sum("words").over(line) - F.col("words")))
     gram = at.rangeBetween(0, min_words - half - 1)
     # Sums of shifted hashes cannot overflow: a gram has fewer pieces than words.
@@ -77,35 +79,36 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                       (F.col("pos") - F.col("origin.pos")).alias("shift")).distinct())
     within = (prints.where("before is not null")
               .select("key", "doc_id", (F.col("pos") - F.col("before")).alias("shift")).distinct())
-    own = outlines.select("key", "doc_id", "lines")
+    own, held = outlines, ["hashes", "words", "places"]
     source = outlines.select(F.col("key").alias("from_key"), F.col("doc_id").alias("from_doc"),
-                             F.col("lines.hash").alias("source"))
+                             F.col("hashes").alias("source"))
 
     def with_lines(matches: DataFrame) -> DataFrame:
         return (matches.join(own, (matches["key"] == own["key"]) & matches["doc_id"].eqNullSafe(own["doc_id"]))
-                .select(*[matches[c] for c in matches.columns], "lines"))
+                .select(*[matches[c] for c in matches.columns], *held))
 
     met = with_lines(across)
     met = (met.join(source, (met["from_key"] == source["from_key"]) & met["from_doc"].eqNullSafe(source["from_doc"]))
-           .select("key", "doc_id", "shift", "lines", "source")
-           .unionByName(with_lines(within).withColumn("source", F.col("lines.hash"))))
-    equal = F.transform("lines", lambda x, i: F.when(
-        F.get("source", i - F.col("shift")).eqNullSafe(x["hash"]), None).otherwise(i))
-    breaks = F.concat(F.array(F.lit(-1)), F.filter(equal, lambda i: i.isNotNull()), F.array(F.size("lines")))
+           .select("key", "doc_id", "shift", *held, "source")
+           .unionByName(with_lines(within).withColumn("source", F.col("hashes"))))
+    equal = F.transform("hashes", lambda x, i: F.when(
+        F.get("source", i - F.col("shift")).eqNullSafe(x), None).otherwise(i))
+    breaks = F.concat(F.array(F.lit(-1)), F.filter(equal, lambda i: i.isNotNull()), F.array(F.size("hashes")))
     # Between two neighbouring mismatches lies a run of equal pieces.
     runs = F.filter(F.zip_with("breaks", F.slice("breaks", 2, F.size("breaks")), lambda a, b: F.struct(
         (a + 1).alias("first"), (b - 1).alias("last"))), lambda run: run["last"] >= run["first"])
 
     def size(run: Column) -> Column:
-        return F.aggregate(
-            F.slice("lines.words", run["first"] + 1, run["last"] - run["first"] + 1), F.lit(0), lambda a, w: a + w)
+        return F.aggregate(F.slice("words", run["first"] + 1, run["last"] - run["first"] + 1), F.lit(0),
+                           lambda total, count: total + count)
 
     long_enough = F.filter("runs", lambda run: size(run) >= min_words)
     places = F.transform(long_enough, lambda run: F.struct(
-        F.get("lines", run["first"])["place"].alias("first"), F.get("lines", run["last"])["place"].alias("last")))
+        F.get("places", run["first"]).alias("first"), F.get("places", run["last"]).alias("last")))
+    # Empty lists go only after the aggregation: a filter before it would work out all of the above twice.
     return (met.withColumn("breaks", breaks).withColumn("runs", runs).select("key", "doc_id", places.alias("runs"))
-            .where(F.size("runs") > 0).groupBy("key", "doc_id")
-            .agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs")))
+            .groupBy("key", "doc_id").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+            .where(F.size("runs") > 0))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -127,14 +130,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                        F.col("runs").alias("__runs"))
     joined = keyed.join(runs, (F.col("__key") == F.col("__run_key"))
                         & F.col("doc_id").eqNullSafe(F.col("__run_doc")), "left")
-    pieces = _pieces("text")
-    kept = F.filter(pieces, lambda _, i: ~F.exists("__runs", lambda r: (i >= r["first"]) & (i <= r["last"])))
-    joint = F.array_join(kept, "")
+    kept = F.filter("__pieces", lambda _, i: ~F.exists("__runs", lambda r: (i >= r["first"]) & (i <= r["last"])))
+    joint = F.array_join("__kept", "")
     # A text whose last lines went ends without a line feed, as before.
     joint = F.when(F.endswith("text", F.lit("\n")), joint).otherwise(F.regexp_replace(joint, r"\n\z", ""))
     text = F.when(F.col("__runs").isNull(), F.col("text")).otherwise(joint)
-    removed = F.when(F.col("__runs").isNull(), 0).otherwise(F.size(pieces) - F.size(kept))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
+    removed = F.when(F.col("__runs").isNull(), 0).otherwise(F.size("__pieces") - F.size("__kept"))
+    cut = joined.withColumn("__pieces", F.when(F.col("__runs").isNotNull(), _pieces("text"))).withColumn("__kept", kept)
+    return cut.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
                          removed.alias("removed_lines"))
 
 
