@@ -102,13 +102,15 @@ def cell_distance(row_a: Column | str, col_a: Column | str,
     return F.abs(_col(row_a) - _col(row_b)) + F.abs(_col(col_a) - _col(col_b))
 
 
-def coordinate_text(value: Column | str, digits: int = 4) -> Column:
-    """A coordinate printed with exactly ``digits`` decimals and no grouping."""
+def coordinate_text(value: Column | str, digits: int | None = 4) -> Column:
+    """A coordinate printed with exactly ``digits`` decimals and no grouping, or in full with None."""
+    if digits is None:
+        return _col(value).cast("string")
     return F.replace(F.format_number(_col(value), digits), F.lit(","), F.lit(""))
 
 
-def map_link(lat: Column | str, lon: Column | str, digits: int = 4) -> Column:
-    """Map search link for a position, each coordinate at ``digits`` decimals."""
+def map_link(lat: Column | str, lon: Column | str, digits: int | None = 4) -> Column:
+    """Map search link for a position, each coordinate at ``digits`` decimals, or in full with None."""
     return F.concat(F.lit(MAP_SEARCH_URL), coordinate_text(lat, digits), F.lit(","),
                     coordinate_text(lon, digits))
 

@@ -55,7 +55,8 @@ LATIN_SPECIAL_LETTERS = {
     "ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE",
     "ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ð": "d", "Ð": "D",
     "ł": "l", "Ł": "L", "þ": "th", "Þ": "TH", "ı": "i", "ħ": "h", "Ħ": "H",
-    "ŧ": "t", "Ŧ": "T", "ŋ": "ng", "Ŋ": "NG",
+    "ŧ": "t", "Ŧ": "T", "ŋ": "ng", "Ŋ": "NG", "ŀ": "l", "Ŀ": "L", "ŉ": "n",
+    "\u212a": "K", "\u212b": "A",     # the signs of kelvin and angstrom, which lower-casing turns into letters
 }
 
 # Blocks scanned for decomposable Latin letters and ligatures.

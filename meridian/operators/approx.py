@@ -1,7 +1,6 @@
 """Approximate aggregates with stated error bounds.
 
-* :func:`approx_distinct` - HyperLogLog++ (``approx_count_distinct``), exact
-  when the estimate is small, where an exact count is cheap anyway.
+* :func:`approx_distinct` - a theta sketch, exact while the values are few.
 * :func:`heavy_hitters` - Misra-Gries summaries per partition, merged by a
   sum. With ``k`` counters a partition of ``n_i`` items undercounts any item
   by at most ``n_i / (k + 1)``, so the merged estimate undercounts by at most
@@ -26,22 +25,13 @@ from meridian.operators.ordering import top_k
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = 0.01,
-                    exact_below: int | None = 1000) -> DataFrame:
+def approx_distinct(df: DataFrame, col: str, name: str, log_size: int = 14) -> DataFrame:
     """One row ``name``: estimated distinct non-null values of ``col``.
 
-    The relative standard deviation is ``rsd``. With ``exact_below`` set, the
-    estimate is taken first, and when it is below that bound the values are
-    few, so the exact count is returned instead: it costs a shuffle of at most
-    that many values per task. Without it the result is one lazy aggregation.
+    The sketch keeps up to ``2 ** log_size`` hashes. Fewer values are counted
+    exactly; beyond them the relative standard error is ``2 ** (-log_size / 2)``.
     """
-    estimate_col = F.approx_count_distinct(col, rsd).alias(name)
-    if exact_below is None:
-        return df.agg(estimate_col)
-    estimate = df.agg(estimate_col).first()[name]
-    if estimate < exact_below:
-        return df.agg(F.count_distinct(col).alias(name))
-    return df.sparkSession.createDataFrame([(int(estimate),)], f"{name} bigint")
+    return df.agg(F.expr(f"theta_sketch_estimate(theta_sketch_agg(`{col}`, {log_size}))").cast("long").alias(name))
 
 
 def _misra_gries(counts: pd.Series, k: int) -> pd.Series:

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meridian.functions.text import WHITESPACE_CLASS, clean_text_duckdb
 from meridian.operators import text
-from meridian.sources.tables import read_table, spread
+from meridian.sources.tables import read_table
 from meridian.sources.text import document_lines
 
 DOCUMENTS = "documents"
 
 
-def lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines of every document, spread over the cluster if the table arrives in few pieces."""
-    return document_lines(spread(read_table(spark, base_dir, DOCUMENTS, ["doc_id", "text"])))
+def lines(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """Lines of every document; ``partitions`` as in :func:`read_table`."""
+    return document_lines(read_table(spark, base_dir, DOCUMENTS, ["doc_id", "text"], partitions))
 
 
 def documents_word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meridian.functions.grid import DEFAULT_GRID, Grid
 from meridian.operators import surface, trips, zones
@@ -175,6 +176,13 @@ def profitability_surface_masked(spark: SparkSession, base_dir: str,
     return profitability_surface(spark, base_dir, hours, fill=None)
 
 
+def profitability_surface_zero_masked(spark: SparkSession, base_dir: str,
+                                      hours: tuple[int, ...] = REPORT_HOURS) -> DataFrame:
+    """The viewport surface with null in every cell whose index is 0, be it absent or earned nothing."""
+    return profitability_surface(spark, base_dir, hours).withColumn(
+        "profitability_index", F.nullif("profitability_index", F.lit(0.0)))
+
+
 def pickup_density_by_hour(spark: SparkSession, base_dir: str,
                            grid: Grid = DEFAULT_GRID) -> DataFrame:
     """``hour, grid_row, grid_col, pickups``: in-bounds pickups per cell and UTC pickup hour."""
@@ -357,6 +365,7 @@ SELECT make_timestamp(epoch_us(pickup_datetime)) AS pickup_datetime, trip_time_i
        dropoff_longitude, fare_amount, tip_amount FROM trips
 """
 
+PROFITABILITY_SURFACE_ZERO_MASKED_DUCKDB = _SURFACE_DUCKDB.replace("{value}", "nullif(a.profitability_index, 0.0)")
 PROFITABILITY_SURFACE_MASKED_DUCKDB = _SURFACE_DUCKDB.replace("{value}", "a.profitability_index")
 
 PICKUP_DENSITY_BY_HOUR_DUCKDB = f"""

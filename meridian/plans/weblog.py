@@ -12,16 +12,16 @@ from meridian.functions.text import WHITESPACE_CLASS
 from meridian.functions.weblog import DECIMAL_PATTERN
 from meridian.operators import approx, weblog
 from meridian.sources.sql import register_views
-from meridian.sources.tables import read_table, spread, write_table
+from meridian.sources.tables import read_table, write_table
 from meridian.sources.weblog import read_raw_log
 
 RAW_LOG = "access_lines"
 HEADED_LOG = "access_log"
 
 
-def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw log lines, spread over the cluster if the table arrives in few pieces."""
-    return spread(read_table(spark, base_dir, RAW_LOG, ["line_id", "line"]))
+def raw_lines(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """Raw log lines; ``partitions`` as in :func:`read_table`."""
+    return read_table(spark, base_dir, RAW_LOG, ["line_id", "line"], partitions)
 
 
 def headed_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def count_clients_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_count_clients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct IPs (HyperLogLog++, 1% standard error; exact below 1000)."""
+    """Estimated distinct IPs (theta sketch, about 1% standard error; exact while they are few)."""
     return approx.approx_distinct(headed_log(spark, base_dir, ["ip"]), "ip", "total_ips_estimate")
 
 

@@ -14,15 +14,15 @@ from meridian.functions.text import WHITESPACE_CLASS, clean_text_duckdb
 from meridian.operators import approx, text
 from meridian.operators.transliterate import transliterate
 from meridian.sources.sql import register_clean_function, register_views
-from meridian.sources.tables import read_table, spread, write_table
+from meridian.sources.tables import read_table, write_table
 from meridian.sources.text import read_lines
 
 CORPUS = "book_lines"
 
 
-def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The corpus lines, spread over the cluster if the table arrives in few pieces."""
-    return spread(read_table(spark, base_dir, CORPUS, ["line_id", "line"]))
+def corpus(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """The corpus lines; ``partitions`` as in :func:`read_table`."""
+    return read_table(spark, base_dir, CORPUS, ["line_id", "line"], partitions)
 
 
 def word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,9 +132,8 @@ def long_enough_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated number of distinct cleaned words (HyperLogLog++, 1% standard error)."""
-    return approx.approx_distinct(text.words(corpus(spark, base_dir)), "word",
-                                  "distinct_words_estimate", exact_below=None)
+    """Estimated number of distinct cleaned words (theta sketch, about 1% standard error)."""
+    return approx.approx_distinct(text.words(corpus(spark, base_dir)), "word", "distinct_words_estimate")
 
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:

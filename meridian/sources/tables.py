@@ -11,27 +11,17 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
-    """Read one table; selecting ``columns`` prunes the Parquet scan to them."""
+               columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Read one table; selecting ``columns`` prunes the Parquet scan to them.
+
+    A table stored as one row group is read by one task. ``partitions`` deals
+    its rows out anew, at the price of a shuffle; by default none is made.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return df.repartition(partitions) if partitions else df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a result as a Parquet table."""
     df.write.mode(mode).parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in fewer partitions than cores.
-
-    A table stored as one large file or row group is read by one task;
-    heavy per-row work after it (text cleaning, tokenising) would then run
-    on one core. Such inputs are redistributed round-robin. Inputs already
-    split into at least ``min_partitions`` (default: the cluster's default
-    parallelism) pieces are left as they are, so large tables pay no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

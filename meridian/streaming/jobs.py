@@ -2,7 +2,8 @@
 
 Each job has a ``start_*`` function that starts the stream from a source
 path into an output folder with a checkpoint folder, and a ``current_*``
-function that reads the result as it stands. Restarting a ``start_*`` call
+function that reads the result as it stands. ``max_files_per_trigger`` bounds
+a micro-batch, so that a large backlog is worked off in steps. Restarting a ``start_*`` call
 with the same checkpoint resumes from the saved offsets and state. The
 ``stream_*`` functions run a job over a folder of tables until everything
 available is consumed, in a new run folder under ``spark.checkpoint.dir``,
@@ -60,9 +61,10 @@ WORD_SCHEMA = "word string, frequency bigint"
 
 
 def start_word_frequency(spark: SparkSession, source: str, out: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None,
                          **trigger) -> StreamingQuery:
     """Start counting words of the corpus table at ``source`` as its files arrive."""
-    lines = stream_table(spark, source).select("line_id", "line")
+    lines = stream_table(spark, source, max_files_per_trigger).select("line_id", "line")
     return start_upsert(text.word_frequency(lines), out, checkpoint, **trigger)
 
 
@@ -90,9 +92,10 @@ INDEX_SCHEMA = "interval_start timestamp, url string, ips array<string>"
 
 
 def start_parse_access_lines(spark: SparkSession, source: str, out: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None,
                              **trigger) -> StreamingQuery:
     """Start appending typed records of complete raw lines as their files arrive."""
-    lines = stream_table(spark, source).select("line_id", "line")
+    lines = stream_table(spark, source, max_files_per_trigger).select("line_id", "line")
     return start_append(weblog.parse_access_lines(lines), out, checkpoint, **trigger)
 
 
@@ -114,9 +117,10 @@ _INTERVAL_PARTS = ["num_requests", "_time_units", "_timed", "min_time", "max_tim
 
 
 def start_interval_latency(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           seconds: int = 10, **trigger) -> StreamingQuery:
+                           seconds: int = 10, max_files_per_trigger: int | None = None,
+                           **trigger) -> StreamingQuery:
     """Start keeping the 10-second statistics of the log at ``source`` current."""
-    log = stream_table(spark, source).select("ts", "exec_time")
+    log = stream_table(spark, source, max_files_per_trigger).select("ts", "exec_time")
     return start_upsert(_interval_groups(log, seconds), out, checkpoint, **trigger)
 
 
@@ -136,13 +140,14 @@ def stream_interval_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def start_interval_latency_watermarked(spark: SparkSession, source: str, out: str,
                                        checkpoint: str, lateness: str = "1 hour",
-                                       seconds: int = 10, **trigger) -> StreamingQuery:
+                                       seconds: int = 10, max_files_per_trigger: int | None = None,
+                                       **trigger) -> StreamingQuery:
     """Intervals are emitted once, when the watermark (latest time minus ``lateness``) passes them.
 
     Rows later than the bound are dropped, and the state holds only the open
     intervals.
     """
-    log = stream_table(spark, source).select("ts", "exec_time").where(F.col("ts").isNotNull())
+    log = stream_table(spark, source, max_files_per_trigger).select("ts", "exec_time").where(F.col("ts").isNotNull())
     closed = (log.withWatermark("ts", lateness)
               .groupBy(F.window("ts", f"{seconds} seconds").alias("interval"))
               .agg(*weblog.interval_partials())
@@ -160,9 +165,10 @@ def stream_interval_latency_watermarked(spark: SparkSession, sf_dir: str) -> Dat
 
 
 def start_client_index(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       seconds: int = 10, **trigger) -> StreamingQuery:
+                       seconds: int = 10, max_files_per_trigger: int | None = None,
+                       **trigger) -> StreamingQuery:
     """Start keeping the interval-URL inverted index of the log at ``source`` current."""
-    log = stream_table(spark, source).select("ts", "ip", "url").where(F.col("ts").isNotNull())
+    log = stream_table(spark, source, max_files_per_trigger).select("ts", "ip", "url").where(F.col("ts").isNotNull())
     sets = (log.groupBy(tumble("ts", seconds).alias("interval_start"), "url")
             .agg(F.collect_set("ip").alias("ips")))
     return start_upsert(sets, out, checkpoint, **trigger)
@@ -183,9 +189,10 @@ def stream_client_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def start_distinct_clients(spark: SparkSession, source: str, out: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None,
                            **trigger) -> StreamingQuery:
     """Append each IP the first time it is seen; the state remembers every IP seen."""
-    ips = stream_table(spark, source).select("ip").where(F.col("ip").isNotNull())
+    ips = stream_table(spark, source, max_files_per_trigger).select("ip").where(F.col("ip").isNotNull())
     return start_append(ips.dropDuplicates(["ip"]), out, checkpoint, **trigger)
 
 
@@ -211,9 +218,10 @@ AREA_SCHEMA = ("hour int, grid_row int, grid_col int, avg_revenue double, empty_
 
 
 def start_pickup_density(spark: SparkSession, source: str, out: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None,
                          **trigger) -> StreamingQuery:
     """Start keeping in-bounds pickups per cell of the trips at ``source`` current."""
-    return start_upsert(trips.pickup_density(typed_trips(stream_table(spark, source))), out,
+    return start_upsert(trips.pickup_density(typed_trips(stream_table(spark, source, max_files_per_trigger))), out,
                         checkpoint, **trigger)
 
 
@@ -235,9 +243,10 @@ _AREA_PARTS = ["num_trips", "_revenue_units", "empty_taxis"]
 
 
 def start_area_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None,
                       **trigger) -> StreamingQuery:
     """Demand and supply sums per area-hour from one streaming aggregation."""
-    prepared = trips.prepared_trips(typed_trips(stream_table(spark, source)))
+    prepared = trips.prepared_trips(typed_trips(stream_table(spark, source, max_files_per_trigger)))
     return start_upsert(trips.area_totals(prepared), out, checkpoint, **trigger)
 
 

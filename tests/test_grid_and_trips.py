@@ -197,3 +197,9 @@ def test_csv_times_are_utc_in_any_session_zone(spark, scratch_dir):
 def test_hotspots_leave_nothing_cached(spark, sf_tiny):
     taxi.hourly_hotspots(spark, sf_tiny).collect()
     assert "InMemory" not in taxi.area_profitability(spark, sf_tiny)._jdf.queryExecution().withCachedData().toString()
+
+
+def test_full_precision_link(spark):
+    from meridian.functions.grid import map_link
+    df = spark.createDataFrame([(40.123456789, -73.98765432101)], "lat double, lon double")
+    assert df.select(map_link("lat", "lon", None)).first()[0].endswith("query=40.123456789,-73.98765432101")

@@ -61,6 +61,7 @@ CASES = [
     (taxi.hourly_index_percentile, taxi.HOURLY_INDEX_PERCENTILE_DUCKDB),
     (taxi.profitability_surface, taxi.PROFITABILITY_SURFACE_DUCKDB),
     (taxi.profitability_surface_masked, taxi.PROFITABILITY_SURFACE_MASKED_DUCKDB),
+    (taxi.profitability_surface_zero_masked, taxi.PROFITABILITY_SURFACE_ZERO_MASKED_DUCKDB),
     (taxi.pickup_density_by_hour, taxi.PICKUP_DENSITY_BY_HOUR_DUCKDB),
 ]
 

@@ -146,3 +146,11 @@ def test_every_folded_letter_cleans_to_its_small_spelling(spark):
     df = spark.createDataFrame([(ch,) for ch in table], "line string")
     got = dict(zip(table, (r[0] for r in df.select(clean_text("line")).collect())))
     assert got == {ch: spelled.lower() for ch, spelled in table.items()}
+
+
+def test_signs_and_dotted_letters_fold_once(spark):
+    from meridian.functions.text import clean_text
+    df = spark.createDataFrame([("\u212b \u212a \u0140 \u0149",)], "line string")
+    once = df.select(clean_text("line").alias("line"))
+    assert once.first()[0] == "a k l n"
+    assert once.select(clean_text("line")).first()[0] == "a k l n"
