@@ -22,7 +22,7 @@ def _pieces(text: Column | str) -> Column:
 
 def _outlines(docs: DataFrame) -> DataFrame:
     """One row per distinct document: ``hashes``, ``words`` and ``places`` of the pieces that have words."""
-    bare = F.transform(_pieces(F.translate("text", "\r\t", "  ")), lambda piece: F.trim(piece, F.lit(" \n")))
+    bare = F.transform(_pieces(F.replace(F.replace("text", F.lit("\r"), F.lit(" ")), F.lit("\t"), F.lit(" "))), lambda piece: F.trim(piece, F.lit(" \n")))
     words = F.transform("bare", lambda piece, i: F.struct(
         F.xxhash64(piece).alias("hash"), F.size(F.array_remove(F.split(piece, " "), "")).alias("words"),
         i.alias("place")))
@@ -45,12 +45,14 @@ def _fingerprints(outlines: DataFrame, min_words: int) -> DataFrame:
     half = min_words // 2
     line = Window.partitionBy("key", "doc_id").orderBy("pos")
     at = Window.partitionBy("key", "doc_id").orderBy("begin")
-    lines = (outlines.select("key", "doc_id", F.posexplode(F.arrays_zip("hashes", "words")).alias("pos", "line"))
-             .select("key", "doc_id", "pos", F.col("line.hashes").alias("hash"), F.col("line.words").cast("long").alias("words"))
+    total = F.aggregate("words", F.lit(0), lambda total, count: total + count)
+    lines = (outlines.withColumn("total", total).where(F.col("total") >= min_words)
+             .select("key", "doc_id", "total", F.posexplode(F.arrays_zip("hashes", "words")).alias("pos", "line"))
+             .select("key", "doc_id", "total", "pos", F.col("line.hashes").alias("hash"), F.col("line.words").cast("long").alias("words"))
              .withColumn("begin", F.sum("words").over(line) - F.col("words")))
     gram = at.rangeBetween(0, min_words - half - 1)
     # Sums of shifted hashes cannot overflow: a gram has fewer pieces than words.
-    grams = lines.withColumn("gram", F.when(F.sum("words").over(gram) >= min_words - half,
+    grams = lines.withColumn("gram", F.when(F.col("begin") + min_words - half <= F.col("total"),
                                             F.sum(F.shiftright("hash", 16)).over(gram)))
     least = F.min(F.when(F.col("gram").isNotNull(), F.struct(F.xxhash64("gram").alias("gram"), "pos"))).over(
         at.rangeBetween(0, half))
