@@ -1,4 +1,4 @@
-"""Deletion of passages that repeat earlier ones, found by winnowing over line hashes."""
+"""Deletion of passages that repeat earlier ones, found by winnowing over word hashes."""
 
 from __future__ import annotations
 
@@ -10,120 +10,114 @@ from meridian.sources.tables import read_table
 
 MIN_WORDS = 50
 
-# Where a text is cut: after a line feed, after the space behind the end of a sentence, before a capitalised
-# word. All characters stay in the pieces.
+# Blanks, words and line feeds. A piece is a word with the blanks around it and the line feed behind it, or an
+# empty line; all characters stay in the pieces.
+_PIECE = r"[ \t\r]*+(?:[^ \t\r\n]++[ \t\r]*+\n?+|\n|\z)"
+_WORD = r"[^ \t\r\n]"
+# Where a line or a sentence begins inside a text.
 _CUT = r"(?<=[\n \t\r])(?:(?<=\n)|(?<=[.!?].)|(?=\p{Lu}(?!\p{Lu})))"
 
 
-def _pieces(text: Column | str) -> Column:
-    """The lines of a text, cut further into sentences, so that passages inside longer lines are found."""
-    return F.split(text, _CUT)
+def _word_hashes(text: Column | str) -> Column:
+    """The hash of every word; words are what stands between spaces, tabs and line ends."""
+    for blank in "\n\t\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.transform(F.array_remove(F.split(text, " "), ""), lambda word: F.xxhash64(word))
 
 
-def _outlines(docs: DataFrame) -> DataFrame:
-    """One row per distinct document: ``hashes``, ``words`` and ``places`` of the pieces that have words."""
-    bare = F.transform(_pieces(F.replace(F.replace("text", F.lit("\r"), F.lit(" ")), F.lit("\t"), F.lit(" "))), lambda piece: F.trim(piece, F.lit(" \n")))
-    words = F.transform("bare", lambda piece, i: F.struct(
-        F.xxhash64(piece).alias("hash"), F.size(F.array_remove(F.split(piece, " "), "")).alias("words"),
-        i.alias("place")))
-    return (docs.withColumn("bare", bare)
-            .withColumn("lines", F.filter(words, lambda x: x["words"] > 0))
-            .select("key", "doc_id", F.col("lines.hash").alias("hashes"), F.col("lines.words").alias("words"),
-                    F.col("lines.place").alias("places"))
-            .groupBy("key", "doc_id").agg(*[F.first(c).alias(c) for c in ("hashes", "words", "places")]))
+def _head(values: str, less: int) -> Column:
+    """The array without its last ``less`` elements."""
+    return F.slice(values, 1, F.greatest(F.size(values) - less, F.lit(0)))
 
 
-def _fingerprints(outlines: DataFrame, min_words: int) -> DataFrame:
-    """Selected passages: the hash ``gram``, the piece ``pos`` where each begins, and ``before``.
+def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every window of ``min_words`` words, in stretches of neighbours that share their least gram.
 
-    A gram is the run of pieces that start within half of ``min_words`` words;
-    the least gram of every stretch of as many words is selected. A repeated
-    run of ``min_words`` words holds a whole stretch with its grams, so both
-    copies select the same gram in it. ``before`` is the place of the same
-    gram's previous selection in the document, null at its first.
+    ``first`` and ``last`` are the places of the first words of a stretch's
+    windows, ``whole`` is the hash of all its words, and ``loops`` says that
+    ``gram`` occurs in it more than once. Equal windows have equal grams.
     """
-    half = min_words // 2
-    line = Window.partitionBy("key", "doc_id").orderBy("pos")
-    at = Window.partitionBy("key", "doc_id").orderBy("begin")
-    total = F.aggregate("words", F.lit(0), lambda total, count: total + count)
-    lines = (outlines.withColumn("total", total).where(F.col("total") >= min_words)
-             .select("key", "doc_id", "total", F.posexplode(F.arrays_zip("hashes", "words")).alias("pos", "line"))
-             .select("key", "doc_id", "total", "pos", F.col("line.hashes").alias("hash"), F.col("line.words").cast("long").alias("words"))
-             .withColumn("begin", F.sum("words").over(line) - F.col("words")))
-    gram = at.rangeBetween(0, min_words - half - 1)
-    # Sums of shifted hashes cannot overflow: a gram has fewer pieces than words.
-    grams = lines.withColumn("gram", F.when(F.col("begin") + min_words - half <= F.col("total"),
-                                            F.sum(F.shiftright("hash", 16)).over(gram)))
-    least = F.min(F.when(F.col("gram").isNotNull(), F.struct(F.xxhash64("gram").alias("gram"), "pos"))).over(
-        at.rangeBetween(0, half))
-    same = Window.partitionBy("key", "doc_id", "gram").orderBy("pos")
-    return (grams.withColumn("least", least).where("least is not null")
-            .select("key", "doc_id", "least.gram", "least.pos").distinct()
-            .withColumn("before", F.lag("pos").over(same)))
+    size = max(1, min_words // 6)
+    grams = min_words - size + 1            # in one window
+    block = max(1, round(grams ** 0.5))
+    offsets = sorted({*range(0, grams - block, block), grams - block})
+
+    def start(s: Column, i: Column) -> Column:
+        return F.when((i == 0) | (F.get("least", i - 1) != s), i)
+
+    def stretch(first: Column, i: Column) -> Column:
+        last = F.coalesce(F.get("starts", i + 1), F.size("least")) - 1
+        gram = F.get("least", first)
+        others = F.array_remove(F.slice("grams", first + 1, last - first + grams), gram)
+        return F.struct(gram.alias("gram"), F.xxhash64(F.slice("hashes", first + 1, last - first + min_words)).alias("whole"),
+                        (F.size(others) < last - first + grams - 1).alias("loops"), first.alias("first"), last.alias("last"))
+
+    return (docs.select("key", "doc_id", _word_hashes("text").alias("hashes"))
+            .withColumn("grams", F.transform(_head("hashes", size - 1), lambda _, i: F.xxhash64(
+                *[F.get("hashes", i + n) for n in range(size)])))
+            .withColumn("blocks", F.transform(_head("grams", block - 1), lambda _, i: F.least(
+                *[F.get("grams", i + n) for n in range(block)], F.lit(2 ** 63 - 1))))
+            .withColumn("least", F.transform(_head("blocks", offsets[-1]), lambda _, i: F.least(
+                *[F.get("blocks", i + n) for n in offsets], F.lit(2 ** 63 - 1))))
+            .withColumn("starts", F.filter(F.transform("least", start), lambda i: i.isNotNull()))
+            # Outer, as the plain form adds a filter that works out all of the above twice.
+            .select("key", "doc_id", F.inline_outer(F.transform("starts", stretch))).where("gram is not null"))
+
+
+def _later(rows: DataFrame, *same: str) -> DataFrame:
+    """The rows that are not the first with their values of ``same``, by document and then place."""
+    place = F.struct("doc_id", "key", "first")
+    origin = (rows.groupBy(*same).agg(F.min(place).alias("origin"), F.max(place).alias("end"))
+              .where("origin <> end").drop("end"))
+    return rows.join(origin, [*same]).where(place != F.col("origin"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per distinct document, the ranges of piece places that repeat an earlier passage.
-
-    Each selected gram is compared with its previous occurrence in the same
-    document or else with its first one of all, so the number of comparisons
-    grows with the text and not with the square of a passage's copies. Each
-    match is extended piece by piece both ways.
+    """Per distinct document, the ranges of words that repeat an earlier passage.
+
+    A word belongs to one if any window of ``min_words`` words around it has
+    occurred before. Stretches that are equal as a whole are settled by their
+    hash. Where stretches share only their gram, or a stretch can repeat
+    itself, the first copy of each is looked at window by window. So the work
+    grows with the text and not with the square of a passage's copies, and no
+    earlier copy is missed.
     """
-    outlines = settle(_outlines(docs))
-    prints = settle(_fingerprints(outlines, min_words))
-    firsts = prints.where("before is null")
-    origin = (firsts.groupBy("gram").agg(F.min(F.struct("doc_id", "key", "pos")).alias("origin"),
-                                         F.count("*").alias("held")).where("held > 1").drop("held"))
-    across = (firsts.join(origin, "gram")
-              .where(~(F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("key") == F.col("origin.key"))))
-              .select("key", "doc_id", F.col("origin.key").alias("from_key"), F.col("origin.doc_id").alias("from_doc"),
-                      (F.col("pos") - F.col("origin.pos")).alias("shift")).distinct())
-    within = (prints.where("before is not null")
-              .select("key", "doc_id", (F.col("pos") - F.col("before")).alias("shift")).distinct())
-    own, held = outlines, ["hashes", "words", "places"]
-    source = outlines.select(F.col("key").alias("from_key"), F.col("doc_id").alias("from_doc"),
-                             F.col("hashes").alias("source"))
-
-    def with_lines(matches: DataFrame) -> DataFrame:
-        return (matches.join(own, (matches["key"] == own["key"]) & matches["doc_id"].eqNullSafe(own["doc_id"]))
-                .select(*[matches[c] for c in matches.columns], *held))
-
-    met = with_lines(across)
-    met = (met.join(source, (met["from_key"] == source["from_key"]) & met["from_doc"].eqNullSafe(source["from_doc"]))
-           .select("key", "doc_id", "shift", *held, "source")
-           .unionByName(with_lines(within).withColumn("source", F.col("hashes"))))
-    equal = F.transform("hashes", lambda x, i: F.when(
-        F.get("source", i - F.col("shift")).eqNullSafe(x), None).otherwise(i))
-    breaks = F.concat(F.array(F.lit(-1)), F.filter(equal, lambda i: i.isNotNull()), F.array(F.size("hashes")))
-    # Between two neighbouring mismatches lies a run of equal pieces.
-    runs = F.filter(F.zip_with("breaks", F.slice("breaks", 2, F.size("breaks")), lambda a, b: F.struct(
-        (a + 1).alias("first"), (b - 1).alias("last"))), lambda run: run["last"] >= run["first"])
-
-    def size(run: Column) -> Column:
-        return F.aggregate(F.slice("words", run["first"] + 1, run["last"] - run["first"] + 1), F.lit(0),
-                           lambda total, count: total + count)
-
-    long_enough = F.filter("runs", lambda run: size(run) >= min_words)
-    places = F.transform(long_enough, lambda run: F.struct(
-        F.get("places", run["first"]).alias("first"), F.get("places", run["last"]).alias("last")))
-    # Empty lists go only after the aggregation: a filter before it would work out all of the above twice.
-    return (met.withColumn("breaks", breaks).withColumn("runs", runs).select("key", "doc_id", places.alias("runs"))
-            .groupBy("key", "doc_id").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
-            .where(F.size("runs") > 0))
+    stretches = settle(_stretches(docs, min_words))
+    shared = (stretches.groupBy("gram").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+              .where("n > 1").drop("n"))
+    met = settle(stretches.join(shared, "gram", "left").where("mixed is not null or loops"))
+    copies = _later(met, "gram", "whole").select("key", "doc_id", "first", "last")
+    unclear = (met.where("mixed or loops").groupBy("gram", "whole")
+               .agg(F.min(F.struct("doc_id", "key", "first", "last")).alias("at")).select("at.*")
+               .groupBy("key", "doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    source = docs.select(F.col("key").alias("from_key"), F.col("doc_id").alias("from_doc"), "text")
+    windows = (unclear.join(source, (F.col("key") == F.col("from_key")) & F.col("doc_id").eqNullSafe(F.col("from_doc")))
+               .select("key", "doc_id", "spans", _word_hashes("text").alias("hashes"))
+               .select("key", "doc_id", "hashes", F.explode("spans").alias("span"))
+               .select("key", "doc_id", F.inline_outer(F.transform(
+                   F.sequence("span.first", "span.last"), lambda i: F.struct(
+                       i.alias("first"), F.xxhash64(F.slice("hashes", i + 1, min_words)).alias("window"))))))
+    again = _later(settle(windows), "window").select("key", "doc_id", "first", F.col("first").alias("last"))
+    order = Window.partitionBy("key", "doc_id").orderBy("first", "last")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (copies.unionByName(again).withColumn("last", F.col("last") + min_words - 1)
+            .withColumn("apart", F.coalesce(F.col("first") > reach + 1, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("apart").over(order))
+            .groupBy("key", "doc_id", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .groupBy("key", "doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every passage deleted that repeats an earlier one, and ``removed_lines``, their number.
 
-    A passage is a run of whole lines or sentences with at least ``min_words``
-    words; it may begin and end inside a line. A sentence ends behind ``.``,
-    ``!`` or ``?`` or before a capital, and sentences equal but for white
-    space at their ends match. ``removed_lines`` counts the deleted lines,
-    or sentences where lines hold several. Documents are ordered by ``doc_id``,
-    and the first copy of a passage always stays, also within a document.
-    Null, empty and unrepeated texts are unchanged, as are all other columns.
-    Rows with equal id and text count as one document and get the same result.
+    A passage is a run of at least ``min_words`` words; it may begin and end
+    anywhere in a line, and white space between words does not matter.
+    ``removed_lines`` counts the lines deleted whole or in part, or sentences
+    where lines hold several; a sentence ends behind ``.``, ``!`` or ``?`` or
+    before a capital. Documents are ordered by ``doc_id``, and the first copy
+    of a passage always stays, also within a document. Null, empty and
+    unrepeated texts are unchanged, as are all other columns. Rows with equal
+    id and text count as one document and get the same result.
     """
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
     runs = repeated_runs(keyed.where("text is not null").select(F.col("__key").alias("key"), "doc_id", "text"),
@@ -132,15 +126,35 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                        F.col("runs").alias("__runs"))
     joined = keyed.join(runs, (F.col("__key") == F.col("__run_key"))
                         & F.col("doc_id").eqNullSafe(F.col("__run_doc")), "left")
-    kept = F.filter("__pieces", lambda _, i: ~F.exists("__runs", lambda r: (i >= r["first"]) & (i <= r["last"])))
-    joint = F.array_join("__kept", "")
+    places = F.filter(F.transform("__pieces", lambda piece, i: F.when(piece.rlike(_WORD), i)), lambda i: i.isNotNull())
+    # Piece places of the deleted runs, between two that stand for the ends of the text.
+    gone = F.concat(F.array(F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last"))),
+                    F.transform("__runs", lambda r: F.struct(F.get("__places", r["first"]).alias("first"),
+                                                             F.get("__places", r["last"]).alias("last"))),
+                    F.array(F.struct(F.size("__pieces").alias("first"), F.size("__pieces").alias("last"))))
+
+    def part(first: Column, end: Column) -> Column:
+        return F.array_join(F.slice("__pieces", first + 1, end - first), "")
+
+    def ends_line(place: Column) -> Column:
+        return F.endswith(F.get("__pieces", place), F.lit("\n"))
+
+    def kept(run: Column, i: Column) -> Column:
+        """What stands between a run and the next, after the line feed of a line that keeps its beginning."""
+        inside = (run["first"] > 0) & ends_line(run["last"]) & ~ends_line(run["first"] - 1)
+        return F.concat(F.when(inside, "\n").otherwise(""), part(run["last"] + 1, F.get("__gone", i + 1)["first"]))
+
+    joint = F.array_join(F.transform(F.slice("__gone", 1, F.size("__gone") - 1), kept), "")
     # A text whose last lines went ends without a line feed, as before.
     joint = F.when(F.endswith("text", F.lit("\n")), joint).otherwise(F.regexp_replace(joint, r"\n\z", ""))
     text = F.when(F.col("__runs").isNull(), F.col("text")).otherwise(joint)
-    removed = F.when(F.col("__runs").isNull(), 0).otherwise(F.size("__pieces") - F.size("__kept"))
-    cut = joined.withColumn("__pieces", F.when(F.col("__runs").isNotNull(), _pieces("text"))).withColumn("__kept", kept)
+    lines = F.aggregate(F.slice("__gone", 2, F.size("__gone") - 2), F.lit(0), lambda n, run: n + F.size(
+        F.filter(F.split(part(run["first"], run["last"] + 1), _CUT), lambda line: line.rlike(_WORD))))
+    removed = F.when(F.col("__runs").isNull(), 0).otherwise(lines)
+    cut = (joined.withColumn("__pieces", F.when(F.col("__runs").isNotNull(), F.regexp_extract_all(
+        "text", F.lit(_PIECE), F.lit(0)))).withColumn("__places", places).withColumn("__gone", gone))
     return cut.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                         removed.alias("removed_lines"))
+                      removed.alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

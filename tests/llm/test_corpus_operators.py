@@ -98,6 +98,35 @@ def test_repeated_passages_inside_lines_and_in_periodic_texts(spark):
     assert found[2] == "To "
 
 
+def words_left(texts, size=50):
+    """Words that stay when every window of words that occurred before goes, in plain Python."""
+    seen, left = set(), []
+    for text in texts:
+        words = (text or "").split()
+        gone = set()
+        for i in range(len(words) - size + 1):
+            window = tuple(words[i:i + size])
+            gone |= set(range(i, i + size)) if window in seen else set()
+            seen.add(window)
+        left.append([w for i, w in enumerate(words) if i not in gone])
+    return left
+
+
+def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
+    rng = random.Random(5)
+    source = [f"w{rng.randrange(3000)}" for _ in range(4000)]
+    texts = [" ".join(source[:700])]
+    for _ in range(150):        # passages around the limit, without sentence ends or capitals
+        at, length = rng.randrange(3900), rng.choice((20, 48, 49, 50, 51, 52, 60, 90))
+        texts.append(" ".join([*(f"n{rng.random()}" for _ in range(rng.randrange(9))), *source[at:at + length], "x",
+                               *source[at // 2:at // 2 + length], "a b c " * rng.choice((0, 30))]))
+    found = by_id(lines.drop_repeated_lines(table(spark, texts)), "text")
+    assert [found[i].split() for i in range(len(texts))] == words_left(texts)
+    whole = " ".join(f"v{i}" for i in range(50))
+    found = by_id(lines.drop_repeated_lines(table(spark, [whole, f"Mine {whole}\nnext", f"a {whole} b."])), "text")
+    assert found == {0: whole, 1: "Mine \nnext", 2: "a b."}
+
+
 def test_personal_data_offsets_count_characters(spark):
     # Invented addresses and numbers.
     texts = ["é🙂 ann@mail.example.com", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111-1111 1111 and 4111",
