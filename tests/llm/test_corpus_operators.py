@@ -127,6 +127,16 @@ def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
     assert found == {0: whole, 1: "Mine \nnext", 2: "a b."}
 
 
+def test_passages_around_frequent_lines_are_found(spark):
+    common = [" ".join(f"c{n}x{j}" for j in range(30)) + "." for n in range(6)]
+    texts = [f"Start here.\n{line}\nDone." for line in common]
+    for i in range(60):
+        sides = [" ".join(f"{side}{i}x{j}" for j in range(14)) for side in "lr"]
+        texts += [f"{sides[0]}.\n{common[i % 6]}\n{sides[1]}."] * 2
+    found = by_id(lines.drop_repeated_lines(table(spark, texts)), "text")
+    assert found == {i: "" if i > 6 and i % 2 else t for i, t in enumerate(texts)}
+
+
 def test_personal_data_offsets_count_characters(spark):
     # Invented addresses and numbers.
     texts = ["é🙂 ann@mail.example.com", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111-1111 1111 and 4111",
