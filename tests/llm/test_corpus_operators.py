@@ -137,6 +137,14 @@ def test_passages_around_frequent_lines_are_found(spark):
     assert found == {i: "" if i > 6 and i % 2 else t for i, t in enumerate(texts)}
 
 
+def test_repeated_passages_in_texts_with_carriage_returns(spark):
+    passage = "".join(f"Line {i} has {' '.join(f'r{i}x{j}' for j in range(12))}.\r\n" for i in range(5))
+    texts = [f"First.\r\n{passage}Last.\r\n", f"My own.\r\nWords here!\r\n{passage}Stay too.\r\n",
+             passage.replace("\r", "")]
+    found = by_id(lines.drop_repeated_lines(table(spark, texts)), "text", "removed_lines")
+    assert found == {0: (texts[0], 0), 1: ("My own.\r\nWords here!\r\nStay too.\r\n", 5), 2: ("", 5)}
+
+
 def test_personal_data_offsets_count_characters(spark):
     # Invented addresses and numbers.
     texts = ["é🙂 ann@mail.example.com", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111-1111 1111 and 4111",
