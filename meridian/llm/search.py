@@ -93,9 +93,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int
     block of queries meets every shard, each pair in a task of its own, and
     the shards' best are merged. A row with a query's id counts as the query
     itself. Ties go to the smaller id; fewer candidates give fewer results.
+    Of rows that share an id, one counts, the one with the least vector.
     """
     sizes = vectors.agg(F.count("*")).first()[0], queries.agg(F.count("*")).first()[0]
     shards, blocks = (max(1, -(-n // rows)) for n, rows in zip(sizes, (shard_rows, query_rows)))
+    vectors, queries = (rows.groupBy("vec_id").agg(F.min("vector").alias("vector")) for rows in (vectors, queries))
     number = F.xxhash64("vec_id", F.lit(1))
     left = vectors.select(F.pmod(number, F.lit(shards)).cast("int").alias("shard"),
                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vec_id", "vector")

@@ -44,6 +44,14 @@ def test_search_equals_sorting_all_products(spark):
     assert search.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_search_counts_repeated_rows_once(spark):
+    rows = [(i, [i % 7, i % 5, 1]) for i in range(40)]
+    single, double = (spark.createDataFrame(r, "vec_id long, vector array<bigint>") for r in (rows, rows * 2 + [(0, [9, 9, 9])]))
+    asked = "vec_id % 10 = 0"
+    found = search.nearest(double, double.where(asked), shard_rows=16, query_rows=2).collect()
+    assert sorted(found) == sorted(search.nearest(single, single.where(asked)).collect()) and len(found) == 40
+
+
 def test_similar_documents_match_all_pairs(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(400)]
