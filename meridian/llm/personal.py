@@ -209,7 +209,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Strict patterns give spans that always stay. Loose patterns propose more
     candidates, many of them overlapping. The boosted trees learn from all
     candidates of ``docs``, counted by feature pattern in a table whose size
-    the features bound, which of them look like strict matches. Accepted
+    the features bound, which of them look like strict matches; every kind has
+    its own trees and threshold. Candidates that fail the checks of their kind
+    are the misses. One that passes but has no strict match may well be
+    personal data, so it counts neither way. Accepted
     candidates that touch no strict span are added, the longest of
     overlapping ones. A null or empty text has no spans. Repeated rows give
     repeated results.
@@ -218,10 +221,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = settle(docs.select("doc_id", strict_spans(text).alias("strict"), loose_spans(text).alias("loose"))
                    .withColumn("row", F.xxhash64("doc_id", "strict", "loose")))
     candidates = described(found.where(" or ".join(f"size(loose.{k}) > 0" for k in KINDS)))
-    table = (candidates.groupBy(*FEATURES).agg(F.count("*").alias("n"), F.sum("strict").alias("hits")).collect())
-    model = boost(sorted((r.asDict() for r in table), key=lambda r: [r[f] for f in FEATURES]))
+    known = F.greatest("strict", 1 - F.col("valid"))
+    table = candidates.groupBy(*FEATURES).agg(F.sum(known).alias("n"), F.sum("strict").alias("hits")).collect()
+    table = sorted((r.asDict() for r in table), key=lambda r: [r[f] for f in FEATURES])
+    accepted = F.lit(False)
+    for i in range(len(KINDS)):
+        model = boost([r for r in table if r["kind"] == i])
+        accepted = F.when(F.col("kind") == i, model.column() >= F.lit(model.threshold)).otherwise(accepted)
     strict = F.concat(*[numbered(i, k) for i, k in enumerate(KINDS)])
-    added = (candidates.where(model.column() >= F.lit(model.threshold)).where("strict = 0")
+    added = (candidates.where(accepted).where("strict = 0")
              .groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")))
     free = F.filter(F.coalesce("more", F.array().cast("array<struct<kind:int,start:bigint,end:bigint>>")),
                     lambda a: ~F.exists("strict", lambda b: touches(a, b)))

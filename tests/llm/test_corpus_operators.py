@@ -162,6 +162,14 @@ def test_personal_data_offsets_count_characters(spark):
         "email:3:23", "email:0:5,email:5:11", "ip:0:7,ip:8:15", "card:0:19", "phone:5:22", "", "", "", ""]))
 
 
+def test_phone_numbers_without_country_code_are_found_however_many(spark):
+    # Invented numbers, half of them without a country code, and number lists that are too short for one.
+    texts = [f"call {'+1 ' if i % 2 else ''}(930) 555-{2000 + i} today, 12 34 {10 + i % 90}" for i in range(400)]
+    found = by_id(personal.find_personal_data(table(spark, texts)).withColumn(
+        "s", personal.spans_text(F.concat("strict", "added"))), "s")
+    assert found == {i: "phone:5:22" if i % 2 else "phone:5:19" for i in range(400)}
+
+
 def test_boosted_trees_leave_rare_formats_alone():
     row = dict.fromkeys(personal.FEATURES, 0)
     model = personal.boost([row | {"kind": 3, "valid": 1, "n": 400, "hits": 400}, row | {"kind": 3, "n": 300, "hits": 1},
