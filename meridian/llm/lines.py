@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,38 @@ def _word_hashes(text: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(text, " "), ""), lambda word: F.xxhash64(word))
 
 
-def _head(values: str, less: int) -> Column:
-    """The array without its last ``less`` elements."""
-    return F.slice(values, 1, F.greatest(F.size(values) - less, F.lit(0)))
+def _sliding(rows: DataFrame, source: str, target: str, width: int, combine: Callable[..., Column]) -> DataFrame:
+    """``rows`` with an array ``target`` of what ``combine`` makes of every ``width`` neighbours in ``source``.
+
+    Each step combines up to four results of the step before, which may overlap.
+    """
+    done = 1
+    rows = rows.withColumn(target, F.col(source))
+    while done < width:
+        wide = min(4 * done, width)
+        offsets = sorted({*range(done, wide - done, done), wide - done})
+        head = F.slice(target, 1, F.greatest(F.size(target) - offsets[-1], F.lit(0)))
+        rows = rows.withColumn(target, F.transform(head, lambda x, i: combine(
+            x, *[F.get(target, i + n) for n in offsets])))
+        done = wide
+    return rows
+
+
+def _may_hold(docs: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``docs`` with ``__held``, false only where ``key`` is not in the column ``key`` of ``keys``.
+
+    The keys set bits in a map of at most 8 MB, however many there are, so
+    that most documents without a match need not be shuffled for a join.
+    """
+    bit = F.pmod(key, F.lit(2 ** 26)) + 1
+    bits = (keys.select(F.col("key").alias(key))
+            .select(F.bitmap_bucket_number(bit).alias("__bucket"), F.bitmap_bit_position(bit).alias("at"))
+            .groupBy("__bucket").agg(F.bitmap_construct_agg("at").alias("__bits")))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = F.get(F.reverse(F.split(F.lpad(F.bin(byte), 8, "0"), "")), (at % 8).cast("int")) == "1"
+    return (docs.withColumn("__bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "__bucket", "left")
+            .withColumn("__held", F.coalesce(held, F.lit(False))).drop("__bucket", "__bits"))
 
 
 def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
@@ -39,11 +70,9 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """
     size = max(1, min_words // 6)
     grams = min_words - size + 1            # in one window
-    block = max(1, round(grams ** 0.5))
-    offsets = sorted({*range(0, grams - block, block), grams - block})
 
-    def start(s: Column, i: Column) -> Column:
-        return F.when((i == 0) | (F.get("least", i - 1) != s), i)
+    def start(gram: Column, i: Column) -> Column:
+        return F.when(~F.get("least", i - 1).eqNullSafe(gram), i)
 
     def stretch(first: Column, i: Column) -> Column:
         last = F.coalesce(F.get("starts", i + 1), F.size("least")) - 1
@@ -52,14 +81,9 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
         return F.struct(gram.alias("gram"), F.xxhash64(F.slice("hashes", first + 1, last - first + min_words)).alias("whole"),
                         (F.size(others) < last - first + grams - 1).alias("loops"), first.alias("first"), last.alias("last"))
 
-    return (docs.select("key", "doc_id", _word_hashes("text").alias("hashes"))
-            .withColumn("grams", F.transform(_head("hashes", size - 1), lambda _, i: F.xxhash64(
-                *[F.get("hashes", i + n) for n in range(size)])))
-            .withColumn("blocks", F.transform(_head("grams", block - 1), lambda _, i: F.least(
-                *[F.get("grams", i + n) for n in range(block)], F.lit(2 ** 63 - 1))))
-            .withColumn("least", F.transform(_head("blocks", offsets[-1]), lambda _, i: F.least(
-                *[F.get("blocks", i + n) for n in offsets], F.lit(2 ** 63 - 1))))
-            .withColumn("starts", F.filter(F.transform("least", start), lambda i: i.isNotNull()))
+    rows = docs.select("key", "doc_id", _word_hashes("text").alias("hashes"))
+    rows = _sliding(_sliding(rows, "hashes", "grams", size, F.xxhash64), "grams", "least", grams, F.least)
+    return (rows.withColumn("starts", F.filter(F.transform("least", start), lambda i: i.isNotNull()))
             # Outer, as the plain form adds a filter that works out all of the above twice.
             .select("key", "doc_id", F.inline_outer(F.transform("starts", stretch))).where("gram is not null"))
 
@@ -90,7 +114,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     unclear = (met.where("mixed or loops").groupBy("gram", "whole")
                .agg(F.min(F.struct("doc_id", "key", "first", "last")).alias("at")).select("at.*")
                .groupBy("key", "doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    source = docs.select(F.col("key").alias("from_key"), F.col("doc_id").alias("from_doc"), "text")
+    unclear = settle(unclear)
+    source = (_may_hold(docs, "key", unclear).where("__held")
+              .select(F.col("key").alias("from_key"), F.col("doc_id").alias("from_doc"), "text"))
     windows = (unclear.join(source, (F.col("key") == F.col("from_key")) & F.col("doc_id").eqNullSafe(F.col("from_doc")))
                .select("key", "doc_id", "spans", _word_hashes("text").alias("hashes"))
                .select("key", "doc_id", "hashes", F.explode("spans").alias("span"))
@@ -122,9 +148,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
     runs = repeated_runs(keyed.where("text is not null").select(F.col("__key").alias("key"), "doc_id", "text"),
                          min_words)
+    runs = settle(runs)
+    sorted_out = _may_hold(keyed, "__key", runs)
     runs = runs.select(F.col("key").alias("__run_key"), F.col("doc_id").alias("__run_doc"),
                        F.col("runs").alias("__runs"))
-    joined = keyed.join(runs, (F.col("__key") == F.col("__run_key"))
+    joined = sorted_out.where("__held").join(runs, (F.col("__key") == F.col("__run_key"))
                         & F.col("doc_id").eqNullSafe(F.col("__run_doc")), "left")
     places = F.filter(F.transform("__pieces", lambda piece, i: F.when(piece.rlike(_WORD), i)), lambda i: i.isNotNull())
     # Piece places of the deleted runs, between two that stand for the ends of the text.
@@ -153,8 +181,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     removed = F.when(F.col("__runs").isNull(), 0).otherwise(lines)
     cut = (joined.withColumn("__pieces", F.when(F.col("__runs").isNotNull(), F.regexp_extract_all(
         "text", F.lit(_PIECE), F.lit(0)))).withColumn("__places", places).withColumn("__gone", gone))
-    return cut.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                      removed.alias("removed_lines"))
+    cut = cut.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
+                     removed.alias("removed_lines"))
+    return cut.unionAll(sorted_out.where("not __held").select(*docs.columns, F.lit(0).alias("removed_lines")))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
