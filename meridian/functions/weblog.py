@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meridian.functions.exact import DECIMAL_PATTERN
 from meridian.functions.text import strip_space
 
 # Request time as logged, e.g. 2016-12-06T08:58:30.000+0000.
 ISO_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
-# A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # Fixed-point scale used to sum execution times exactly: nanoseconds.
 EXEC_TIME_SCALE = 1_000_000_000
 
@@ -34,21 +33,6 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def parse_exact(text: Column | str) -> Column:
-    """A decimal number after trimming white space, exactly; null if not a number.
-
-    Holds up to 20 digits before the point and 18 after it; a longer fraction
-    is rounded, and a larger number gives null.
-    """
-    t = strip_space(_col(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
-
-
-def exact_text(value: Column, digits: int = 3) -> Column:
-    """A decimal rounded half up to ``digits`` decimals and printed exactly."""
-    return F.round(value, digits).cast(f"decimal(38,{digits})").cast("string")
-
-
 def tumble(ts: Column | str, seconds: int = 10) -> Column:
     """Start of the epoch-aligned tumbling event-time window ``[t, t + seconds)``.
 
@@ -89,27 +73,6 @@ def mean_from_fixed_point(total: Column, count: Column, scale: int = EXEC_TIME_S
     return F.when(count > 0, total.cast("double") / F.lit(float(scale)) / count)
 
 
-def exact_mean_text(total: Column, count: Column, digits: int = 3) -> Column:
-    """Exact mean of decimals, rounded half up to ``digits`` decimals and printed.
-
-    ``total`` is their sum as ``decimal(38,18)``. The quotient is formed in
-    whole numbers (the remainder is taken off before dividing), so no
-    intermediate rounding can move a value across a boundary.
-    """
-    size = F.abs(total)
-    whole = F.floor(size).cast("decimal(21,0)")
-    part = ((size - whole).cast("decimal(18,18)") * F.lit(10**18).cast("decimal(19,0)")).cast("decimal(19,0)")
-    scaled = part * F.lit(2 * 10**digits)
-    unit = F.lit(10**18).cast("decimal(19,0)")
-    n = count.cast("decimal(20,0)")
-    num = (whole * F.lit(2 * 10**digits) + ((scaled - F.pmod(scaled, unit)) / unit).cast("decimal(10,0)")
-           + n).cast("decimal(38,0)")
-    den = (n * 2).cast("decimal(38,0)")
-    rounded = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
-    signed = F.when(total < 0, -rounded).otherwise(rounded)
-    return F.when(count > 0, (signed / F.lit(10**digits)).cast(f"decimal(38,{digits})").cast("string"))
-
-
 def stats_label(count: Column, low: Column, high: Column, mean: Column) -> Column:
     """Text ``count: N, min: X, max: Y, avg: Z``; null when there are no values."""
     return F.concat(

@@ -11,16 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meridian.functions.exact import decimal_key, limbs, rounded, rounded_mean
 from meridian.functions.text import WHITESPACE_CLASS, strip_space
 from meridian.functions.weblog import (
-    exact_mean_text,
-    exact_text,
     fixed_point,
     index_key,
     mean_from_fixed_point,
     parse_decimal,
     parse_iso_time,
-    parse_exact,
     prefix_bucket,
     stats_label,
     tumble,
@@ -168,17 +166,24 @@ def interval_stats_labels(lines: DataFrame, length: int = 18, digits: int = 3) -
 
     The label is ``count: N, min: X, max: Y, avg: Z``: N counts the bucket's
     complete lines; X, Y, Z come from the field-5 values that are decimal
-    numbers, rounded half up and printed with ``digits`` decimals. Values are
-    exact decimals of up to 20 digits before the point and 18 after it.
+    numbers, of any length, rounded half up and printed with ``digits``
+    decimals. A bucket without such values has a null label.
+
+    A line gives one row for every nine digits before and behind the point of
+    its value, usually one or two, and all are summed before they are gathered
+    by bucket.
     """
     f = F.col("fields")
-    value = parse_exact(F.get(f, 5))
-    parts = (complete_records(lines, "whitespace")
-             .select(prefix_bucket(F.get(f, 0), length).alias("bucket"), value.alias("v"))
-             .groupBy("bucket")
-             .agg(F.count(F.lit(1)).alias("n"), F.count("v").alias("nv"),
-                  F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("v").alias("units")))
-    label = stats_label(F.col("n"), exact_text(F.col("lo"), digits),
-                        exact_text(F.col("hi"), digits),
-                        exact_mean_text(F.col("units"), F.col("nv"), digits))
-    return parts.select("bucket", label.alias("label"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    sums = (complete_records(lines, "whitespace")
+            .select(prefix_bucket(F.get(f, 0), length).alias("bucket"), decimal_key(F.get(f, 5)).alias("key"))
+            .select("bucket", "key", F.posexplode_outer(limbs("key")))
+            .groupBy("bucket", F.col("col.place").alias("place"))
+            .agg(F.count(F.when(first, 1)).alias("n"), F.count(F.when(F.col("pos") == 0, 1)).alias("nv"),
+                 F.min("key").alias("low"), F.max("key").alias("high"), F.sum("col.value").alias("value")))
+    parts = (sums.groupBy("bucket")
+             .agg(F.sum("n").alias("n"), F.sum("nv").alias("nv"), F.min("low").alias("low"), F.max("high").alias("high"),
+                  F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "value"))).alias("sums")))
+    label = stats_label(F.col("n"), rounded("low", digits), rounded("high", digits),
+                        rounded_mean(F.col("sums"), F.col("nv"), digits))
+    return parts.select("bucket", F.when(F.col("nv") > 0, label).alias("label"))

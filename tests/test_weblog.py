@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
@@ -149,22 +150,46 @@ def test_index_union_is_all_timed_ips(spark, odd_dir):
 
 
 def test_exact_decimals_parse_and_print(spark):
-    from meridian.functions.weblog import exact_text, parse_exact
+    from meridian.functions.exact import decimal_key, rounded
     texts = {"12": "12.000", "12.": "12.000", ".5": "0.500", "+3.25": "3.250", "-2.0004": "-2.000",
              "1.2345678901": "1.235", " 0.0005\r": "0.001", "0.00049": "0.000", "-0.0005": "-0.001",
-             "abc": None, "1e3": None, "99999999999": "99999999999.000", "": None}
+             "abc": None, "1e3": None, "99999999999": "99999999999.000", "": None,
+             "0": "0.000", "-0.0001": "0.000", "9.9999": "10.000", "1" + "0" * 60 + ".5": "1" + "0" * 60 + ".500",
+             "0.00049999999999999999999": "0.000", "-0.99950": "-1.000"}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert {r[0]: r[1] for r in df.select("t", exact_text(parse_exact("t"))).collect()} == texts
+    assert {r[0]: r[1] for r in df.select("t", rounded(decimal_key("t"))).collect()} == texts
 
 
 def test_exact_means_near_a_boundary(spark):
-    from meridian.functions.weblog import exact_mean_text
+    from meridian.functions.exact import decimal_key, limbs, rounded_mean
     totals = {"0.0010000000000": "0.001", "0.0009999999999": "0.000", "-0.001": "-0.001", "99999999999.5": "49999999999.750"}
     df = spark.createDataFrame([(t,) for t in totals], "t string")
-    mean = exact_mean_text(F.col("t").cast("decimal(38,18)"), F.lit(2))
+    mean = rounded_mean(limbs(decimal_key("t")), F.lit(2))
     assert {r[0]: r[1] for r in df.select("t", mean).collect()} == totals
 
 
+def test_labels_of_numbers_of_any_length(spark):
+    rng = random.Random(9)
+    buckets = [["6e19", "60000000000000000000", "60000000000000000000"], ["123456789012345678901", "1"],
+               ["0.00049999999999999999999", "0.00049999999999999999999"], ["-5", "-5.5", "0"], ["-0.0004", "0.001"], ["x"]]
+    for _ in range(40):
+        buckets.append([rng.choice(["", "-", "+"]) + str(rng.randrange(10 ** rng.randrange(1, 30))) + rng.choice(["", ".", "."])
+                        for _ in range(rng.randrange(1, 9))])
+        buckets[-1] = [v + str(rng.randrange(10 ** rng.randrange(1, 30))) if v.endswith(".") else v for v in buckets[-1]]
+    lines = [(i, f"{'t' * 15}{i:03d} ip 200 GET / {v}") for i, values in enumerate(buckets) for v in values]
+    found = weblog.interval_stats_labels(spark.createDataFrame(lines, "line_id long, line string").repartition(3)).collect()
+    expected = {}
+    with localcontext() as exact:
+        exact.prec = 200
+        for i, values in enumerate(buckets):
+            numbers = [Decimal(v) for v in values if v not in ("x", "6e19")]
+            shown = [f"{n.quantize(Decimal('0.001'), ROUND_HALF_UP):f}" for n in
+                     (min(numbers), max(numbers), sum(numbers) / len(numbers))] if numbers else None
+            shown = shown and [s.replace("-0.000", "0.000") if s == "-0.000" else s for s in shown]
+            expected[f"{'t' * 15}{i:03d}"] = shown and "count: {}, min: {}, max: {}, avg: {}".format(len(values), *shown)
+    assert {r["bucket"]: r["label"] for r in found} == expected
+
+
 def test_interval_times_of_any_size(spark):
     from meridian.operators.weblog import interval_stats
     rows = [(dt, x) for dt, x in (("2016-12-06 08:00:00", 1e10), ("2016-12-06 08:00:01", 3e10),
