@@ -62,8 +62,8 @@ def request_bursts(log: DataFrame, seconds: int = 10, factor: int = 10) -> DataF
     """
     seen = log.where(F.col("ts").isNotNull())
     load = seen.groupBy(time_bucket("ts", seconds).alias("start")).agg(F.count(F.lit(1)).alias("n"))
-    usual = load.agg(F.median("n").alias("usual"))      # its buffer holds each different number once
-    flooded = load.join(F.broadcast(usual), F.col("n") > F.col("usual") * factor).select("start", "n")
+    usual = load.agg(F.median("n")).scalar()        # the median's buffer holds each different number once
+    flooded = load.where(F.col("n") > usual * factor)
     # Neighbours are as many intervals apart as places, so they agree in the difference of the two.
     step = seconds * 1_000_000
     numbered = with_positions(flooded, [F.col("start").asc()])

@@ -9,10 +9,11 @@ expansion grows with the landmark list, not with the data.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions.grid import DEFAULT_GRID, Grid, map_link, zone_data
+from meridian.functions.grid import DEFAULT_GRID, MAP_SEARCH_URL, Grid, map_link, zone_data
 
 # Zone name of cells that no landmark reaches ("others").
 DEFAULT_ZONE = "Outros"
@@ -66,6 +67,27 @@ def with_zone_data(cells: DataFrame, landmarks: DataFrame, grid: Grid = DEFAULT_
             .drop("zone", "map_link"))
 
 
+def exact_text(value: float) -> str:
+    """A coordinate in plain notation with the fewest digits that read back as the same number."""
+    return np.format_float_positional(value, trim="-")
+
+
+def cell_places(spark: SparkSession, cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``grid_row, grid_col, latitude, longitude, map_link`` of distinct cells, at full precision.
+
+    A grid has few rows and columns, so the corners' texts are made once for
+    each of them and joined; Java's own text of a number can be longer.
+    """
+    lines = [(i, grid.max_lat - i * grid.lat_delta, grid.min_lon + i * grid.lon_delta) for i in range(grid.size)]
+    corners = spark.createDataFrame([(i, lat, exact_text(lat), lon, exact_text(lon)) for i, lat, lon in lines],
+                                    "i int, latitude double, lat string, longitude double, lon string")
+    rows = corners.select(F.col("i").alias("grid_row"), "latitude", "lat")
+    cols = corners.select(F.col("i").alias("grid_col"), "longitude", "lon")
+    return (cells.select("grid_row", "grid_col").distinct().join(F.broadcast(rows), "grid_row").join(F.broadcast(cols), "grid_col")
+            .select("grid_row", "grid_col", "latitude", "longitude",
+                    F.concat(F.lit(MAP_SEARCH_URL), "lat", F.lit(","), "lon").alias("map_link")))
+
+
 def usable_cells(spark: SparkSession, grid: Grid = DEFAULT_GRID, first: int | None = None,
                  last: int | None = None) -> DataFrame:
     """``grid_row, grid_col`` for every cell with both indices in ``first..last``."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.functions.grid import DEFAULT_GRID, Grid
-from meridian.operators import forecast, routes, stands
+from meridian.operators import forecast, routes, stands, zones
 from meridian.plans import taxi
 
 
@@ -33,6 +33,11 @@ def next_area_advice(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GR
     return routes.next_area_advice(taxi.trip_table(spark, base_dir), grid)
 
 
+def profitable_cell_places(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Exact corner and map link of every cell that is profitable at some hour."""
+    return zones.cell_places(spark, taxi.area_profitability(spark, base_dir, grid), grid)
+
+
 BUSIEST_ROUTES_DUCKDB = f"""
 WITH t AS (SELECT DISTINCT trip_id, hour, p_row, p_col, d_row, d_col FROM ({taxi.IN_BOUNDS_TRIPS_DUCKDB})),
      n AS (SELECT hour, p_row, p_col, d_row, d_col, count(*) AS num_trips FROM t GROUP BY ALL),

@@ -71,6 +71,11 @@ def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.top_words(word_frequency(spark, base_dir), 10)
 
 
+def top3_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``position, word, frequency`` of the three commonest words."""
+    return text.top_words(word_frequency(spark, base_dir), 3)
+
+
 def last_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """``position, word, frequency`` of the ten alphabetically last words."""
     return text.last_words(word_frequency(spark, base_dir), 10)
@@ -225,3 +230,5 @@ FROM (SELECT line_id, {_WS_SPLIT} AS words FROM (SELECT line_id, {_CLEAN} AS cle
 """
 
 LONG_ENOUGH_LINES_DUCKDB = "SELECT line_id, line FROM book_lines WHERE length(line) >= 2"
+
+TOP3_WORDS_DUCKDB = f"SELECT * FROM ({TOP_WORDS_DUCKDB}) WHERE position <= 3"

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meridian.functions.grid import DEFAULT_GRID as G
-from meridian.operators import forecast, stands
+from meridian.operators import forecast, stands, zones
 from meridian.plans import places
 from tests.duckdb_compare import assert_same
 from tests.plain_trips import cell, in_bounds, plain_trips, usable
@@ -74,3 +74,15 @@ def test_forecast_without_earlier_days(spark, sf_small):
     trips = places.taxi.trip_table(spark, sf_small, ["trip_id"])
     assert forecast.pickup_forecast(trips.limit(0)).count() == 0
     assert forecast.pickup_forecast(trips.where("date(pickup_datetime) = '2013-01-07'")).count() == 0
+
+
+def test_places_print_the_shortest_exact_numbers(spark, sf_small):
+    found = {(r["grid_row"], r["grid_col"]): r for r in places.profitable_cell_places(spark, sf_small).collect()}
+    areas = places.taxi.area_profitability(spark, sf_small).select("grid_row", "grid_col").distinct().collect()
+    assert found.keys() == {tuple(a) for a in areas} and found
+    for (row, col), place in found.items():
+        lat, lon = 41.47718278 - (row * 0.004491556), -74.916578 + (col * 0.005986)
+        assert (place["latitude"], place["longitude"]) == (lat, lon)
+        assert place["map_link"].endswith(f"query={lat!r},{lon!r}")     # Python prints the fewest digits
+    cell = zones.cell_places(spark, spark.createDataFrame([(176, 185)], "grid_row int, grid_col int")).first()
+    assert cell["map_link"].endswith("query=40.686668924,-73.809168")
