@@ -133,13 +133,14 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .groupBy("key", "doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs")))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with every passage deleted that repeats an earlier one, and ``removed_lines``, their number.
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, count: str | None = "removed_lines") -> DataFrame:
+    """``docs`` with every passage deleted that repeats an earlier one, and ``count``, their number.
 
     A passage is a run of at least ``min_words`` words; it may begin and end
     anywhere in a line, and white space between words does not matter.
-    ``removed_lines`` counts the lines deleted whole or in part, or sentences
-    where lines hold several; a sentence ends behind ``.``, ``!`` or ``?`` or
+    The column ``count`` holds the lines deleted whole or in part, or sentences
+    where lines hold several; it replaces a column of that name, and None
+    leaves it out. A sentence ends behind ``.``, ``!`` or ``?`` or
     before a capital. Documents are ordered by ``doc_id``, and the first copy
     of a passage always stays, also within a document. Null, empty and
     unrepeated texts are unchanged, as are all other columns. Rows with equal
@@ -181,9 +182,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     removed = F.when(F.col("__runs").isNull(), 0).otherwise(lines)
     cut = (joined.withColumn("__pieces", F.when(F.col("__runs").isNotNull(), F.regexp_extract_all(
         "text", F.lit(_PIECE), F.lit(0)))).withColumn("__places", places).withColumn("__gone", gone))
-    cut = cut.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                     removed.alias("removed_lines"))
-    return cut.unionAll(sorted_out.where("not __held").select(*docs.columns, F.lit(0).alias("removed_lines")))
+    kept_columns = [c for c in docs.columns if c != count]
+    cut = cut.select(*[text.alias("text") if c == "text" else F.col(c) for c in kept_columns],
+                     *([removed.alias(count)] if count else []))
+    return cut.unionAll(sorted_out.where("not __held").select(*kept_columns, *([F.lit(0).alias(count)] if count else [])))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

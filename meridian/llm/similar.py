@@ -214,7 +214,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     Repeated rows give repeated results; a null id is returned with its own
     count and no class.
     """
-    rule = Threshold(percent)
+    rule, docs = Threshold(percent), docs.select("doc_id", "text")
 
     def sketch():
         def find(texts: list) -> dict:
