@@ -7,8 +7,8 @@ code generation and never calls a Python worker.
 Cleaning, in order:
 
 1. fold Latin letters that carry accents or ligatures to base ASCII letters
-   (``é`` -> ``e``, ``ß`` -> ``ss``, ``ﬁ`` -> ``fi``), deleting stray combining
-   accents; letters of other scripts are left alone;
+   (``é`` -> ``e``, ``ß`` -> ``ss``, ``ﬁ`` -> ``fi``), be the accent part of the
+   letter or a combining one behind it; letters of other scripts keep theirs;
 2. delete ASCII punctuation and the typographic marks « » “ ” ‘ ’ – — …;
 3. lower-case;
 4. trim white space of any kind from both ends.
@@ -17,12 +17,15 @@ Steps 1 and 2 share one ``translate`` pass, since folding never produces
 punctuation. Letters that fold to two letters (``ß``, ``æ``, ``ﬁ``) are
 spelled out after lower-casing, which maps each capital form (``Æ``, ``ẞ``)
 onto its small form, so only the small forms need a ``replace`` pass; the
-result is the same as spelling them out first.
+result is the same as spelling them out first. These passes, and the one for
+combining accents, are skipped for text that is plain ASCII by then, as most
+lines of any Latin script are.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -62,8 +65,11 @@ LATIN_SPECIAL_LETTERS = {
 # Blocks scanned for decomposable Latin letters and ligatures.
 _LATIN_BLOCKS = [(0x00C0, 0x024F), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F),
                  (0xA720, 0xA7FF), (0xFB00, 0xFB06)]
-# Combining diacritical marks: accents written as separate code points.
-_COMBINING_ACCENTS = "".join(chr(c) for c in range(0x0300, 0x0370))
+# Combining diacritical marks, accents written as separate code points, behind a Latin letter.
+_ACCENTED = r"([A-Za-z])[\x{300}-\x{36F}]+"
+# The white space of ASCII, for text known to hold no other.
+_ASCII_WHITESPACE = "".join(chr(c) for c in WHITESPACE_CODEPOINTS if c < 128)
+_ASCII_WHITESPACE_CLASS = r"[\x09-\x0D\x1C-\x20]"
 
 
 def _ascii_spelling(ch: str) -> str | None:
@@ -101,11 +107,8 @@ FOLD_SINGLE, FOLD_MULTI = _build_fold_table()
 FOLD_MULTI_SMALL = {ch: spelled.lower() for ch, spelled in FOLD_MULTI.items() if ch.lower() == ch}
 
 # ``translate`` arguments: each source letter maps to the letter at the same
-# position; characters past the end of the target (punctuation and combining
-# accents) are deleted.
-TRANSLATE_FROM = (
-    "".join(FOLD_SINGLE) + ASCII_PUNCTUATION + TYPOGRAPHIC_PUNCTUATION + _COMBINING_ACCENTS
-)
+# position; characters past the end of the target (punctuation) are deleted.
+TRANSLATE_FROM = "".join(FOLD_SINGLE) + ASCII_PUNCTUATION + TYPOGRAPHIC_PUNCTUATION
 TRANSLATE_TO = "".join(FOLD_SINGLE.values())
 
 
@@ -113,15 +116,20 @@ def _spell_out(col: Column, table: dict[str, str]) -> Column:
     return reduce(lambda c, kv: F.replace(c, F.lit(kv[0]), F.lit(kv[1])), sorted(table.items()), col)
 
 
-def fold_and_strip(col: Column) -> Column:
-    """Fold Latin letters to ASCII and delete punctuation, keeping case."""
-    return F.translate(_spell_out(col, FOLD_MULTI), TRANSLATE_FROM, TRANSLATE_TO)
+def _drop_accents(col: Column) -> Column:
+    """Delete combining accents behind Latin letters; й stays й."""
+    return F.regexp_replace(col, _ACCENTED, "$1")
 
 
 def ascii_fold(col: Column) -> Column:
     """Fold accented Latin letters and ligatures to base ASCII letters only."""
-    return F.translate(_spell_out(col, FOLD_MULTI), "".join(FOLD_SINGLE) + _COMBINING_ACCENTS,
-                       TRANSLATE_TO)
+    return _drop_accents(F.translate(_spell_out(col, FOLD_MULTI), "".join(FOLD_SINGLE), TRANSLATE_TO))
+
+
+def _by_alphabet(col: Column, plain: Callable[[Column], Column], other: Callable[[Column], Column]) -> Column:
+    """``plain`` for text that is pure ASCII, else ``other``; ``col`` itself is worked out once."""
+    return F.get(F.transform(F.array(col), lambda text: F.when(
+        F.octet_length(text) == F.length(text), plain(text)).otherwise(other(text))), 0)
 
 
 def strip_punctuation(col: Column) -> Column:
@@ -137,8 +145,9 @@ def strip_space(col: Column) -> Column:
 def clean_text(col: Column | str) -> Column:
     """Fold, delete punctuation, lower-case and trim a line of text."""
     c = F.col(col) if isinstance(col, str) else col
-    small = F.lower(F.translate(c, TRANSLATE_FROM, TRANSLATE_TO))
-    return strip_space(_spell_out(small, FOLD_MULTI_SMALL))
+    return _by_alphabet(F.lower(F.translate(c, TRANSLATE_FROM, TRANSLATE_TO)),
+                        lambda small: F.trim(small, F.lit(_ASCII_WHITESPACE)),
+                        lambda small: strip_space(_drop_accents(_spell_out(small, FOLD_MULTI_SMALL))))
 
 
 def tokenize(col: Column | str, mode: str = "whitespace") -> Column:
@@ -150,7 +159,8 @@ def tokenize(col: Column | str, mode: str = "whitespace") -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     if mode == "whitespace":
-        return F.array_remove(F.split(c, WHITESPACE_CLASS + "+"), "")
+        return F.array_remove(_by_alphabet(c, lambda text: F.split(text, _ASCII_WHITESPACE_CLASS + "+"),
+                                           lambda text: F.split(text, WHITESPACE_CLASS + "+")), "")
     if mode == "space":
         return F.split(c, " ", -1)
     raise ValueError(f"unknown tokenize mode {mode!r}")
@@ -162,10 +172,13 @@ def _sql_literal(text: str) -> str:
 
 def clean_text_sql(arg: str) -> str:
     """The cleaning of :func:`clean_text` as Spark SQL expression text over ``arg``."""
-    expr = f"lower(translate({arg}, {_sql_literal(TRANSLATE_FROM)}, {_sql_literal(TRANSLATE_TO)}))"
+    expr = "small"
     for src, dst in sorted(FOLD_MULTI_SMALL.items()):
         expr = f"replace({expr}, {_sql_literal(src)}, {_sql_literal(dst)})"
-    return f"trim(BOTH {_sql_literal(WHITESPACE_CHARS)} FROM {expr})"
+    expr = f"regexp_replace({expr}, {_sql_literal(_ACCENTED)}, '$1')"
+    return (f"get(transform(array(lower(translate({arg}, {_sql_literal(TRANSLATE_FROM)}, {_sql_literal(TRANSLATE_TO)}))), "
+            f"small -> CASE WHEN octet_length(small) = length(small) THEN trim(BOTH {_sql_literal(_ASCII_WHITESPACE)} FROM small) "
+            f"ELSE trim(BOTH {_sql_literal(WHITESPACE_CHARS)} FROM {expr}) END), 0)")
 
 
 def clean_text_duckdb(arg: str) -> str:
@@ -177,4 +190,5 @@ def clean_text_duckdb(arg: str) -> str:
         expr = f"replace({expr}, {lit(src)}, {lit(dst)})"
     expr = f"translate({expr}, {lit(TRANSLATE_FROM)}, {lit(TRANSLATE_TO)})"
     ws = WHITESPACE_CLASS
+    expr = f"regexp_replace({expr}, '{_ACCENTED}', '\\1', 'g')"
     return f"regexp_replace(lower({expr}), '^{ws}+|{ws}+$', '', 'g')"

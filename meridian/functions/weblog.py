@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from meridian.functions.exact import DECIMAL_PATTERN
 from meridian.functions.text import strip_space
 
-# Request time as logged, e.g. 2016-12-06T08:58:30.000+0000.
-ISO_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
+# Request times as logged, e.g. 2016-12-06T08:58:30.000+0000, and with the offset written +00:00 or Z.
+ISO_TIME_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss.SSSZ", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
 # Fixed-point scale used to sum execution times exactly: nanoseconds.
 EXEC_TIME_SCALE = 1_000_000_000
 
@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_iso_time(text: Column | str) -> Column:
     """ISO 8601 time with milliseconds and offset as a UTC timestamp; null if unparsable."""
-    return F.try_to_timestamp(_col(text), F.lit(ISO_TIME_PATTERN))
+    return F.coalesce(*[F.try_to_timestamp(_col(text), F.lit(p)) for p in ISO_TIME_PATTERNS])
 
 
 def parse_decimal(text: Column | str) -> Column:

@@ -154,3 +154,13 @@ def test_signs_and_dotted_letters_fold_once(spark):
     once = df.select(clean_text("line").alias("line"))
     assert once.first()[0] == "a k l n"
     assert once.select(clean_text("line")).first()[0] == "a k l n"
+
+
+def test_accents_of_other_scripts_stay(spark):
+    import unicodedata
+    from meridian.functions.text import ascii_fold, clean_text_sql
+    cases = {"И\u0306од": "и\u0306од", unicodedata.normalize("NFD", "Élève ñandú"): "eleve nandu",
+             "a\u0301\u0323b": "ab", "ά \u0301": "ά \u0301", "e\u0301 и\u0306": "e и\u0306"}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    found = df.select("t", clean_text("t"), F.expr(clean_text_sql("t")), F.lower(ascii_fold(F.col("t")))).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == {t: (c, c, c) for t, c in cases.items()}

@@ -111,6 +111,14 @@ def test_late_rows_join_their_own_interval(spark):
     assert total == 3
 
 
+def test_times_with_any_form_of_offset(spark):
+    from meridian.functions.weblog import parse_iso_time
+    seconds = {"+0000": 0, "+00:00": 0, "Z": 0, "-0130": 5400, "-01:30": 5400, "": None, "+1": None}
+    df = spark.createDataFrame([(t,) for t in seconds], "t string")
+    time = F.unix_seconds(parse_iso_time(F.concat(F.lit("1970-01-01T00:00:00.000"), "t")))
+    assert {r[0]: r[1] for r in df.select("t", time).collect()} == seconds
+
+
 def test_labels_round_half_up_from_exact_decimals(spark):
     values = ["0.0005", "0.0010", "1.2345", "x", "2.0004"]
     lines = spark.createDataFrame(
