@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.operators.text import line_words
@@ -37,3 +37,36 @@ def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     return (counts.join(spread, "word").withColumn("score", score).where(F.col("score") > 0)
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("book_id", "rank", "word", "frequency", "score"))
+
+
+def phrases(lines: DataFrame, least: int = 3, score: float = 10.83) -> DataFrame:
+    """``first_word, second_word, frequency, score``: pairs of words that follow each other more than by chance.
+
+    A book's words follow each other across line ends, ordered by ``line_no``
+    and ``line_id``, but not across books. ``score`` is the log-likelihood
+    ratio of the pair against independent words; pairs below ``least``
+    occurrences, below the given score or rarer than chance are left out.
+    """
+    found = lines.select("book_id", "line_no", "line_id", line_words(lines).alias("words")).where(F.size("words") > 0)
+    # The last word of the line before joins the words, so each line yields the pairs that end in it.
+    order = Window.partitionBy("book_id").orderBy("line_no", "line_id")
+    before = F.lag(F.element_at("words", -1)).over(order)
+    joined = F.when(before.isNull(), F.col("words")).otherwise(F.concat(F.array(before), F.col("words")))
+    pairs = (found.select(joined.alias("words")).select(F.explode(F.arrays_zip(
+        F.slice("words", 1, F.size("words") - 1).alias("a"), F.slice("words", 2, F.size("words")).alias("b"))).alias("pair"))
+        .groupBy(F.col("pair.a").alias("first_word"), F.col("pair.b").alias("second_word"))
+        .agg(F.count(F.lit(1)).alias("frequency")))
+    firsts = pairs.groupBy("first_word").agg(F.sum("frequency").alias("row"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("frequency").alias("col"))
+    total = pairs.agg(F.sum("frequency").cast("double")).scalar()
+    table = (pairs.where(F.col("frequency") >= least).join(firsts, "first_word").join(seconds, "second_word")
+             .withColumn("n", total))
+    f, row, col, n = (F.col(c).cast("double") for c in ("frequency", "row", "col", "n"))
+
+    def part(observed: Column, in_row: Column, in_col: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed / (in_row * in_col / n))).otherwise(0.0)
+
+    ratio = 2 * (part(f, row, col) + part(row - f, row, n - col) + part(col - f, n - row, col)
+                 + part(n - row - col + f, n - row, n - col))
+    return (table.where(f > row * col / n).withColumn("score", ratio).where(F.col("score") >= score)
+            .select("first_word", "second_word", "frequency", "score"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meridian.functions.weblog import time_bucket
 from meridian.operators.ordering import with_positions
 from meridian.operators.percentiles import exact_percentiles
+from meridian.operators.running import running_before
 
 
 def page_path(url: Column | str) -> Column:
@@ -93,3 +94,40 @@ def page_health(log: DataFrame) -> DataFrame:
                                        errors(5).alias("server_errors"))
     times = exact_percentiles(pages, ["path"], "exec_time", {"median_time": 50, "p95_time": 95})
     return counts.join(times, "path", "left")
+
+
+def server_load(log: DataFrame, seconds: int = 10) -> DataFrame:
+    """``interval_start, peak_requests, mean_requests``: requests in progress in every interval with a request.
+
+    A request is in progress from ``ts`` for ``exec_time`` seconds, to the
+    microsecond; one without a positive, finite time never is. Starts and ends
+    are summed by moment and followed within each interval; what is under way
+    at an interval's start is carried on by one row for each interval and day.
+    """
+    step = seconds * 1_000_000
+    time = F.col("exec_time")
+    lasts = F.when((time > 0) & (time < 1e12), F.round(time * 1_000_000).cast("long"))     # false for NaN
+    seen = log.where(F.col("ts").isNotNull()).select(F.unix_micros("ts").alias("at"), lasts.alias("lasts"))
+
+    def cut(at: str, width: int) -> Column:
+        return F.col(at) - F.pmod(at, F.lit(width))
+
+    moments = (seen.where("lasts > 0").select(F.inline(F.array(
+        F.struct("at", F.lit(1).alias("change")), F.struct((F.col("at") + F.col("lasts")).alias("at"), F.lit(-1).alias("change")))))
+        .groupBy("at").agg(F.sum("change").alias("change")).withColumn("start", cut("at", step)))
+    asked = seen.select(cut("at", step).alias("start")).distinct()
+    # A moment without change at each asked interval's start shows what is under way there.
+    marked = (moments.unionByName(asked.select(F.col("start").alias("at"), F.lit(0).cast("long").alias("change"), "start"))
+              .groupBy("start", "at").agg(F.sum("change").alias("change"))
+              .withColumns({"day": cut("start", 8640 * step), "all": F.lit(0)}))
+    sums = marked.groupBy("all", "day", "start").agg(F.sum("change").alias("change"))
+    before = running_before(sums, ["all"], "day", ["start"], "change", "before", F.sum,
+                            lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).select("start", "before")
+    inside = Window.partitionBy("start").orderBy("at")
+    under_way = F.col("before") + F.sum("change").over(inside)
+    until = F.coalesce(F.lead("at").over(inside), F.col("start") + step)
+    return (marked.join(asked, "start", "left_semi").join(before, "start")
+            .withColumns({"n": under_way, "length": until - F.col("at")})
+            .groupBy("start").agg(F.max("n").alias("peak_requests"),
+                                  (F.sum(F.col("n") * F.col("length")) / F.lit(float(step))).alias("mean_requests"))
+            .select(F.timestamp_micros("start").alias("interval_start"), "peak_requests", "mean_requests"))

@@ -56,6 +56,11 @@ def book_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return books.keywords(book_lines(spark, base_dir))
 
 
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of words that follow each other far more often than by chance."""
+    return books.phrases(read_table(spark, base_dir, CORPUS, ["book_id", "line_no", "line_id", "line"]))
+
+
 _WORDS_DUCKDB = f"""
 SELECT book_id, line_no, unnest(list_filter(regexp_split_to_array(clean, '{WHITESPACE_CLASS}+'), lambda x: x <> '')) AS word
 FROM (SELECT book_id, line_no, {clean_text_duckdb("line")} AS clean FROM book_lines)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.functions.grid import DEFAULT_GRID, Grid
-from meridian.operators import availability
+from meridian.operators import availability, shifts
 from meridian.plans.taxi import trip_table
 
 _TAXI = ["trip_id", "medallion", "dropoff_datetime"]
@@ -19,3 +19,8 @@ def taxi_waiting_times(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_
 def recent_area_profitability(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """What each area earns at every quarter hour, for each taxi that stands empty there."""
     return availability.recent_profitability(trip_table(spark, base_dir, _TAXI), grid)
+
+
+def driver_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every driver's shifts with trips, revenue and the share of time with a passenger."""
+    return shifts.driver_shifts(trip_table(spark, base_dir, ["trip_id", "hack_license", "dropoff_datetime"]))

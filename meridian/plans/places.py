@@ -38,6 +38,16 @@ def profitable_cell_places(spark: SparkSession, base_dir: str, grid: Grid = DEFA
     return zones.cell_places(spark, taxi.area_profitability(spark, base_dir, grid), grid)
 
 
+def shared_rides(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """How many trips of each route could be saved if passengers shared a taxi."""
+    return routes.shared_rides(taxi.trip_table(spark, base_dir, ["trip_id"]), grid=grid)
+
+
+def area_outlook(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """What a driver who starts in an area can expect to earn over the next ten trips."""
+    return routes.area_outlook(taxi.trip_table(spark, base_dir, ["trip_id"]), grid=grid)
+
+
 BUSIEST_ROUTES_DUCKDB = f"""
 WITH t AS (SELECT DISTINCT trip_id, hour, p_row, p_col, d_row, d_col FROM ({taxi.IN_BOUNDS_TRIPS_DUCKDB})),
      n AS (SELECT hour, p_row, p_col, d_row, d_col, count(*) AS num_trips FROM t GROUP BY ALL),

@@ -27,6 +27,11 @@ def page_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic.page_health(headed_log(spark, base_dir, ["url", "status", "exec_time"]))
 
 
+def server_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests in progress at the same time, at the peak and on average, every ten seconds."""
+    return traffic.server_load(headed_log(spark, base_dir, ["ts", "exec_time"]))
+
+
 CLIENT_VISITS_DUCKDB = """
 WITH r AS (SELECT ip, ts, url, lag(ts) OVER (PARTITION BY ip ORDER BY ts) AS before
            FROM access_log WHERE ts IS NOT NULL AND ip IS NOT NULL),

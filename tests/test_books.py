@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from meridian.operators import text
 from meridian.plans import books, words
 from tests.duckdb_compare import assert_same
 
@@ -31,3 +34,26 @@ def test_look_ups_read_one_folder_and_find_all(spark, sf_small, scratch_dir):
     assert found.agg(F.sum("frequency")).first()[0] == top["frequency"]
     assert "PartitionFilters: [isnotnull(bucket" in found._jdf.queryExecution().toString()
     assert books.look_up(spark, path, "no such word").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf_tiny", "odd_dir"])
+def test_phrases_equal_plain_version(spark, request, scale):
+    base_dir = request.getfixturevalue(scale)
+    lines = text.line_tokens(spark.read.parquet(f"{base_dir}/book_lines.parquet").withColumn(
+        "key", F.struct("book_id", "line_no", "line_id")), "key").collect()
+    told = defaultdict(list)
+    for r in sorted(lines, key=lambda r: tuple(r["key"])):
+        told[r["key"]["book_id"]] += r["words"]
+    pairs = Counter(p for said in told.values() for p in zip(said, said[1:]))
+    firsts, seconds, n = Counter(), Counter(), sum(pairs.values())
+    for (a, b), count in pairs.items():
+        firsts[a] += count
+        seconds[b] += count
+    expected = {}
+    for (a, b), f in pairs.items():
+        row, col = firsts[a], seconds[b]
+        cells = [(f, row, col), (row - f, row, n - col), (col - f, n - row, col), (n - row - col + f, n - row, n - col)]
+        score = 2 * sum(o * math.log(o / (r * c / n)) for o, r, c in cells if o)
+        if f >= 3 and f > row * col / n and score >= 10.83:
+            expected[a, b] = (f, pytest.approx(score, rel=1e-6))
+    assert {(r[0], r[1]): (r[2], r[3]) for r in books.common_phrases(spark, base_dir).collect()} == expected

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meridian.functions.grid import DEFAULT_GRID as G
-from meridian.operators import availability
+from meridian.operators import availability, shifts
 from meridian.operators.percentiles import exact_percentiles
 from meridian.plans import fleet
 from tests.plain_trips import EPOCH, Trip, in_bounds, plain_trips, usable
@@ -63,7 +63,7 @@ def found_recent(df) -> dict:
 def same(found: dict, expected: dict) -> None:
     assert found.keys() == expected.keys()
     for key, values in expected.items():
-        assert found[key] == pytest.approx(values, rel=1e-9), key
+        assert found[key] == tuple(v if v is None else pytest.approx(v, rel=1e-9) for v in values), key
 
 
 @pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
@@ -113,3 +113,43 @@ def test_percentiles_of_a_large_group(spark):
     expected = df.groupBy("k").agg(F.percentile(F.when(~F.isnan("v"), F.col("v")), F.lit([0.5, 0.95]))).where("k is null or k <> 'none'")
     assert found.keys() == {"hot", "two", None}
     same(found, {k: tuple(v) for k, v in expected.collect()})
+
+
+def plain_shifts(trips: list[Trip]) -> dict:
+    drivers, found = defaultdict(list), {}
+    for t in sorted((t for t in trips if t.dropoff >= t.pickup), key=lambda t: (t.pickup, t.trip_id)):
+        shifts = drivers[t.hack_license]
+        if not shifts or t.pickup > max(o.dropoff for s in shifts for o in s) + 240 * MINUTE:
+            shifts.append([])
+        shifts[-1].append(t)
+    for driver, shifts in drivers.items():
+        for s in shifts:
+            end, busy, reached = max(t.dropoff for t in s), 0, 0
+            for t in s:
+                busy += max(0, t.dropoff - max(t.pickup, reached))
+                reached = max(reached, t.dropoff)
+            hours, revenue = (end - s[0].pickup) / (60 * MINUTE), sum(t.revenue for t in s if t.revenue > 0)
+            found[driver, s[0].pickup] = (end, len(s), revenue, revenue / hours if hours else None,
+                                          busy / (60 * MINUTE) / hours if hours else None)
+    return found
+
+
+def found_shifts(df) -> dict:
+    rows = df.withColumns({c: F.unix_micros(c) for c in ("shift_start", "shift_end")}).collect()
+    return {tuple(r)[:2]: tuple(r)[2:] for r in rows}
+
+
+@pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
+def test_shifts_equal_plain_version(spark, request, scale):
+    base_dir = request.getfixturevalue(scale)
+    same(found_shifts(fleet.driver_shifts(spark, base_dir)), plain_shifts(plain_trips(base_dir)))
+
+
+def test_shifts_end_after_more_than_four_hours(spark):
+    trips = [(1, "exact", 0, 10), (2, "exact", 250, 260), (3, "later", 0, 10), (4, "later", 250.01, 260),
+             (5, "long trip", 0, 700), (6, "long trip", 30, 40), (7, "long trip", 900, 910), (8, "no length", 5, 5),
+             (9, "backwards", 50, 40)] + [(100 + i, "hot", 37 * i, 37 * i + 50) for i in range(400)]
+    df, plain = made_up(spark, trips)
+    found = found_shifts(shifts.driver_shifts(df.withColumn("hack_license", F.col("medallion"))))
+    same(found, plain_shifts([t._replace(hack_license=t.medallion) for t in plain]))
+    assert len([k for k in found if k[0] == "exact"]) == 1 and len([k for k in found if k[0] == "later"]) == 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,3 +86,36 @@ def test_places_print_the_shortest_exact_numbers(spark, sf_small):
         assert place["map_link"].endswith(f"query={lat!r},{lon!r}")     # Python prints the fewest digits
     cell = zones.cell_places(spark, spark.createDataFrame([(176, 185)], "grid_row int, grid_col int")).first()
     assert cell["map_link"].endswith("query=40.686668924,-73.809168")
+
+
+@pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
+def test_shared_rides_pair_neighbours(spark, request, scale):
+    base_dir = request.getfixturevalue(scale)
+    times = defaultdict(list)
+    for t in in_bounds(plain_trips(base_dir)):
+        times[(*t.start, *t.end)].append(t.pickup)
+    expected = {}
+    for route, pickups in times.items():
+        pickups, i, saved = sorted(pickups), 0, 0
+        while i + 1 < len(pickups):
+            pair = pickups[i + 1] - pickups[i] <= 300_000_000
+            saved, i = saved + pair, i + 1 + pair
+        expected[route] = (len(pickups), saved)
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in places.shared_rides(spark, base_dir).collect()} == expected
+
+
+@pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
+def test_outlook_equals_plain_version(spark, request, scale):
+    base_dir = request.getfixturevalue(scale)
+    leaving = defaultdict(list)
+    for t in in_bounds(plain_trips(base_dir)):
+        if t.seconds is not None and t.seconds > 60 and t.revenue > 0:
+            leaving[t.start].append(t)
+    ahead = {}
+    for _ in range(10):
+        ahead = {c: sum(t.revenue + ahead.get(t.end, 0) for t in trips) / len(trips) for c, trips in leaving.items()}
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in places.area_outlook(spark, base_dir).collect()}
+    assert found.keys() == leaving.keys()
+    for cell_, trips in leaving.items():
+        first = sum(t.revenue for t in trips) / len(trips)
+        assert found[cell_] == pytest.approx((len(trips), first, ahead[cell_]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,3 +52,36 @@ def test_bursts_of_neighbouring_intervals(spark):
     assert found == {(50, 70, "usual"): (4, 4 / 74), (50, 70, "x"): (60, 60 / 74), (50, 70, None): (10, 10 / 74),
                      (80, 90, "usual"): (2, 2 / 32), (80, 90, "x"): (30, 30 / 32)}
     assert operators.request_bursts(log.where("ip = 'usual'")).count() == 0
+
+
+def plain_load(rows) -> dict:
+    """Peak and mean per interval, from (microsecond, duration) pairs."""
+    step, found = 10_000_000, {}
+    under_way = [(at, at + lasts) for at, lasts in rows if lasts]
+    for start in {at - at % step for at, _ in rows}:
+        own = [(max(a, start), min(b, start + step)) for a, b in under_way if a < start + step and b > start]
+        peak = max((sum(a <= m < b for a, b in own) for m, _ in own), default=0)
+        found[start] = (peak, sum(b - a for a, b in own) / step)
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf_tiny", "odd_dir"])
+def test_load_equals_plain_version(spark, request, scale):
+    base_dir = request.getfixturevalue(scale)
+    log = spark.read.parquet(f"{base_dir}/access_log.parquet").where("ts is not null").select(F.unix_micros("ts"), "exec_time")
+    rows = [(at, round(t * 1e6) if t is not None and 0 < t < math.inf else 0) for at, t in log.collect()]
+    assert found_load(traffic.server_load(spark, base_dir)) == plain_load(rows)
+
+
+def found_load(df) -> dict:
+    return {r[0]: (r[1], pytest.approx(r[2])) for r in df.select(F.unix_micros("interval_start"), "peak_requests", "mean_requests").collect()}
+
+
+def test_load_of_long_requests(spark):
+    # Made-up requests: one over many intervals and days, one that ends as another starts, and unusable times.
+    rows = [(0, 200_000.0), (20, 5.0), (25, 1.0), (25, None), (40, float("nan")), (40, -1.0), (172_805, 0.25), (199_999, 9.0),
+            (200_005, float("inf"))]
+    log = spark.createDataFrame([(at(s), t) for s, t in rows], "ts timestamp, exec_time double")
+    start = int(START.timestamp()) * 1_000_000
+    plain = plain_load([(start + s * 1_000_000, round(t * 1e6) if t and 0 < t < math.inf else 0) for s, t in rows])
+    assert found_load(operators.server_load(log)) == plain
