@@ -11,9 +11,8 @@ from meridian.functions.grid import DEFAULT_GRID as G
 from meridian.operators import trips, zones
 from meridian.plans import taxi
 
-GOLDEN = [(40.7580, -73.9855, 160, 155), (40.7829, -73.9654, 154, 158),
-          (40.7070, -74.0100, 171, 151), (40.6413, -73.7781, 186, 190),
-          (40.7769, -73.8740, 155, 174), (40.6820, -73.9750, 177, 157)]
+GOLDEN = [(40.7580, -73.9855, 160, 155), (40.6413, -73.7781, 186, 190), (41.0, -74.0, 106, 153),
+          (40.5, -74.5, 217, 69), (41.4, -73.2, 17, 286), (40.75, -73.95, 161, 161)]
 
 # Made-up landmarks: two far apart, and two with cells midway between them.
 LANDMARKS = [(1, "Mill", 50, 60), (2, "Quay", 80, 74), (3, "Gate", 120, 200), (4, "Tower", 126, 204)]
