@@ -76,8 +76,15 @@ def limbs(key: Column | str) -> Column:
                 (place - i).alias("place"), (F.substring(padded, i * LIMB_DIGITS + 1, F.lit(LIMB_DIGITS)).cast("long")
                                              * number["sign"]).alias("value")))
 
-        return F.concat(pieces(F.rpad(number["fraction"], fractions * LIMB_DIGITS, F.lit("0")), fractions, F.lit(-1)),
-                        pieces(F.lpad(number["whole"], wholes * LIMB_DIGITS, F.lit("0")), wholes, wholes - 1))
+        def single(digits: Column, place: int) -> Column:
+            return F.struct(F.lit(place).alias("place"), (digits.cast("long") * number["sign"]).alias("value"))
+
+        # The common case, at most nine digits on either side, spelled out as it is much faster.
+        after = single(F.rpad(number["fraction"], LIMB_DIGITS, "0"), -1)
+        short = F.when(number["whole"] == "", F.array(after)).otherwise(F.array(after, single(number["whole"], 0)))
+        return F.when((wholes <= 1) & (F.length(number["fraction"]) <= LIMB_DIGITS), short).otherwise(
+            F.concat(pieces(F.rpad(number["fraction"], fractions * LIMB_DIGITS, F.lit("0")), fractions, F.lit(-1)),
+                     pieces(F.lpad(number["whole"], wholes * LIMB_DIGITS, F.lit("0")), wholes, wholes - 1)))
 
     return _with(parts(F.col(key) if isinstance(key, str) else key), digits)
 
@@ -133,5 +140,13 @@ def rounded_mean(sums: Column, count: Column, digits: int = 3) -> Column:
 
 
 def rounded(key: Column | str, digits: int = 3) -> Column:
-    """The number of a :func:`decimal_key`, rounded half up to ``digits`` decimals, as text."""
-    return rounded_mean(limbs(key), F.lit(1).cast("long"), digits)
+    """The number of a :func:`decimal_key`, rounded half up to ``digits`` decimals, as text.
+
+    Numbers of few digits are rounded as Spark decimals, longer ones by their limbs.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    negative, size = key.startswith("0"), F.substring(key, _LENGTH_DIGITS + 2, 2 ** 31 - 1)
+    plain = F.when(negative, F.concat(F.lit("-0"), _from_nine(F.rtrim(size, F.lit("~"))))).otherwise(F.concat(F.lit("0"), size))
+    short = F.round(plain.cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})").cast("string")
+    return F.when(F.length(key) <= _LENGTH_DIGITS + 18, short).otherwise(
+        rounded_mean(limbs(key), F.lit(1).cast("long"), digits))
