@@ -1,4 +1,4 @@
-"""Jobs over ``access_log`` about visitors, floods of requests and slow pages.
+"""Jobs over ``access_log`` about visitors, related pages, floods of requests and slow pages.
 
 The ``*_DUCKDB`` constants state the same results in DuckDB SQL over views
 named like the tables, for testing.
@@ -32,6 +32,11 @@ def server_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic.server_load(headed_log(spark, base_dir, ["ts", "exec_time"]))
 
 
+def related_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every page, the ten pages most used by the same clients: what to suggest to its readers."""
+    return traffic.related_pages(headed_log(spark, base_dir, ["ip", "url"]))
+
+
 CLIENT_VISITS_DUCKDB = """
 WITH r AS (SELECT ip, ts, url, lag(ts) OVER (PARTITION BY ip ORDER BY ts) AS before
            FROM access_log WHERE ts IS NOT NULL AND ip IS NOT NULL),
@@ -61,3 +66,15 @@ SELECT string_split(url, '?')[1] AS path, count(*) AS num_requests,
        quantile_cont(exec_time, 0.95) FILTER (NOT isnan(exec_time)) AS p95_time
 FROM access_log WHERE url IS NOT NULL GROUP BY 1
 """
+
+RELATED_PAGES_DUCKDB = """
+WITH u AS (SELECT DISTINCT ip, string_split(url, '?')[1] AS path FROM access_log WHERE ip IS NOT NULL AND url IS NOT NULL),
+     n AS (SELECT path, count(*) AS clients FROM u GROUP BY path),
+     c AS (SELECT a.path, b.path AS related_path, count(*) AS common_clients
+           FROM u a JOIN u b ON a.ip = b.ip AND a.path <> b.path GROUP BY a.path, b.path),
+     s AS (SELECT c.*, common_clients / (n.clients + m.clients - common_clients) AS similarity
+           FROM c JOIN n ON n.path = c.path JOIN n m ON m.path = c.related_path),
+     r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY similarity DESC, common_clients DESC, related_path) AS rank
+           FROM s)
+SELECT path, rank, related_path, common_clients, similarity FROM r WHERE rank <= 10
+"""

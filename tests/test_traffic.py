@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+from collections import defaultdict
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from meridian.plans import traffic
 from tests.duckdb_compare import assert_same
 
 CASES = [(traffic.client_visits, traffic.CLIENT_VISITS_DUCKDB), (traffic.request_bursts, traffic.REQUEST_BURSTS_DUCKDB),
-         (traffic.page_health, traffic.PAGE_HEALTH_DUCKDB)]
+         (traffic.page_health, traffic.PAGE_HEALTH_DUCKDB), (traffic.related_pages, traffic.RELATED_PAGES_DUCKDB)]
 START = dt.datetime(2016, 12, 6, 8, 0, tzinfo=dt.timezone.utc)
 
 
@@ -85,3 +88,31 @@ def test_load_of_long_requests(spark):
     start = int(START.timestamp()) * 1_000_000
     plain = plain_load([(start + s * 1_000_000, round(t * 1e6) if t and 0 < t < math.inf else 0) for s, t in rows])
     assert found_load(operators.server_load(log)) == plain
+
+
+def plain_related(rows, top: int) -> dict:
+    """The best partners of every page, from (client, URL) pairs."""
+    clients = defaultdict(set)
+    for ip, url in rows:
+        if ip is not None and url is not None:
+            clients[url.split("?")[0]].add(ip)
+    found = defaultdict(list)
+    for a, b in permutations(clients, 2):
+        common = len(clients[a] & clients[b])
+        if common:
+            found[a].append((-common / len(clients[a] | clients[b]), -common, b))
+    return {(a, i): (b, -common, pytest.approx(-share)) for a, best in found.items()
+            for i, (share, common, b) in enumerate(sorted(best)[:top], 1)}
+
+
+@pytest.mark.parametrize("wide", [1, 4, 12, 1000])
+def test_related_pages_with_crawlers(spark, wide):
+    # Made-up requests: two crawlers, one that skips every third page, readers of few pages, pages of one client.
+    draw = random.Random(wide)
+    rows = [("crawler", f"/{i}") for i in range(60)] + [("bot", f"/{i}?q={i}") for i in range(60) if i % 3]
+    rows += [(f"reader{draw.randrange(40)}", f"/{int(draw.triangular(0, 45, 5))}") for _ in range(200)]
+    rows += [("alone", "/alone"), ("two", "/a"), ("two", "/A"), ("two", ""), (None, "/1"), ("reader1", None), ("two", "/a?x")]
+    log = spark.createDataFrame(rows, "ip string, url string").repartition(5)
+    found = {(r[0], r[1]): tuple(r)[2:] for r in operators.related_pages(log, top=3, wide=wide).collect()}
+    assert found == plain_related(rows, 3)
+    assert operators.related_pages(log.where("false")).count() == 0
