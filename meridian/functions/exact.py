@@ -16,6 +16,8 @@ from meridian.functions.text import strip_space
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# One with at most nine digits on either side of the point.
+SHORT_PATTERN = r"^[+-]?([0-9]{1,9}\.?[0-9]{0,9}|\.[0-9]{1,9})$"
 LIMB_DIGITS = 9
 LIMB = 10 ** LIMB_DIGITS
 _LENGTH_DIGITS = 9
@@ -26,6 +28,28 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def billionths(text: Column | str) -> Column:
+    """A decimal number of at most nine digits on either side of the point in billionths; null for any other text."""
+    t = strip_space(F.col(text) if isinstance(text, str) else text)
+    return F.when(t.rlike(SHORT_PATTERN), (t.try_cast("decimal(18,9)") * F.lit(LIMB)).cast("long"))
+
+
+def billionths_text(units: Column) -> Column:
+    """A number of :func:`billionths` as decimal text."""
+    size = F.abs(units)
+    return F.concat(F.when(units < 0, "-").otherwise(""), F.call_function("div", size, F.lit(LIMB)).cast("string"),
+                    F.lit("."), F.lpad((size % LIMB).cast("string"), LIMB_DIGITS, "0"))
+
+
+def mean_of_billionths(total: Column, count: Column, digits: int = 3) -> Column:
+    """``total`` billionths divided by ``count``, rounded half up to ``digits`` decimals, from 1 to 9, as text."""
+    half = count.cast("decimal(19,0)") * 10 ** (LIMB_DIGITS - digits)
+    size = F.call_function("div", F.abs(total).cast("decimal(38,0)") * 2 + half, half * 2)
+    one = F.lit(10 ** digits)
+    return F.concat(F.when((total < 0) & (size > 0), "-").otherwise(""), F.call_function("div", size, one).cast("string"),
+                    F.lit("."), F.lpad((size % one).cast("string"), digits, "0"))
+
+
 def decimal_key(text: Column | str) -> Column:
     """A text that sorts like the decimal number in ``text``; null if it is none.
 
@@ -103,15 +127,16 @@ def _carried(values: Column) -> Column:
 def rounded_mean(sums: Column, count: Column, digits: int = 3) -> Column:
     """The sum of limbs divided by ``count``, rounded half up to ``digits`` decimals, nine at most, as text.
 
-    ``sums`` has one ``place, value`` for each place, -1 among them. Half a
+    ``sums`` has ``place, value`` pairs, one for place -1 among them. Half a
     unit of the last decimal is added before dividing, so that cutting the
     quotient off is all the rounding there is.
     """
-    def dense(by_place: Column) -> Column:
+    def dense(sums: Column) -> Column:
         """Every place from the lowest up; two more at the top take up what the sums carry over."""
-        places = F.map_keys(by_place)
+        places = F.transform(sums, lambda part: part["place"])
         return F.transform(F.sequence(F.array_min(places), F.array_max(places) + 2), lambda p: F.struct(
-            p.alias("place"), F.coalesce(F.try_element_at(by_place, p), F.lit(0)).alias("value")))
+            p.alias("place"), F.aggregate(sums, F.lit(0).cast("long"), lambda value, part: value + F.when(
+                part["place"] == p, part["value"]).otherwise(0)).alias("value")))
 
     def signed(limbs: Column) -> Column:
         over = _carried(F.transform(limbs, lambda limb: limb["value"]))["over"]
@@ -136,17 +161,4 @@ def rounded_mean(sums: Column, count: Column, digits: int = 3) -> Column:
         return F.concat(F.when(whole == "", "0").otherwise(whole), F.lit("."),
                         F.substring(text, F.length(text) - (LIMB_DIGITS - 1), F.lit(digits)))
 
-    return F.when(count > 0, _with(F.map_from_entries(sums), lambda by_place: _with(dense(by_place), signed)))
-
-
-def rounded(key: Column | str, digits: int = 3) -> Column:
-    """The number of a :func:`decimal_key`, rounded half up to ``digits`` decimals, as text.
-
-    Numbers of few digits are rounded as Spark decimals, longer ones by their limbs.
-    """
-    key = F.col(key) if isinstance(key, str) else key
-    negative, size = key.startswith("0"), F.substring(key, _LENGTH_DIGITS + 2, 2 ** 31 - 1)
-    plain = F.when(negative, F.concat(F.lit("-0"), _from_nine(F.rtrim(size, F.lit("~"))))).otherwise(F.concat(F.lit("0"), size))
-    short = F.round(plain.cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})").cast("string")
-    return F.when(F.length(key) <= _LENGTH_DIGITS + 18, short).otherwise(
-        rounded_mean(limbs(key), F.lit(1).cast("long"), digits))
+    return F.when(count > 0, _with(dense(sums), signed))

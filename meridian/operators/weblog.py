@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.functions.exact import decimal_key, limbs, rounded, rounded_mean
+from meridian.functions.exact import LIMB, billionths, billionths_text, decimal_key, limbs, mean_of_billionths, rounded_mean
 from meridian.functions.text import WHITESPACE_CLASS, strip_space
 from meridian.functions.weblog import (
     fixed_point,
@@ -169,21 +169,45 @@ def interval_stats_labels(lines: DataFrame, length: int = 18, digits: int = 3) -
     numbers, of any length, rounded half up and printed with ``digits``
     decimals. A bucket without such values has a null label.
 
-    A line gives one row for every nine digits before and behind the point of
-    its value, usually one or two, and all are summed before they are gathered
-    by bucket.
+    Values of at most nine digits on either side of the point are combined as
+    whole billionths. Longer ones are counted by value and their digits summed
+    in groups of nine; only buckets that hold any pay for that.
     """
     f = F.col("fields")
-    first = F.col("pos").isNull() | (F.col("pos") == 0)
-    sums = (complete_records(lines, "whitespace")
-            .select(prefix_bucket(F.get(f, 0), length).alias("bucket"), decimal_key(F.get(f, 5)).alias("key"))
-            .select("bucket", "key", F.posexplode_outer(limbs("key")))
+    # Read through a generator, as a plain filter would split every line twice.
+    whole_line = F.when(F.size(f) == FIELD_COUNT, F.array(F.struct(
+        prefix_bucket(F.get(f, 0), length).alias("bucket"), F.get(f, 5).alias("value"))))
+    values = (lines.select(split_fields("line", "whitespace").alias("fields")).select(F.inline(whole_line))
+              .withColumn("units", billionths("value"))
+              .withColumn("long", F.when(F.col("units").isNull(), decimal_key("value"))))
+    counted = values.groupBy("bucket", "long").agg(
+        F.count(F.lit(1)).alias("n"), F.count("units").alias("short"), F.min("units").alias("low"), F.max("units").alias("high"),
+        F.sum(F.call_function("div", "units", F.lit(LIMB))).alias("whole"), F.sum(F.col("units") % LIMB).alias("fraction"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0         # a long value gives one row for each group of digits
+    sums = (counted.select("*", F.posexplode_outer(F.when(F.col("long").isNotNull(), limbs("long"))))
             .groupBy("bucket", F.col("col.place").alias("place"))
-            .agg(F.count(F.when(first, 1)).alias("n"), F.count(F.when(F.col("pos") == 0, 1)).alias("nv"),
-                 F.min("key").alias("low"), F.max("key").alias("high"), F.sum("col.value").alias("value")))
+            .agg(F.sum(F.when(first, F.col("n"))).alias("n"), F.sum(F.when(first & F.col("long").isNotNull(), F.col("n"))).alias("longs"),
+                 F.sum("short").alias("shorts"), F.min("low").alias("low"), F.max("high").alias("high"),
+                 F.max("whole").alias("whole"), F.max("fraction").alias("fraction"),
+                 F.min("long").alias("long_low"), F.max("long").alias("long_high"), F.sum(F.col("col.value") * F.col("n")).alias("value")))
+    place = F.when(F.col("place").isNotNull(), F.struct("place", "value"))
     parts = (sums.groupBy("bucket")
-             .agg(F.sum("n").alias("n"), F.sum("nv").alias("nv"), F.min("low").alias("low"), F.max("high").alias("high"),
-                  F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "value"))).alias("sums")))
-    label = stats_label(F.col("n"), rounded("low", digits), rounded("high", digits),
-                        rounded_mean(F.col("sums"), F.col("nv"), digits))
-    return parts.select("bucket", F.when(F.col("nv") > 0, label).alias("label"))
+             .agg(F.sum("n").alias("n"), F.coalesce(F.sum("longs"), F.lit(0)).alias("longs"),
+                  F.sum(F.when(F.col("place").isNull(), F.col("shorts"))).alias("shorts"),
+                  *[F.max(c).alias(c) for c in ("low", "high", "whole", "fraction", "long_high")], F.min("long_low").alias("long_low"),
+                  F.collect_list(place).alias("sums")))
+
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    total = F.col("whole").cast("decimal(28,0)") * LIMB + F.col("fraction")
+    short = stats_label(F.col("n"), *[mean_of_billionths(sum_, count, digits) for sum_, count in (
+        (F.col("low"), one), (F.col("high"), one), (total, F.col("shorts")))])
+    low, high = (decimal_key(billionths_text(F.col(c))) for c in ("low", "high"))
+    all_sums = F.concat("sums", F.array(*[F.struct(F.lit(at).alias("place"), F.coalesce(c, none).alias("value"))
+                                          for at, c in ((-1, F.col("fraction")), (0, F.col("whole")))]))
+    numbers = F.concat(
+        F.transform(F.array(F.least("long_low", low), F.greatest("long_high", high)),
+                    lambda key: F.struct(limbs(key).alias("sums"), one.alias("count"))),
+        F.array(F.struct(all_sums.alias("sums"), (F.col("longs") + F.coalesce("shorts", none)).alias("count"))))
+    shown = F.transform(numbers, lambda number: rounded_mean(number["sums"], number["count"], digits))
+    long = F.get(F.transform(F.array(shown), lambda texts: stats_label(F.col("n"), *[F.get(texts, i) for i in range(3)])), 0)
+    return parts.select("bucket", F.when(F.col("longs") > 0, long).when(F.col("shorts") > 0, short).alias("label"))
