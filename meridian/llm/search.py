@@ -11,7 +11,7 @@ from meridian.llm.batches import settle
 from meridian.sources.tables import read_table
 
 SHARD_ROWS = 8192       # candidate vectors in one shard
-QUERY_ROWS = 1024       # queries in one block
+QUERY_ROWS = 8192        # queries in one block; each block reads every vector once
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 1024, id_col: str = "vec_id",
