@@ -1,29 +1,17 @@
 """Approximate aggregates with stated error bounds.
 
 * :func:`approx_distinct` - a theta sketch, exact while the values are few.
-* :func:`heavy_hitters` - Misra-Gries summaries per partition, merged by a
-  sum. With ``k`` counters a partition of ``n_i`` items undercounts any item
-  by at most ``n_i / (k + 1)``, so the merged estimate undercounts by at most
-  ``N / (k + 1)`` over all ``N`` items. Each partition ships at most ``k``
-  rows to the shuffle, whatever its vocabulary.
+* :func:`approx_top` - a frequent-items sketch. Every task keeps one of bounded
+  size, whatever its vocabulary, and the sketches are merged.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.operators.ordering import top_k
 
-# Ship this module's helpers to Python workers by value, so executors need
-# not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct(df: DataFrame, col: str, name: str, log_size: int = 14) -> DataFrame:
     """One row ``name``: estimated distinct non-null values of ``col``.
@@ -34,38 +22,15 @@ def approx_distinct(df: DataFrame, col: str, name: str, log_size: int = 14) -> D
     return df.agg(F.expr(f"theta_sketch_estimate(theta_sketch_agg(`{col}`, {log_size}))").cast("long").alias(name))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce exact counts to at most ``k`` counters, each lowered by the same amount."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def heavy_hitters(items: DataFrame, col: str, k: int = 10_000) -> DataFrame:
-    """``col, estimate``: Misra-Gries counters of each partition, summed per item.
-
-    ``estimate`` undercounts the true frequency by at most ``N / (k + 1)``.
-    Null items are ignored.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].dropna().value_counts()
-            summary = _misra_gries(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({col: summary.index.astype(str), "estimate": summary.values})
-
-    summaries = items.select(col).mapInPandas(summarise, f"{col} string, estimate long")
-    return summaries.groupBy(col).agg(F.sum("estimate").alias("estimate"))
-
-
-def approx_top(items: DataFrame, col: str, n: int = 10, k: int = 10_000,
+def approx_top(items: DataFrame, col: str, n: int = 10, tracked: int = 100_000,
                name: str = "frequency_estimate") -> DataFrame:
-    """``position, col, name``: the ``n`` items with the largest estimates.
+    """``position, col, name``: the ``n`` items with the largest estimated frequencies.
 
-    Estimates are within ``N / (k + 1)`` of the true counts; ties go to the
-    smaller item by code point.
+    With ``tracked`` items in a sketch, estimates are within ``3.5 * N / tracked``
+    of the true counts of ``N`` items; rarer items than that may be missing.
+    Ties go to the smaller item by code point. Null items are ignored.
     """
-    ranked = heavy_hitters(items, col, k).select(col, F.col("estimate").alias(name))
-    return top_k(ranked, [F.col(name).desc(), F.col(col).asc()], n)
+    found = (items.where(F.col(col).isNotNull())
+             .agg(F.expr(f"approx_top_k(`{col}`, {min(2 * n, tracked)}, {tracked})").alias("found"))
+             .select(F.inline("found")).select(F.col("item").alias(col), F.col("count").alias(name)))
+    return top_k(found, [F.col(name).desc(), F.col(col).asc()], n)

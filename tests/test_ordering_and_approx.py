@@ -35,18 +35,19 @@ def test_top_k_with_fewer_rows_than_k(spark):
     assert got == [(1, "a", 1), (2, "b", 1)]
 
 
-def test_heavy_hitter_estimates_within_bound(spark):
+def test_estimated_frequencies_within_bound(spark):
     rng = random.Random(3)
-    # Skewed made-up items: a few very common, a long tail of rare ones.
+    # Skewed made-up items: a few very common, a long tail of rare ones, and nulls.
     items = [f"hot{rng.randrange(5)}" if rng.random() < 0.4 else f"t{rng.randrange(4000)}"
              for _ in range(20_000)]
-    df = spark.createDataFrame([(x,) for x in items], "word string").repartition(6)
-    k = 50
-    est = {r["word"]: r["estimate"] for r in approx.heavy_hitters(df, "word", k).collect()}
-    exact = Counter(items)
-    bound = len(items) / (k + 1)
-    for word, n in exact.items():
-        assert 0 <= n - est.get(word, 0) <= bound
+    df = spark.createDataFrame([(x,) for x in items + [None] * 3000], "word string").repartition(6)
+    exact, tracked = Counter(items), 1000
+    found = approx.approx_top(df, "word", 5, tracked).collect()
+    assert {r["word"] for r in found} == {f"hot{i}" for i in range(5)}
+    assert [r["position"] for r in found] == [1, 2, 3, 4, 5]
+    for r in found:
+        assert abs(r["frequency_estimate"] - exact[r["word"]]) <= 3.5 * len(items) / tracked
+    assert approx.approx_top(df.where("false"), "word").count() == 0
 
 
 def test_approx_top_words_meet_error_bounds(spark, sf_small):
