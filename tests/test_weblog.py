@@ -168,6 +168,17 @@ def test_exact_decimals_parse_and_print(spark):
     assert {r[0]: r[1] for r in df.select("t", rounded(decimal_key("t"))).collect()} == texts
 
 
+def test_means_of_short_numbers_equal_those_of_any_length(spark):
+    from meridian.functions.exact import billionths, billionths_text, mean_of_billionths
+    texts = {"12": ("12.000000000", "4.000"), "-2.0005": ("-2.000500000", "-0.667"), ".0015": ("0.001500000", "0.001"),
+             "-0.0014": ("-0.001400000", "0.000"), "+999999999.999999999": ("999999999.999999999", "333333333.333"),
+             "0.0045": ("0.004500000", "0.002"), "-0.0045": ("-0.004500000", "-0.002"), "1000000000": (None, None),
+             "0.0000000001": (None, None), "1e3": (None, None), "": (None, None)}
+    units = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("u", billionths("t"))
+    found = units.select("t", billionths_text(F.col("u")), mean_of_billionths(F.col("u"), F.lit(3)))
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == texts
+
+
 def test_exact_means_near_a_boundary(spark):
     from meridian.functions.exact import decimal_key, limbs, rounded_mean
     totals = {"0.0010000000000": "0.001", "0.0009999999999": "0.000", "-0.001": "-0.001", "99999999999.5": "49999999999.750"}
