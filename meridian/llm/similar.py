@@ -12,9 +12,10 @@ from meridian.llm.batches import map_texts, settle
 from meridian.llm.graph import connected_components
 from meridian.sources.tables import read_table
 
-BITS = 1024             # length of a signature
+BITS = 2048             # length of a signature
 LEAF = 8                # documents in a leaf of the tree
-BLOCK_ROWS = 4000       # documents of one candidate group that a task joins with as many others
+BLOCK_ROWS = 4000       # documents of one group that a task joins with as many others
+BATCH_ROWS = 50_000     # signatures that a task holds at a time, about
 
 _LOWER = bytes(range(256)).lower()
 
@@ -142,17 +143,49 @@ class SignatureTree:
         return links
 
 
+def possible_links(size: np.ndarray, bits: np.ndarray, rule: Threshold) -> list[tuple[int, np.ndarray]]:
+    """Sets that, as far as signatures tell, may link with a given one; together they join all such sets."""
+    words = bits.view(np.uint64)
+    extra = size - np.bitwise_count(words).sum(axis=1)
+    found, left = [], np.arange(len(size))
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            a = reached.pop()
+            most = np.bitwise_count(words[left] & words[a]).sum(axis=1) + np.minimum(extra[left], extra[a])
+            near = ((100 + rule.percent) * most >= rule.percent * (size[left] + size[a])) \
+                & (100 * np.minimum(size[left], size[a]) >= rule.percent * np.maximum(size[left], size[a]))
+            if near.any():
+                found.append((a, left[near]))
+                reached.extend(left[near])
+                left = left[~near]
+    return found
+
+
+def with_blocks(rows: DataFrame, id_col: str, blocks: Column) -> DataFrame:
+    """``rows`` once for each meeting of its block with another: ``one`` and ``two``, the smaller and the larger."""
+    own = F.pmod(F.xxhash64(id_col), blocks).cast("int")
+    other = F.explode(F.when(blocks == 1, F.array(F.lit(0)))
+                      .otherwise(F.array_remove(F.sequence(F.lit(0), blocks - 1), own)))
+    return (rows.withColumn("own", own).withColumn("other", other)
+            .withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")}).drop("own", "other"))
+
+
 def candidate_groups(sets: DataFrame, leaders: DataFrame, rule: Threshold) -> DataFrame:
     """Groups outside which no two leaders can be linked: ``node`` and ``component``.
 
     ``sets`` has ``id``, ``n`` and ``low`` of all documents, ``leaders`` the
-    ``id`` of one document for each distinct set.
+    ``id``, ``n`` and signature ``bits`` of one document for each distinct set.
 
     ``low`` holds the lowest shingles of a set, so many that of two linked sets
     at least ``needed`` are common to both. A set with fewer shared ones links
     with nothing. Among a set's sampled shingles, rarest first, one of the
     leading ones must then be common, which gives the keys. Sizes are cut
     into bands, each set standing in its own and the next.
+
+    Sets that share a key are joined only if their signatures allow a link.
+    So documents that have a rare shingle in common by chance do not chain
+    into ever larger groups as a corpus grows.
     """
     n = F.col("n")
     smaller = F.ceil(n * rule.percent / 100)
@@ -162,13 +195,34 @@ def candidate_groups(sets: DataFrame, leaders: DataFrame, rule: Threshold) -> Da
     found = (tokens.join(shared, "token").groupBy("id")
              .agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("held", "token"))).alias("common"))
              .withColumn("needed", needed).where(F.size("common") >= F.col("needed"))
-             .join(leaders, "id"))
+             .join(leaders.select("id"), "id"))
     band = F.floor(F.log("n") / -np.log(rule.percent / 100 - 1e-9)) if rule.percent < 100 else F.col("n")
     keys = settle(found.select("id", F.explode(F.array(band, band + 1)).alias("band"),
                                F.expr("slice(common, 1, size(common) - int(needed) + 1).token").alias("tokens"))
                   .select("id", "band", F.explode("tokens").alias("token")))
-    first = keys.groupBy("token", "band").agg(F.min("id").alias("b"), F.count("*").alias("held")).where("held > 1")
-    return connected_components(keys.join(first, ["token", "band"]).select(F.col("id").alias("a"), "b").distinct())
+    # Near copies share many keys; of those with the same holders one is enough.
+    holders = (keys.groupBy("token", "band")
+               .agg(F.count("*").alias("held"), F.min("id").alias("least"), F.max("id").alias("most"),
+                    F.bit_xor(F.xxhash64("id")).alias("mark")).where("held > 1")
+               .groupBy("held", "least", "most", "mark").agg(F.min(F.struct("token", "band")).alias("key"))
+               .select("key.*", F.ceil(F.col("held") / BLOCK_ROWS).cast("int").alias("blocks")))
+    batches = keys.count() // BATCH_ROWS + 1
+    met = (with_blocks(keys.join(holders, ["token", "band"]), "id", F.col("blocks"))
+           .select("id", F.xxhash64("token", "band", "one", "two").alias("meeting")).join(leaders, "id"))
+
+    def join(table: pa.Table) -> pa.Table:
+        table = table.sort_by("meeting")
+        ids, size = table.column("id").to_numpy(), table.column("n").to_numpy()
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint8).reshape(len(ids), -1)
+        cuts = np.flatnonzero(np.diff(table.column("meeting").to_numpy())) + 1
+        a, b = [ids[:0]], [ids[:0]]
+        for start, end in zip([0, *cuts], [*cuts, len(ids)]):
+            for one, others in possible_links(size[start:end], bits[start:end], rule):
+                a.append(np.full(len(others), ids[start + one]))
+                b.append(ids[start + others])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return connected_components(met.groupBy(F.pmod("meeting", F.lit(batches))).applyInArrow(join, "a long, b long"))
 
 
 def set_links(docs: DataFrame, groups: DataFrame, rule: Threshold, words: int,
@@ -180,14 +234,12 @@ def set_links(docs: DataFrame, groups: DataFrame, rule: Threshold, words: int,
     bounded whatever the size of a group.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    places = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    texts = docs.join(places, docs["doc_id"] == places["node"]).select(
-        "doc_id", "text", "component", "own", "blocks")
+    places = groups.join(sizes, "component")
+    texts = docs.join(places, docs["doc_id"] == places["node"]).select("doc_id", "text", "component", "blocks")
     sets = map_texts(texts, "shingles array<long>", lambda: lambda t: {
-        "shingles": [s.view(np.int64) for s in shingle_sets(t, words)]}, extra=("component", "own", "blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0)))
-                      .otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))))
-    met = sets.select("component", F.col("doc_id").alias("id"), "shingles", "own", other.alias("other"))
+        "shingles": [s.view(np.int64) for s in shingle_sets(t, words)]}, extra=("component", "blocks"))
+    met = with_blocks(sets, "doc_id", F.col("blocks")).select(
+        "component", F.col("doc_id").alias("id"), "shingles", "one", "two")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def join(table: pa.Table) -> pa.Table:
@@ -200,8 +252,7 @@ def set_links(docs: DataFrame, groups: DataFrame, rule: Threshold, words: int,
         return pa.table({"a": [ids[order[a]] for a, _ in links], "b": [ids[order[b]] for _, b in links]},
                         schema=schema)
 
-    return met.groupBy("component", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(
-        join, "a long, b long")
+    return met.groupBy("component", "one", "two").applyInArrow(join, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -223,19 +274,22 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
                     if len(s) else None for s in sets]
             total = [int(np.add.reduce(s ^ (s >> np.uint64(17))).view(np.int64)) if len(s) else None for s in sets]
             return {"n": [len(s) for s in sets], "even": even, "total": total,
-                    "low": [s[:rule.sampled(len(s))].view(np.int64) for s in sets]}
+                    "low": [s[:rule.sampled(len(s))].view(np.int64) for s in sets],
+                    "bits": [signature(s).tobytes() if len(s) else None for s in sets]}
         return find
 
-    found = settle(map_texts(docs, "n long, even long, total long, low array<long>", sketch))
+    found = settle(map_texts(docs, "n long, even long, total long, low array<long>, bits binary", sketch))
     same = ["n", "even", "total"]
     usable = found.where("n > 0 and doc_id is not null")
-    distinct = settle(usable.groupBy(*same).agg(F.min("doc_id").alias("id")))
-    groups = candidate_groups(usable.select(F.col("doc_id").alias("id"), "n", "low"), distinct.select("id"), rule)
+    distinct = settle(usable.groupBy(*same)
+                      .agg(F.min("doc_id").alias("id"), F.first("bits").alias("bits")))
+    groups = candidate_groups(usable.select(F.col("doc_id").alias("id"), "n", "low"),
+                              distinct.select("id", "n", "bits"), rule)
     links = set_links(docs, groups, rule, words)
     classes = connected_components(links)
     joined = (distinct.select(*same, "id").join(classes, F.col("id") == F.col("node"), "left")
               .select(*same, F.coalesce("component", "id").alias("component_id")))
-    return (found.drop("low").join(joined, same, "left")
+    return (found.drop("low", "bits").join(joined, same, "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 

@@ -78,6 +78,28 @@ def test_similar_documents_match_all_pairs(spark):
         assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, least))}
 
 
+def test_documents_that_overlap_in_part_do_not_chain_into_one_group(spark):
+    # Made-up texts: each shares half of its words with the next one, and the last two are near copies.
+    words = [f"w{i}" for i in range(3100)]
+    texts = [" ".join(words[i:i + 100]) for i in range(0, 3000, 50)]
+    texts.append(texts[-1] + " end")
+    rule, rows = similar.Threshold(90), []
+    for i, s in enumerate(similar.shingle_sets(texts, 3)):
+        rows.append((i, len(s), s[:rule.sampled(len(s))].view("int64").tolist(), similar.signature(s).tobytes()))
+    sets = spark.createDataFrame(rows, "id long, n long, low array<long>, bits binary")
+    groups = similar.candidate_groups(sets.drop("bits"), sets.drop("low"), rule)
+    assert {tuple(r) for r in groups.select("node", "component").collect()} == {(59, 59), (60, 59)}
+
+
+def test_signatures_in_several_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(similar, "BATCH_ROWS", 100)
+    # Made-up texts: forty near copies of one text, each with a word of its own.
+    texts = [" ".join(f"w{i}" for i in range(100)) + f" own{copy}" for copy in range(40)]
+    found = by_id(similar.similar_documents(table(spark, texts), 90, 3), "n_shingles", "component_id")
+    assert found == {i: (99, 0) for i in range(40)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
