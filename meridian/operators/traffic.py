@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from meridian.functions.weblog import time_bucket
 from meridian.operators.ordering import with_positions
+from meridian.operators.partners import similar_sets
 from meridian.operators.percentiles import exact_percentiles
 from meridian.operators.running import running_before
-from meridian.session import checkpoint_root
 
 
 def page_path(url: Column | str) -> Column:
@@ -134,61 +134,19 @@ def server_load(log: DataFrame, seconds: int = 10) -> DataFrame:
             .select(F.timestamp_micros("start").alias("interval_start"), "peak_requests", "mean_requests"))
 
 
-def related_pages(log: DataFrame, top: int = 10, wide: int = 100) -> DataFrame:
+def related_pages(log: DataFrame, top: int = 10, wide: int = 8192) -> DataFrame:
     """``path, rank, related_path, common_clients, similarity``: the pages most used by the same clients.
 
     ``similarity`` is the clients of both pages divided by those of either.
     Ties go to more common clients, then to the smaller path. Only pages with
     a common client are listed, and rows without IP or URL are ignored.
 
-    Clients of at most ``wide`` pages make pairs of them. Wider ones, such as
-    crawlers, would make too many, so there pages with the same wide clients
-    are one profile. Where two pages share wide clients only, a page's rank
-    within its profile follows from its number of clients, so the first
-    ``top + 1`` of each profile hold all that can be among the best.
+    Pages are compared in blocks about ``wide`` pages wide, so that the pairs
+    of pages which a crawler makes are counted in memory and never written.
     """
-    checkpoint_root(log.sparkSession)
-    used = log.where(F.col("ip").isNotNull() & F.col("url").isNotNull()).select("ip", page_path("url").alias("path")).distinct()
-    crawlers = used.groupBy("ip").agg(F.count(F.lit(1)).alias("width")).where(F.col("width") > wide)
-    used = used.join(crawlers, "ip", "left").checkpoint()
-
-    def of_wide(seed: int) -> Column:
-        return F.bit_xor(F.when(F.col("width").isNotNull(), F.xxhash64("ip", F.lit(seed))))
-
-    pages = (used.groupBy("path").agg(F.count(F.lit(1)).alias("clients"), of_wide(1).alias("_a"), of_wide(2).alias("_b"))
-             .select("path", "clients", F.when(F.col("_a").isNotNull(), F.struct("_a", "_b")).alias("profile")).checkpoint())
-    narrow = used.where("width is null").select("ip", "path")
-    pairs = (narrow.join(narrow.withColumnRenamed("path", "related_path"), "ip").where("path < related_path")
-             .groupBy("path", "related_path").agg(F.count(F.lit(1)).alias("shared"))
-             .select(F.inline(F.array(F.struct("path", "related_path", "shared"), F.struct(
-                 F.col("related_path").alias("path"), F.col("path").alias("related_path"), "shared")))))
-
-    place = F.row_number().over(Window.partitionBy("profile").orderBy("clients", "path"))
-    first = pages.where("profile is not null").withColumn("place", place).where(F.col("place") <= top + 1)
-    # A client's profiles meet in parts of about ``wide``, so the widest client does not fill a task.
-    parts = F.ceil(F.col("width") / wide).cast("int")
-    holders = used.where("width is not null").join(first.where("place = 1").select("path", "profile"), "path")
-    left = holders.select("ip", "profile", F.pmod(F.xxhash64("path"), parts).cast("int").alias("part"))
-    right = holders.select("ip", F.col("profile").alias("other"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    overlap = (left.join(right, ["ip", "part"]).groupBy("profile", "other").agg(F.count(F.lit(1)).alias("wide_shared"))
-               .checkpoint())
-
-    others = pages.select(F.col("path").alias("related_path"), F.col("clients").alias("others"), F.col("profile").alias("other"))
-
-    def best(rows: DataFrame, keys: list[str], common: Column, n: int) -> DataFrame:
-        """The ``n`` most similar pages for each value of ``keys``."""
-        order = Window.partitionBy(*keys).orderBy(F.desc("similarity"), F.desc("common_clients"), "related_path")
-        return (rows.withColumn("common_clients", common)
-                .withColumn("similarity", F.col("common_clients") / (F.col("clients") + F.col("others") - F.col("common_clients")))
-                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n))
-
-    alike = pages.where("profile is not null").select("profile", "clients").distinct()
-    offered = best(alike.join(overlap, "profile").join(
-        first.select(F.col("path").alias("related_path"), F.col("clients").alias("others"), F.col("profile").alias("other")), "other"),
-        ["profile", "clients"], F.col("wide_shared"), top + 1)
-    offered = (pages.join(offered.select("profile", "clients", "related_path"), ["profile", "clients"])
-               .where("path <> related_path").select("path", "related_path", F.lit(0).cast("long").alias("shared")))
-    met = (pairs.unionAll(offered).groupBy("path", "related_path").agg(F.sum("shared").alias("shared"))
-           .join(pages, "path").join(others, "related_path").join(overlap, ["profile", "other"], "left"))
-    return (best(met, ["path"], F.col("shared") + F.coalesce("wide_shared", F.lit(0)), top)
-            .select("path", "rank", "related_path", "common_clients", "similarity"))
+    used = log.where(F.col("ip").isNotNull() & F.col("url").isNotNull()).select("ip", page_path("url").alias("path"))
+    pages = with_positions(used.select("path").distinct(), [F.col("path")], "id")
+    pairs = used.join(pages, "path").select("id", F.xxhash64("ip").alias("member")).distinct()
+    found = similar_sets(pairs, -(-pages.count() // wide), top)
+    return (found.join(pages, "id").join(pages.select(F.col("id").alias("other"), F.col("path").alias("related_path")), "other")
+            .select("path", "rank", "related_path", F.col("common").alias("common_clients"), "similarity"))
