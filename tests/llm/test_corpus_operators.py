@@ -78,13 +78,14 @@ def test_similar_documents_match_all_pairs(spark):
         assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, least))}
 
 
-def test_documents_that_overlap_in_part_do_not_chain_into_one_group(spark):
+@pytest.mark.parametrize("percent,size", [(90, 3), (80, 5)])
+def test_documents_that_overlap_in_part_do_not_chain_into_one_group(spark, percent, size):
     # Made-up texts: each shares half of its words with the next one, and the last two are near copies.
     words = [f"w{i}" for i in range(3100)]
     texts = [" ".join(words[i:i + 100]) for i in range(0, 3000, 50)]
     texts.append(texts[-1] + " end")
-    rule, rows = similar.Threshold(90), []
-    for i, s in enumerate(similar.shingle_sets(texts, 3)):
+    rule, rows = similar.Threshold(percent), []
+    for i, s in enumerate(similar.shingle_sets(texts, size)):
         rows.append((i, len(s), s[:rule.sampled(len(s))].view("int64").tolist(), similar.signature(s).tobytes()))
     sets = spark.createDataFrame(rows, "id long, n long, low array<long>, bits binary")
     groups = similar.candidate_groups(sets.drop("bits"), sets.drop("low"), rule)
