@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,35 @@ BITS = 2048             # length of a signature
 LEAF = 8                # documents in a leaf of the tree
 BLOCK_ROWS = 4000       # documents of one group that a task joins with as many others
 BATCH_ROWS = 50_000     # signatures that a task holds at a time, about
+LONG_WORD = 64          # bytes; longer words are hashed one by one
+
+# A-Z as lower-case letters, and ASCII white space as a space.
+_FOLDED = bytes(32 if 9 <= b <= 13 else b for b in range(256)).lower()
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit values; different values stay different."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
 
-_LOWER = bytes(range(256)).lower()
+def _word_hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each word of ``data``, which goes on for eight bytes or more behind the last one."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))     # the eight bytes from each place on
+    hashes = sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    left = np.flatnonzero(sizes <= LONG_WORD)
+    done = 0
+    while len(left):
+        unused = 8 * np.maximum(8 + done - sizes[left], 0).astype(np.uint64)
+        part = eights[starts[left] + done] & (np.uint64(2 ** 64 - 1) >> unused)
+        hashes[left] = _mix(hashes[left] ^ part)
+        done += 8
+        left = left[sizes[left] > done]
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        word = data[starts[i]:starts[i] + sizes[i]]
+        hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return hashes
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -25,22 +53,27 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
 
     Words are cut at ASCII white space after A-Z are lower-cased. A text with
     fewer words than a shingle is one shingle; without words the set is empty.
+    All texts are cut and hashed together, as one array of bytes.
     """
-    cut = [(t or "").encode("utf-8", "surrogatepass").translate(_LOWER).split() for t in texts]
-    flat = np.empty(sum(map(len, cut)), dtype=object)
-    flat[:] = [w for words_ in cut for w in words_]
-    hashes = pd.util.hash_array(np.array([w.decode("latin-1") for w in flat], dtype=object)) if len(flat) \
-        else np.zeros(0, np.uint64)
-    out, at = [], 0
-    for found in cut:
-        h = hashes[at:at + len(found)]
-        at += len(found)
-        n = min(words, len(h))
-        mixed = np.full(len(h) - n + 1 if n else 0, n, dtype=np.uint64)
+    coded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    data = b" ".join([b"", *coded, b" " * 8]).translate(_FOLDED)
+    edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != 32)) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    hashes = _word_hashes(data, starts, sizes)
+
+    def shingles(h: np.ndarray, n: int) -> np.ndarray:
+        mixed = np.full(max(len(h) - n + 1, 0), n, dtype=np.uint64)
         for k in range(n):
             mixed = (mixed ^ h[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
-        out.append(np.unique(mixed))
+        return mixed
+
+    whole = shingles(hashes, words)
+    cuts = np.searchsorted(starts, np.cumsum([1, *(len(c) + 1 for c in coded)])).tolist()
+    out = []
+    for a, b in zip(cuts, cuts[1:]):
+        found = np.sort(whole[a:b - words + 1] if b - a >= words else shingles(hashes[a:b], b - a)[:b - a])
+        out.append(found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found)
     return out
 
 
@@ -147,18 +180,18 @@ def possible_links(size: np.ndarray, bits: np.ndarray, rule: Threshold) -> list[
     """Sets that, as far as signatures tell, may link with a given one; together they join all such sets."""
     words = bits.view(np.uint64)
     extra = size - np.bitwise_count(words).sum(axis=1)
-    found, left = [], np.arange(len(size))
+    found, left, others = [], np.arange(len(size)), words     # others: the signatures of those left, side by side
     while len(left) > 1:
-        reached, left = [left[0]], left[1:]
+        reached, left, others = [left[0]], left[1:], others[1:]
         while reached and len(left):
             a = reached.pop()
-            most = np.bitwise_count(words[left] & words[a]).sum(axis=1) + np.minimum(extra[left], extra[a])
+            most = np.bitwise_count(others & words[a]).sum(axis=1, dtype=np.uint16) + np.minimum(extra[left], extra[a])
             near = ((100 + rule.percent) * most >= rule.percent * (size[left] + size[a])) \
                 & (100 * np.minimum(size[left], size[a]) >= rule.percent * np.maximum(size[left], size[a]))
             if near.any():
                 found.append((a, left[near]))
                 reached.extend(left[near])
-                left = left[~near]
+                left, others = left[~near], others[~near]
     return found
 
 

@@ -92,6 +92,15 @@ def test_documents_that_overlap_in_part_do_not_chain_into_one_group(spark, perce
     assert {tuple(r) for r in groups.select("node", "component").collect()} == {(59, 59), (60, 59)}
 
 
+def test_shingles_tell_every_two_words_apart():
+    # Made-up words: some hold zero characters, some are very long, some differ only in their last letter.
+    words = ["x", "x\0", "\0x", "é", "\xa0", *("q" * n for n in (7, 8, 9, 16, 17, 63, 64, 65, 66, 100_000)),
+             "q" * 64 + "r", "q" * 99_999 + "r"]
+    sets = similar.shingle_sets([" ".join(words), *words, "\t".join(words).upper() + "\r\n", None, " \v\f"], 1)
+    assert [len(s) for s in sets] == [len(words)] + [1] * len(words) + [len(words), 0, 0]
+    assert sorted(int(s[0]) for s in sets[1:-3]) == sets[0].tolist()
+
+
 def test_signatures_in_several_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK_ROWS", 4)
     monkeypatch.setattr(similar, "BATCH_ROWS", 100)
