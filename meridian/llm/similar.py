@@ -134,11 +134,10 @@ class SignatureTree:
         most = int(np.bitwise_count(bits_p & bits_q).sum()) + min(extra_p, extra_q)
         return (100 + rule.percent) * most >= rule.percent * (low_p + low_q)
 
-    def spanning_links(self, rule: Threshold) -> list[tuple[int, int]]:
-        """Links that join exactly the sets which all links together would join."""
+    def linked_classes(self, rule: Threshold) -> np.ndarray:
+        """For each set the number of a set that stands for all those which links join to it."""
         count = len(self.sets)
         label = np.arange(count)
-        links: list[tuple[int, int]] = []
 
         def compare(a: int, b: int) -> None:
             if label[a] == label[b]:
@@ -148,7 +147,6 @@ class SignatureTree:
                 x, y = y, x
             at = np.minimum(np.searchsorted(y, x), len(y) - 1)
             if rule.links(int((y[at] == x).sum()), len(x), len(y)):
-                links.append((a, b))
                 label[label == label[b]] = label[a]
 
         for a in range(count - 1):      # neighbours in the given order are the likeliest links
@@ -173,25 +171,27 @@ class SignatureTree:
                 pairs += [((p[0], middle[0]), q), ((middle[0], p[1]), q)]
             else:
                 pairs += [(p, (q[0], middle[1])), (p, (middle[1], q[1]))]
-        return links
+        return label
 
 
-def possible_links(size: np.ndarray, bits: np.ndarray, rule: Threshold) -> list[tuple[int, np.ndarray]]:
-    """Sets that, as far as signatures tell, may link with a given one; together they join all such sets."""
+def possible_classes(size: np.ndarray, bits: np.ndarray, rule: Threshold) -> list[np.ndarray]:
+    """Classes of several sets outside which, as far as signatures tell, no two sets can link."""
     words = bits.view(np.uint64)
     extra = size - np.bitwise_count(words).sum(axis=1)
     found, left, others = [], np.arange(len(size)), words     # others: the signatures of those left, side by side
     while len(left) > 1:
-        reached, left, others = [left[0]], left[1:], others[1:]
-        while reached and len(left):
-            a = reached.pop()
+        members, done, left, others = [left[0]], 0, left[1:], others[1:]
+        while done < len(members) and len(left):
+            a = members[done]
+            done += 1
             most = np.bitwise_count(others & words[a]).sum(axis=1, dtype=np.uint16) + np.minimum(extra[left], extra[a])
             near = ((100 + rule.percent) * most >= rule.percent * (size[left] + size[a])) \
                 & (100 * np.minimum(size[left], size[a]) >= rule.percent * np.maximum(size[left], size[a]))
             if near.any():
-                found.append((a, left[near]))
-                reached.extend(left[near])
+                members.extend(left[near])
                 left, others = left[~near], others[~near]
+        if len(members) > 1:
+            found.append(np.array(members))
     return found
 
 
@@ -250,9 +250,10 @@ def candidate_groups(sets: DataFrame, leaders: DataFrame, rule: Threshold) -> Da
         cuts = np.flatnonzero(np.diff(table.column("meeting").to_numpy())) + 1
         a, b = [ids[:0]], [ids[:0]]
         for start, end in zip([0, *cuts], [*cuts, len(ids)]):
-            for one, others in possible_links(size[start:end], bits[start:end], rule):
-                a.append(np.full(len(others), ids[start + one]))
-                b.append(ids[start + others])
+            for members in possible_classes(size[start:end], bits[start:end], rule):
+                own = ids[start + members]
+                a.append(np.full(len(own), own.min()))
+                b.append(own)
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return connected_components(met.groupBy(F.pmod("meeting", F.lit(batches))).applyInArrow(join, "a long, b long"))
@@ -260,7 +261,10 @@ def candidate_groups(sets: DataFrame, leaders: DataFrame, rule: Threshold) -> Da
 
 def set_links(docs: DataFrame, groups: DataFrame, rule: Threshold, words: int,
               block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Links ``a``, ``b`` between documents of the same group that join all linked ones.
+    """Pairs ``a``, ``b`` of documents of the same group that join exactly the linked ones.
+
+    ``a`` is the smallest id that a document ``b`` is joined to, so that few
+    passes are left for the search of connected components.
 
     A group larger than a block is cut into blocks by a hash of the id, and
     every two blocks meet in a task of their own, so that a task's memory is
@@ -279,11 +283,15 @@ def set_links(docs: DataFrame, groups: DataFrame, rule: Threshold, words: int,
         lists = table.column("shingles").combine_chunks()
         flat, cuts = lists.flatten().to_numpy().view(np.uint64), np.cumsum([0, *lists.value_lengths().to_pylist()])
         found = [flat[a:b] for a, b in zip(cuts, cuts[1:])]
-        ids = table.column("id").to_pylist()
         order = sorted((i for i in range(len(found)) if len(found[i])), key=lambda i: (found[i][0], len(found[i])))
-        links = SignatureTree([found[i] for i in order]).spanning_links(rule) if len(order) > 1 else []
-        return pa.table({"a": [ids[order[a]] for a, _ in links], "b": [ids[order[b]] for _, b in links]},
-                        schema=schema)
+        if len(order) < 2:
+            return schema.empty_table()
+        ids = table.column("id").to_numpy()[order].astype(np.int64)
+        label = SignatureTree([found[i] for i in order]).linked_classes(rule)
+        least = ids.copy()
+        np.minimum.at(least, label, ids)
+        joined = least[label] != ids
+        return pa.table({"a": least[label][joined], "b": ids[joined]}, schema=schema)
 
     return met.groupBy("component", "one", "two").applyInArrow(join, "a long, b long")
 

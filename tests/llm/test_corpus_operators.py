@@ -116,6 +116,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 20 for i in range(20, 41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_components_of_finished_stars_take_few_jobs(spark):
+    edges = spark.createDataFrame([(i // 10 * 10, i) for i in range(200)], "a long, b long")
+    spark.sparkContext.setJobGroup("finished stars", "components of stars")
+    try:
+        found = connected_components(edges)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("finished stars")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.node: r.component for r in found.collect()} == {i: i // 10 * 10 for i in range(200)}
+    assert 0 < len(jobs) <= 14
+
+
 def test_repeated_passages_are_deleted_after_their_first_copy(spark):
     passage = "\n".join(" ".join(f"p{i}x{j}" for j in range(20)) for i in range(4))
     single = " ".join(f"s{j}" for j in range(55))
