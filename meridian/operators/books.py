common_phrases: shuffle each line's text once and count the pairs once

Symptom: common_phrases wrote 356 MB and read 582 MB of shuffle data for 0.02 GB of book_lines.
Evidence: The plan counted all word pairs four times, once for each total and once for the result, and moved the words to their books as arrays (75 MB). Each line was also cleaned twice, since the filter on lines without words was pushed below the cleaning.
Fix: A line's words move to its book as one text, lines without words are dropped after that step, and the pairs are declared free of nulls before they are counted, so all totals read one shuffle of the counts.
Effect: at 1 GB of input CPU 694 -> 342 s, shuffle 2.67 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 2561 -> 1179 s, shuffle 16.10 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 51 -> 30 s, peak JVM execution memory of a task 310 -> 503 MB; with hot keys, at 1 GB of input CPU 583 -> 356 s, shuffle 2.67 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -47,18 +47,24 @@ def phrases(lines: DataFrame, least: int = 3, score: float = 10.83) -> DataFrame
     ratio of the pair against independent words; pairs below ``least``
     occurrences, below the given score or rarer than chance are left out.
     """
-    found = lines.select("book_id", "line_no", "line_id", line_words(lines).alias("words")).where(F.size("words") > 0)
-    # The last word of the line before joins the words, so each line yields the pairs that end in it.
-    order = Window.partitionBy("book_id").orderBy("line_no", "line_id")
-    before = F.lag(F.element_at("words", -1)).over(order)
-    joined = F.when(before.isNull(), F.col("words")).otherwise(F.concat(F.array(before), F.col("words")))
-    pairs = (found.select(joined.alias("words")).select(F.explode(F.arrays_zip(
+    # Words hold no spaces, so a line's words move to its book as one text. Lines without words are left out
+    # only there: a filter further down would clean every line a second time.
+    found = lines.select("book_id", "line_no", "line_id", F.array_join(line_words(lines), " ").alias("text"))
+    with_words = F.col("text") != ""
+    earlier = Window.partitionBy("book_id").orderBy("line_no", "line_id").rowsBetween(Window.unboundedPreceding, -1)
+    last_word = F.last(F.when(with_words, F.substring_index("text", " ", -1)), ignorenulls=True).over(earlier)
+    # The last word of the lines before joins the words, so each line yields the pairs that end in it.
+    joined = found.withColumn("before", last_word).where(with_words).select(
+        F.split(F.concat_ws(" ", "before", "text"), " ").alias("words"))
+    # No word is null. The joins below ask for that too; said here, it lets all totals read the same shuffled counts.
+    pairs = (joined.select(F.explode(F.arrays_zip(
         F.slice("words", 1, F.size("words") - 1).alias("a"), F.slice("words", 2, F.size("words")).alias("b"))).alias("pair"))
-        .groupBy(F.col("pair.a").alias("first_word"), F.col("pair.b").alias("second_word"))
-        .agg(F.count(F.lit(1)).alias("frequency")))
+        .select(F.col("pair.a").alias("first_word"), F.col("pair.b").alias("second_word"))
+        .where(F.col("first_word").isNotNull() & F.col("second_word").isNotNull())
+        .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("frequency")))
     firsts = pairs.groupBy("first_word").agg(F.sum("frequency").alias("row"))
     seconds = pairs.groupBy("second_word").agg(F.sum("frequency").alias("col"))
-    total = pairs.agg(F.sum("frequency").cast("double")).scalar()
+    total = firsts.agg(F.sum("row").cast("double")).scalar()
     table = (pairs.where(F.col("frequency") >= least).join(firsts, "first_word").join(seconds, "second_word")
              .withColumn("n", total))
     f, row, col, n = (F.col(c).cast("double") for c in ("frequency", "row", "col", "n"))
