@@ -108,30 +108,31 @@ def server_load(log: DataFrame, seconds: int = 10) -> DataFrame:
     step = seconds * 1_000_000
     time = F.col("exec_time")
     lasts = F.when((time > 0) & (time < 1e12), F.round(time * 1_000_000).cast("long"))     # false for NaN
-    seen = log.where(F.col("ts").isNotNull()).select(F.unix_micros("ts").alias("at"), lasts.alias("lasts"))
+    seen = log.where(F.col("ts").isNotNull()).select(F.unix_micros("ts").alias("at"), F.when(lasts > 0, lasts).alias("lasts"))
 
     def cut(at: str, width: int) -> Column:
         return F.col(at) - F.pmod(at, F.lit(width))
 
-    moments = (seen.where("lasts > 0").select(F.inline(F.array(
-        F.struct("at", F.lit(1).alias("change")), F.struct((F.col("at") + F.col("lasts")).alias("at"), F.lit(-1).alias("change")))))
-        .groupBy("at").agg(F.sum("change").alias("change")).withColumn("start", cut("at", step)))
-    asked = seen.select(cut("at", step).alias("start")).distinct()
-    # A moment without change at each asked interval's start shows what is under way there.
-    marked = (moments.unionByName(asked.select(F.col("start").alias("at"), F.lit(0).cast("long").alias("change"), "start"))
-              .groupBy("start", "at").agg(F.sum("change").alias("change"))
-              .withColumns({"day": cut("start", 8640 * step), "all": F.lit(0)}))
-    sums = marked.groupBy("all", "day", "start").agg(F.sum("change").alias("change"))
+    # A request that is never in progress changes nothing, but its interval is asked for like the others.
+    in_progress = F.col("lasts").isNotNull()
+    changes = (seen.select(F.inline(F.array(
+        F.struct(F.when(in_progress, F.col("at")).otherwise(cut("at", step)).alias("at"), F.when(in_progress, 1).otherwise(0).alias("change")),
+        F.struct((F.col("at") + F.col("lasts")).alias("at"), F.lit(-1).alias("change")))))
+        .where(F.col("at").isNotNull()))
+    sums = (changes.groupBy(cut("at", step).alias("start")).agg(F.sum("change").alias("change"), (F.max("change") >= 0).alias("asked"))
+            .withColumns({"day": cut("start", 8640 * step), "all": F.lit(0)}))
     before = running_before(sums, ["all"], "day", ["start"], "change", "before", F.sum,
-                            lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).select("start", "before")
-    inside = Window.partitionBy("start").orderBy("at")
-    under_way = F.col("before") + F.sum("change").over(inside)
-    until = F.coalesce(F.lead("at").over(inside), F.col("start") + step)
-    return (marked.join(asked, "start", "left_semi").join(before, "start")
-            .withColumns({"n": under_way, "length": until - F.col("at")})
-            .groupBy("start").agg(F.max("n").alias("peak_requests"),
-                                  (F.sum(F.col("n") * F.col("length")) / F.lit(float(step))).alias("mean_requests"))
-            .select(F.timestamp_micros("start").alias("interval_start"), "peak_requests", "mean_requests"))
+                            lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).where("asked").select("start", "before")
+    # Within an interval, only what is added to the requests under way at its start is followed.
+    moments = changes.groupBy("at").agg(F.sum("change").alias("change")).withColumn("start", cut("at", step))
+    added = (moments.withColumn("added", F.sum("change").over(Window.partitionBy("start").orderBy("at")))
+             .groupBy("start").agg(F.max("added").alias("most"), F.min("at").alias("first"),
+                                   F.sum(F.col("change") * (F.col("start") + step - F.col("at"))).alias("time")))
+    at_start = F.when(F.col("first") > F.col("start"), F.lit(0).cast("long"))       # else ``most`` includes that moment
+    return (added.join(before, "start")
+            .select(F.timestamp_micros("start").alias("interval_start"),
+                    (F.col("before") + F.greatest("most", at_start)).alias("peak_requests"),
+                    ((F.col("before") * step + F.col("time")) / F.lit(float(step))).alias("mean_requests")))
 
 
 def related_pages(log: DataFrame, top: int = 10, wide: int = 8192) -> DataFrame:

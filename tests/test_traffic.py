@@ -90,6 +90,27 @@ def test_load_of_long_requests(spark):
     assert found_load(operators.server_load(log)) == plain
 
 
+def test_load_at_the_edges_of_intervals(spark):
+    # Made-up requests: starts and ends on the edges of intervals, a busy moment, missing times, and intervals in which nothing runs.
+    draw = random.Random(3)
+    rows = [(float(draw.randrange(0, 120, 5)), draw.choice([5.0, 10.0, 20.0, 0.0, 1e-7, None])) for _ in range(60)]
+    rows += [(30.0, 10.0)] * 40 + [(300.0, None), (400.0, 20.0), (420.0, 0.0), (-5.0, 5.0)]
+    log = spark.createDataFrame([(at(s), t) for s, t in rows] + [(None, 3.0)], "ts timestamp, exec_time double").repartition(5)
+    start = int(START.timestamp()) * 1_000_000
+    plain = plain_load([(start + round(s * 1_000_000), round((t or 0) * 1e6)) for s, t in rows])
+    assert found_load(operators.server_load(log)) == plain
+    assert operators.server_load(log.where("ts is null")).count() == 0
+
+
+def test_load_shuffles_moments_once(spark, sf_tiny):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")     # such a plan shows a shared shuffle once
+    try:
+        plan = traffic.server_load(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("Exchange hashpartitioning(at#") == 1
+
+
 def plain_related(rows, top: int) -> dict:
     """The best partners of every page, from (client, URL) pairs."""
     clients = defaultdict(set)
